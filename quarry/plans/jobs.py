@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from quarry.functions.runs import RunContext
 from quarry.operators.extract import extract_frame
 from quarry.sinks import files, manifest
-from quarry.spec import JobSpec, SourceSpec, SpecError, TableSpec, check_source, duplicate_names
+from quarry.spec import JobSpec, SourceSpec, SpecError, TableSpec, check_source
 
 # Rows per output file; bounds part sizes at scale and makes shards for the
 # distributed engine.
@@ -55,13 +55,10 @@ def output_path(folder: str, source: SourceSpec, table: TableSpec, run: RunConte
 
 def check_entries(spark: SparkSession, job: JobSpec, tables_source, entries: Sequence[TableSpec]) -> None:
     """Raise before any data is read when an entry cannot be extracted."""
+    from quarry.plans.validate import check_job_entries
+
+    check_job_entries(spark, tables_source, job.source, job.tables, entries)
     check_source(job.source)
-    dups = duplicate_names(job.tables)
-    for t in entries:
-        if t.table_name in dups:
-            raise SpecError(f"table {t.table_name!r} is listed twice in spec {job.source.spec_id}")
-        if not tables_source.has_table(spark, t.table_name):
-            raise SpecError(f"unknown table {t.table_name!r}")
 
 
 def write_extract(

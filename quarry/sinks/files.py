@@ -154,3 +154,24 @@ def read_text(spark: SparkSession, path: str, *, sep: str = "\t", schema: Struct
     if df.columns and df.columns[0].startswith(BOM):
         df = df.withColumnRenamed(df.columns[0], df.columns[0][len(BOM):])
     return df
+
+
+def _head_bytes(batches, n: int):
+    import pandas as pd
+    from pyarrow import fs as pafs
+
+    for pdf in batches:
+        out = []
+        for p in pdf["path"]:
+            local = p[len("file:"):] if p.startswith("file:") else p
+            filesystem, path = pafs.FileSystem.from_uri(local) if "://" in local else (pafs.LocalFileSystem(), local)
+            with filesystem.open_input_stream(path, compression=None) as f:
+                out.append(f.read(n).hex().upper())
+        yield pd.DataFrame({"path": pdf["path"], "first_bytes": out})
+
+
+def first_bytes(spark: SparkSession, output: str, n: int = 3) -> DataFrame:
+    """``path, first_bytes``: upper-case hex of the first ``n`` bytes of each data file."""
+    parts = [e.path for e in fs.list_files(spark, output) if not e.path.rsplit("/", 1)[1].startswith(("_", "."))]
+    df = spark.createDataFrame([(p,) for p in parts], "path string").repartition(max(1, min(len(parts), 64)))
+    return df.mapInPandas(lambda it: _head_bytes(it, n), "path string, first_bytes string")

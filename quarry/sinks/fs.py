@@ -88,3 +88,31 @@ def publish_single_part(spark: SparkSession, staged_dir: str, final_file: str) -
         delete(spark, final_file)
     rename(spark, f"{staged_dir}/{parts[0]}", final_file)
     delete(spark, staged_dir)
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small metadata file (a manifest line, a summary) atomically.
+
+    The text goes to a hidden temporary name first and is renamed into place,
+    so readers never see a half-written file.
+    """
+    parent, name = path.rsplit("/", 1)
+    tmp = f"{parent}/.{name}.{uuid.uuid4().hex[:12]}.tmp"
+    fsys = _fs(spark, tmp)
+    out = fsys.create(_path(spark, tmp), True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fsys.exists(_path(spark, path)):
+        fsys.delete(_path(spark, path), False)
+    rename(spark, tmp, path)
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """Read a small metadata file written by :func:`write_small_text`."""
+    stream = _fs(spark, path).open(_path(spark, path))
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -1,66 +1,55 @@
 """The run manifest: one ``name|count`` line per output in the run's summary file.
 
-A repeated run must not add a second line for the same output, and Spark
-cannot append to one file.  So each finished write first stores a one-row
-record under ``<run folder>/_manifest/<output name>/``, replacing any earlier
-record of that output, and the summary file is then rendered from all
-records of the run: headerless lines ``<output name>|<row count>`` with LF,
-ordered by when each output was last written.
+A repeated run must not add a second line for the same output.  So each
+finished write stores a small record ``<run folder>/_manifest/<output>.json``,
+replacing any earlier record of that output, and the summary file is then
+rendered from all records of the run: headerless lines
+``<output name>|<row count>`` ending in LF, in the order the outputs were
+first recorded.  Records and summaries are a few bytes per output, so they
+are written as metadata files from the driver; no table row is involved.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quarry.sinks import fs
 
-MANIFEST_SCHEMA = StructType(
-    [
-        StructField("filename", StringType(), False),
-        StructField("row_count", LongType(), False),
-        StructField("written_at", TimestampNTZType(), False),
-    ]
-)
 RECORDS = "_manifest"
+MANIFEST_SCHEMA = StructType([StructField("filename", StringType(), False), StructField("row_count", LongType(), False)])
 
 
 def record_output(spark: SparkSession, run_folder: str, filename: str, row_count: int) -> None:
     """Store (or replace) the manifest record of one output of a run."""
-    rec = spark.createDataFrame([(filename, int(row_count), dt.datetime.now())], MANIFEST_SCHEMA)
-    final = f"{run_folder}/{RECORDS}/{filename}"
-    staged = fs.staging_path(f"{run_folder}/{RECORDS}", filename)
-    rec.coalesce(1).write.mode("errorifexists").parquet(staged)
-    fs.publish(spark, staged, final)
+    path = f"{run_folder}/{RECORDS}/{filename}.json"
+    first = None
+    if fs.exists(spark, path):
+        first = json.loads(fs.read_small_text(spark, path)).get("first")
+    seq = first if first is not None else len(fs.list_names(spark, f"{run_folder}/{RECORDS}"))
+    fs.mkdirs(spark, f"{run_folder}/{RECORDS}")
+    fs.write_small_text(spark, path, json.dumps({"filename": filename, "row_count": int(row_count), "first": seq}))
 
 
-def manifest_records(spark: SparkSession, run_folder: str) -> DataFrame:
-    """All current records of a run: ``filename, row_count, written_at``."""
-    if not fs.list_names(spark, f"{run_folder}/{RECORDS}"):
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{run_folder}/{RECORDS}/*")
+def manifest_lines(spark: SparkSession, run_folder: str) -> list[tuple[str, int]]:
+    """The run's current ``(output name, row count)`` pairs, in recording order."""
+    recs = []
+    for n in fs.list_names(spark, f"{run_folder}/{RECORDS}"):
+        if n.endswith(".json") and not n.startswith("."):
+            r = json.loads(fs.read_small_text(spark, f"{run_folder}/{RECORDS}/{n}"))
+            recs.append((r["first"], r["filename"], r["row_count"]))
+    return [(f, c) for _, f, c in sorted(recs)]
 
 
 def render_summary(spark: SparkSession, run_folder: str, summary_name: str) -> str:
     """Write ``<run folder>/<summary name>`` from the run's records; return its path."""
-    lines = manifest_records(spark, run_folder).select(
-        F.concat_ws("|", "filename", F.col("row_count").cast("string")).alias("value"), "written_at", "filename"
-    )
-    staged = fs.staging_path(run_folder, summary_name)
-    (
-        lines.repartition(1)
-        .sortWithinPartitions("written_at", "filename")
-        .select("value")
-        .write.mode("errorifexists")
-        .option("lineSep", "\n")
-        .text(staged)
-    )
-    final = f"{run_folder}/{summary_name}"
-    fs.publish_single_part(spark, staged, final)
-    return final
+    text = "".join(f"{name}|{count}\n" for name, count in manifest_lines(spark, run_folder))
+    path = f"{run_folder}/{summary_name}"
+    fs.write_small_text(spark, path, text)
+    return path
 
 
 def read_summary(spark: SparkSession, summary_path: str) -> DataFrame:

@@ -13,6 +13,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 
+# The folder whose tables are registered as views, per session.
+_REGISTERED: dict[int, tuple[str, tuple[str, ...]]] = {}
+
+
 class UnknownTableError(LookupError):
     """The source holds no table of that name."""
 
@@ -56,8 +60,12 @@ class FolderSource:
 
     def register_views(self, spark: SparkSession) -> None:
         """Make every table callable by name from SQL (subqueries in select lists)."""
-        for n in self.table_names(spark):
+        names = self.table_names(spark)
+        if _REGISTERED.get(id(spark)) == (self.root, names) and all(spark.catalog.tableExists(n) for n in names):
+            return
+        for n in names:
             spark.read.parquet(f"{self.root}/{n}.parquet").createOrReplaceTempView(n)
+        _REGISTERED[id(spark)] = (self.root, names)
 
 
 @dataclass
