@@ -358,3 +358,161 @@ def recapture_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         src, "DATE(booked_at)", "loaded_at", dt.date(2024, 1, 2), dt.date(2024, 4, 1),
         columns=["entry_id", "account_code", "booked_at", "loaded_at"],
     )
+
+
+# --- the same results stated in plain SQL (DuckDB dialect) -------------------
+# Each statement reads the tables as views named after them and returns what
+# the function of the same name returns; tests compare the two.  DuckDB maps
+# 'ß' to 'ẞ' in upper(); full case mapping, as Spark does, gives 'SS'.
+
+EXTRACT_DAY_STAMPED_SQL = """
+SELECT CAST(event_id AS VARCHAR) AS event_id, user_id, event_type, value, ts,
+       '2024-01-16T02:30:00.000000' AS load_date
+FROM events WHERE CAST(ts AS DATE) = DATE '2024-01-15'
+"""
+
+PROJECT_SELECT_LIST_SQL = """
+SELECT CAST(entry_id AS VARCHAR) AS entry_id, upper(account_code) AS acct,
+       regexp_extract(memo, '([a-z]{2})', 1) AS m2, CAST(length(memo) AS INTEGER) AS memo_len,
+       CAST(booked_at AS DATE) AS bday
+FROM src_ledger
+"""
+
+STAMP_LOAD_DATE_SQL = "SELECT *, '2024-01-16T02:30:00+08:00' AS load_date FROM nation"
+
+EXTRACT_FULL_SQL = """
+SELECT entry_id, account_code, booked_at, '2024-02-15T02:30:00.000000' AS load_date FROM src_ledger
+"""
+
+EXTRACT_DAY_SQL = """
+SELECT entry_id, account_code, '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger WHERE booked_day = DATE '2024-02-14'
+"""
+
+EXTRACT_BEFORE_SQL = """
+SELECT entry_id, booked_at, '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger WHERE CAST(booked_at AS DATE) < DATE '2024-02-14'
+"""
+
+EXTRACT_SINCE_SQL = """
+SELECT entry_id, booked_at, '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger WHERE CAST(booked_at AS DATE) >= DATE '2024-02-14'
+"""
+
+EXTRACT_MODE_COUNTS_SQL = """
+SELECT 'DATE(booked_at)' AS date_column, count(*) AS "full",
+       count(*) FILTER (WHERE CAST(booked_at AS DATE) = DATE '2024-02-14') AS equal,
+       count(*) FILTER (WHERE CAST(booked_at AS DATE) < DATE '2024-02-14') AS less_than,
+       count(*) FILTER (WHERE CAST(booked_at AS DATE) >= DATE '2024-02-14') AS bigger_equal,
+       count(*) FILTER (WHERE booked_at IS NULL) AS null_dates
+FROM src_ledger
+UNION ALL
+SELECT 'booked_day', count(*),
+       count(*) FILTER (WHERE booked_day = DATE '2024-02-14'),
+       count(*) FILTER (WHERE booked_day < DATE '2024-02-14'),
+       count(*) FILTER (WHERE booked_day >= DATE '2024-02-14'),
+       count(*) FILTER (WHERE booked_day IS NULL)
+FROM src_ledger
+"""
+
+SELECT_LIST_STRINGS_SQL = """
+SELECT account_code, replace(upper(account_name), 'ẞ', 'SS') AS name_upper, substr(account_code, 1, 4) AS prefix,
+       CASE WHEN country_code IS NOT NULL THEN account_code || ':' || country_code END AS code_country,
+       CAST(length(account_name) AS INTEGER) AS name_len,
+       regexp_extract(account_name, '([0-9]{2})', 1) AS two_digits,
+       '2024-02-15T02:30:00.000000' AS load_date
+FROM src_accounts
+"""
+
+SELECT_LIST_DATES_SQL = """
+SELECT entry_id, CAST(year(booked_at) AS INTEGER) AS booked_year,
+       CAST(date_trunc('month', booked_day) AS DATE) AS month_start,
+       booked_day + 7 AS week_later, strftime(booked_at, '%Y-%m-%d %H:%M') AS booked_minute,
+       '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger
+"""
+
+SELECT_LIST_CONDITIONALS_SQL = """
+SELECT entry_id,
+       CASE WHEN amount < 0 THEN 'credit' WHEN amount > 0 THEN 'debit' ELSE 'zero' END AS side,
+       coalesce(memo, '') AS memo_or_empty, nullif(quantity, 1) AS qty_not_one,
+       TRY_CAST(trim(substr(account_code, 6)) AS INTEGER) AS acct_no,
+       '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger
+"""
+
+SELECT_LIST_ARRAYS_SQL = """
+SELECT entry_id, CAST(len(tags) AS INTEGER) AS n_tags, tags[1] AS first_tag,
+       CASE WHEN tags IS NULL THEN NULL
+            WHEN list_contains(tags, 'refund') THEN true
+            WHEN len(list_filter(tags, lambda x: x IS NULL)) > 0 THEN NULL
+            ELSE false END AS has_refund,
+       '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger
+"""
+
+SELECT_LIST_STRUCTS_MAPS_SQL = """
+SELECT entry_id, attrs.channel AS channel, quantity AS q,
+       CASE attrs.channel WHEN 'web' THEN 1 WHEN 'api' THEN 2 END AS chan_code,
+       '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger
+"""
+
+SELECT_LIST_JSON_SQL = """
+SELECT entry_id,
+       CASE WHEN json_valid(props) THEN json_extract_string(props, '$.k') END AS k_text,
+       CASE WHEN json_valid(props) THEN json_extract_string(props, '$.src') END AS src,
+       CASE WHEN json_valid(props) THEN json_extract_string(props, '$.ok') END AS ok_text,
+       '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger
+"""
+
+SELECT_LIST_STAR_EXCEPT_SQL = """
+SELECT * EXCLUDE (payload, props), '2024-02-15T02:30:00.000000' AS load_date FROM src_ledger
+"""
+
+SELECT_LIST_DISTINCT_SQL = """
+SELECT DISTINCT status, '2024-02-15T02:30:00.000000' AS load_date FROM src_accounts
+"""
+
+SELECT_LIST_AGGREGATE_SQL = """
+SELECT count(*) AS n_rows, count(DISTINCT account_code) AS n_accounts, max(booked_at) AS last_booked,
+       sum(amount) AS total, '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger
+"""
+
+SELECT_LIST_WINDOW_SQL = """
+SELECT entry_id, account_code,
+       CAST(row_number() OVER w AS INTEGER) AS rn,
+       lag(amount) OVER w AS prev_amount,
+       count(*) OVER (PARTITION BY account_code ORDER BY loaded_at, entry_id
+                      ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS n3,
+       '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger
+WINDOW w AS (PARTITION BY account_code ORDER BY loaded_at, entry_id)
+"""
+
+SELECT_LIST_SUBQUERIES_SQL = """
+SELECT a.account_code, a.credit_limit,
+       (SELECT max(a2.credit_limit) FROM src_accounts a2 WHERE a2.country_code = a.country_code) AS country_max,
+       EXISTS (SELECT 1 FROM src_ledger l WHERE l.account_code = a.account_code) AS has_entries,
+       '2024-02-15T02:30:00.000000' AS load_date
+FROM src_accounts a
+"""
+
+SELECT_LIST_USER_FUNCTION_SQL = """
+SELECT entry_id, upper(trim(account_code)) AS acct, '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger WHERE CAST(booked_at AS DATE) = DATE '2024-02-14'
+"""
+
+DATE_OF_TIMESTAMP_SQL = "SELECT entry_id, booked_at, CAST(booked_at AS DATE) AS day FROM src_ledger"
+
+SCAN_TABLE_SQL = "SELECT * FROM src_accounts"
+
+RECAPTURE_LATE_ROWS_SQL = """
+SELECT entry_id, account_code, booked_at, loaded_at,
+       strftime(CAST(booked_at AS DATE) + 1, '%Y%m%d') || '_023000' AS missed_run_id
+FROM src_ledger
+WHERE CAST(booked_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+  AND loaded_at > CAST(CAST(booked_at AS DATE) + 1 AS TIMESTAMP) + INTERVAL 2 HOUR + INTERVAL 30 MINUTE
+"""

@@ -61,7 +61,7 @@ def manifest_count_history(lines: DataFrame) -> DataFrame:
         "run_id", F.regexp_extract("_folder", RUN_FOLDER_PATTERN, 2)
     )
     suffix = F.concat(F.lit("_"), F.col("run_id"))
-    c = c.where(F.col("filename").endswith(suffix) & (F.length("filename") > F.length(suffix)))
+    c = c.where(F.col("filename").endswith(suffix))
     c = c.withColumn("base", F.expr("substring(filename, 1, length(filename) - length(run_id) - 1)"))
     per_run = c.groupBy("source", "base", "run_id").agg(F.max("row_count").alias("row_count"))
     w = Window.partitionBy("source", "base").orderBy("run_id")

@@ -274,3 +274,97 @@ def package_run(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(summary).alias("item"), "row_count")
     )
     return reduce(DataFrame.unionByName, parts)
+
+
+# --- the same results stated in plain SQL (DuckDB dialect) -------------------
+
+_LEDGER_DAY = "CAST(booked_at AS DATE) = DATE '2024-02-14'"
+_STAMP = "'2024-02-15T02:30:00.000000'"
+
+EXTRACT_TABLE_SQL = f"""
+SELECT CAST(entry_id AS VARCHAR) AS entry_id, account_code, amount, booked_at, {_STAMP} AS load_date
+FROM src_ledger WHERE {_LEDGER_DAY}
+"""
+
+ARCHIVE_RUN_SQL = EXTRACT_TABLE_SQL
+
+SINK_MANIFEST_SQL = f"""
+SELECT 'SHOP_SRC_LEDGER_20240215_023000|' || count(*) AS line, 'SHOP_SRC_LEDGER_20240215_023000' AS filename,
+       count(*) AS row_count
+FROM src_ledger WHERE {_LEDGER_DAY}
+"""
+
+SPEC_101_COUNTS_SQL = f"""
+SELECT 'SHOP_SRC_LEDGER_20240215_023000' AS filename, (SELECT count(*) FROM src_ledger WHERE {_LEDGER_DAY}) AS row_count
+UNION ALL
+SELECT 'SHOP_EVENTS_20240215_023000', (SELECT count(*) FROM events WHERE CAST(ts AS DATE) = DATE '2024-02-14')
+UNION ALL
+SELECT 'SHOP_SRC_ACCOUNTS_20240215_023000',
+       (SELECT count(*) FROM src_accounts WHERE CAST(updated_at AS DATE) = DATE '2024-02-14')
+"""
+
+EXTRACT_RUN_SQL = SPEC_101_COUNTS_SQL
+RERUN_EXTRACT_SQL = SPEC_101_COUNTS_SQL
+
+PACKAGE_RUN_SQL = f"""
+SELECT filename AS item, row_count FROM ({SPEC_101_COUNTS_SQL})
+UNION ALL SELECT 'SUMMARY_SHOP_20240215_023000.txt', 3
+"""
+
+RUN_LAYOUT_SQL = """
+SELECT '20240215_023000' AS run_id, 'raw/Shop_20240215_023000' AS folder,
+       'SHOP_SRC_LEDGER_20240215_023000.parquet' AS output,
+       (SELECT count(*) FROM src_ledger WHERE CAST(booked_at AS DATE) = DATE '2024-02-14') AS row_count
+UNION ALL
+SELECT '20240216_023000', 'raw/Shop_20240216_023000', 'SHOP_SRC_LEDGER_20240216_023000.parquet',
+       (SELECT count(*) FROM src_ledger WHERE CAST(booked_at AS DATE) = DATE '2024-02-15')
+"""
+
+BACKFILL_DAILY_RUNS_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2024-01-02', DATE '2024-04-01', INTERVAL 1 DAY) t(d))
+SELECT strftime(day, '%Y%m%d') || '_023000' AS run_id, 'Shop_' || strftime(day, '%Y%m%d') || '_023000' AS folder,
+       'SHOP_SRC_LEDGER_' || strftime(day, '%Y%m%d') || '_023000' AS filename,
+       (SELECT count(*) FROM src_ledger WHERE CAST(booked_at AS DATE) = day - 1) AS row_count
+FROM days
+"""
+
+COUNT_EXTRACTED_SQL = """
+SELECT 'LEDGERHUB_SRC_LEDGER_20240215_023000' AS filename, count(*) AS row_count
+FROM src_ledger WHERE CAST(booked_at AS DATE) >= DATE '2024-02-14'
+"""
+
+COUNT_WRITTEN_SQL = "SELECT 'ACCT_SRC_ACCOUNTS_20240215_023000' AS filename, count(*) AS row_count FROM src_accounts"
+
+SINK_TEXT_SQL = f"""
+SELECT CAST(doc_id AS VARCHAR) AS doc_id, NULLIF(text, '') AS text, NULLIF(lang, '') AS lang, {_STAMP} AS load_date
+FROM documents
+"""
+
+SINK_TEXT_BOM_SQL = f"""
+SELECT CAST(n_nationkey AS VARCHAR) AS n_nationkey, NULLIF(n_name, '') AS n_name,
+       CAST(n_regionkey AS VARCHAR) AS n_regionkey, {_STAMP} AS load_date, 'EFBBBF' AS first_bytes
+FROM nation
+"""
+
+EXTRACT_TEXT_FILE_SQL = f"""
+SELECT CAST(entry_id AS VARCHAR) AS entry_id, NULLIF(memo, '') AS memo, CAST(amount AS VARCHAR) AS amount,
+       strftime(booked_at, '%Y-%m-%d %H:%M:%S.%f') AS booked_at, {_STAMP} AS load_date
+FROM src_ledger WHERE booked_day = DATE '2024-02-14'
+"""
+
+READ_TEXT_OUTPUT_SQL = f"""
+SELECT entry_id, NULLIF(memo, '') AS memo, amount, booked_at, {_STAMP} AS load_date
+FROM src_ledger WHERE booked_day = DATE '2024-02-14'
+"""
+
+EXTRACT_SHARDED_STRINGS_SQL = f"""
+SELECT CAST(entry_id AS VARCHAR) AS id, account_code AS acct, CAST(amount AS VARCHAR) AS amount,
+       CAST(loaded_at AS VARCHAR) AS loaded_at, {_STAMP} AS load_date
+FROM src_ledger WHERE CAST(loaded_at AS DATE) >= DATE '2024-02-14'
+"""
+
+DELIVER_COMPRESSED_SQL = f"""
+SELECT NULLIF(account_code, '') AS account_code, NULLIF(trim(account_name, ' '), '') AS account_name,
+       NULLIF(country_code, '') AS country_code, CAST(opened_on AS VARCHAR) AS opened_on, {_STAMP} AS load_date
+FROM src_accounts
+"""
