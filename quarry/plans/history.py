@@ -44,12 +44,12 @@ def merge_run(
         merged = current.unionByName(delivered.select(*current.columns))
     else:
         merged = delivered
-    # Materialize before replacing: the new table is computed from the old.
-    fresh = fs.staging_path(target.rsplit("/", 1)[0], target.rsplit("/", 1)[1] + "-next")
-    files.write_parquet(spark, latest_per_key(merged, key, order), fresh)
-    result = files.write_parquet(spark, spark.read.parquet(fresh), target)
-    fs.delete(spark, fresh)
-    return result
+    # The new table is complete on storage before the old one is replaced.
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    fresh = fs.staging_path(parent, f"{name}-next")
+    result = files.write_parquet(spark, latest_per_key(merged, key, order), fresh)
+    fs.publish(spark, fresh, target)
+    return files.WriteResult(target, result.rows)
 
 
 def daily_deliveries(
