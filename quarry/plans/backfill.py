@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from quarry.spec import STAMP_COLLISION, JobSpec, SpecError
 _NOT_ROW_WISE = ("Aggregate", "Window", "Distinct", "Deduplicate", "Sort", "GlobalLimit", "LocalLimit", "Generate")
 _DAY = "__quarry_day"
 _RUN = "__quarry_run"
+# Runs whose folders are finished at the same time.
+METADATA_THREADS = 8
 
 
 def is_row_wise(df: DataFrame) -> bool:
@@ -104,8 +107,8 @@ def backfill_daily(
         for r in spark.read.parquet(staged).groupBy(_RUN).count().collect()
     }
     empty = stamped.drop(_RUN).limit(0)
-    results = []
-    for run in runs:
+
+    def finish(run: RunContext) -> RunResult:
         folder = run_folder(root, source, run)
         path = output_path(folder, source, entry, run)
         piece = f"{staged}/{_RUN}={run.run_id}"
@@ -118,6 +121,11 @@ def backfill_daily(
         name = run.output_name(source.source_name, entry.table_name)
         manifest.record_output(spark, folder, name, rows)
         summary = manifest.render_summary(spark, folder, run.summary_name(source.source_name))
-        results.append(RunResult(run, folder, summary, (OutputRecord(name, path, rows),)))
+        return RunResult(run, folder, summary, (OutputRecord(name, path, rows),))
+
+    # Runs touch only their own folders, so their renames and manifest files
+    # (metadata calls, slow on object stores) go out in parallel.
+    with ThreadPoolExecutor(max_workers=METADATA_THREADS) as pool:
+        results = list(pool.map(finish, runs))
     fs.delete(spark, staged)
     return results

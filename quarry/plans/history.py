@@ -2,21 +2,28 @@
 
 Daily extracts deliver new versions of rows (corrections of ledger entries,
 changed accounts).  A current table keeps, per key, the version with the
-latest version time; it can be updated in place run by run
-(:func:`merge_run`) or rebuilt from any set of runs at once
-(:func:`latest_per_key`), which gives the same table because the latest
-version wins whatever the order.  Both are one aggregation per key with
-map-side partial aggregation, so a key with many versions never lands
+latest version time.  :class:`CurrentTable` is updated in place run by run:
+each run's delivery is stored as that run's own delta folder (so applying a
+run costs a write of its delivery, not a rewrite of the table, and applying
+it again replaces the same folder), and reading the table resolves the
+latest version per key over the base snapshot and the deltas; compaction
+folds the deltas into a new base.  :func:`merge_run` is the copy-on-write
+variant for small tables, and :func:`latest_per_key` rebuilds the table
+from any set of runs at once, which gives the same rows because the latest
+version wins whatever the order.  Resolution is one aggregation per key
+with map-side partial aggregation, so a key with many versions never lands
 whole in one place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from quarry.sinks import files, fs
@@ -33,7 +40,10 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str) -> DataF
 def merge_run(
     spark: SparkSession, target: str, delivered: DataFrame, key: str | Sequence[str], order: str
 ) -> files.WriteResult:
-    """Upsert one run's delivered rows into the current table at ``target``.
+    """Upsert one run's delivered rows into the current table at ``target``, copy on write.
+
+    The whole table is rewritten, which suits small tables; for large ones
+    :class:`CurrentTable` writes only the run's delivery.
 
     The new table replaces the old one only once it is complete.  Merging
     the same run again leaves the table unchanged, since its versions are
@@ -52,6 +62,103 @@ def merge_run(
     return files.WriteResult(target, result.rows)
 
 
+BASE = "base"
+RUNS = "runs"
+RUN_KEY = "run_id"
+
+
+@dataclass(frozen=True)
+class CurrentTable:
+    """A table kept current by runs' deliveries, updated in place run by run.
+
+    Layout at ``path``: ``base/`` (the last compacted snapshot, one row per
+    key) and ``runs/run_id=<run id>/`` (each applied run's delivered rows).
+    The current rows are, per ``key``, the version with the greatest
+    ``order`` over the base and all applied runs; exact repeated rows are one
+    version, and of versions tied on ``order`` any one may win.  One writer
+    at a time is assumed.
+    """
+
+    path: str
+    key: tuple[str, ...]
+    order: str
+
+    def _runs(self) -> str:
+        return f"{self.path}/{RUNS}"
+
+    def _base(self) -> str:
+        return f"{self.path}/{BASE}"
+
+    def applied_runs(self, spark: SparkSession) -> list[str]:
+        """Run ids whose deltas are stored (not yet folded into the base)."""
+        prefix = f"{RUN_KEY}="
+        return [n[len(prefix):] for n in fs.list_names(spark, self._runs()) if n.startswith(prefix)]
+
+    def apply_run(self, spark: SparkSession, run_id: str, delivered: DataFrame) -> int:
+        """Apply one run's delivered rows; return how many rows it delivered.
+
+        The delta is written to a staging folder and moved into place, so a
+        failed run leaves the table as it was, and applying the same run again
+        replaces its delta with the same rows: the table does not change.
+        """
+        fs.mkdirs(spark, self._runs())
+        return files.write_parquet(spark, delivered, f"{self._runs()}/{RUN_KEY}={run_id}").rows
+
+    def _stored(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        parts = []
+        if fs.exists(spark, self._base()):
+            parts.append(spark.read.parquet(self._base()))
+        if self.applied_runs(spark):
+            parts.append(spark.read.option("basePath", self._runs()).parquet(self._runs()).drop(RUN_KEY))
+        if not parts:
+            raise FileNotFoundError(f"no run has been applied to {self.path}")
+        return reduce(DataFrame.unionByName, parts)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows: per key, the latest version over base and deltas."""
+        return latest_per_key(self._stored(spark), list(self.key), self.order)
+
+    def compact(self, spark: SparkSession) -> int:
+        """Fold every applied run into a new base snapshot; return its row count.
+
+        The new base is complete before it replaces the old one, and the
+        folded deltas are removed only afterwards; a reader in between sees
+        versions twice, which resolves to the same current rows.
+        """
+        folded = self.applied_runs(spark)
+        if not folded:
+            return -1
+        rows = files.write_parquet(spark, self.read(spark), self._base()).rows
+        for rid in folded:
+            fs.delete(spark, f"{self._runs()}/{RUN_KEY}={rid}")
+        return rows
+
+
+def upsert_runs(
+    spark: SparkSession,
+    table: CurrentTable,
+    deliveries: Sequence[tuple[str, str]],
+    *,
+    compact_every: int | None = None,
+) -> list[tuple[str, int]]:
+    """Apply runs' Parquet deliveries ``(run id, path)`` to ``table`` in the order given.
+
+    With ``compact_every`` the deltas are folded into the base after every so
+    many runs, which bounds the number of folders a read must visit.  Returns
+    ``(run id, rows delivered)`` per run.
+    """
+    applied = []
+    schema = None
+    for i, (rid, path) in enumerate(deliveries, 1):
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        df = reader.parquet(path)
+        schema = df.schema
+        applied.append((rid, table.apply_run(spark, rid, df)))
+        if compact_every and i % compact_every == 0:
+            table.compact(spark)
+    return applied
+
+
 def daily_deliveries(
     src: DataFrame, columns: Sequence[str], date_column: str, first_run: dt.date, last_run: dt.date,
     run_time: str = "02:30:00.000000",

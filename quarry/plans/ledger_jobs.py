@@ -313,39 +313,7 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve(spark, FolderSource(data_dir, ("wh-fin-prod.ledger",)), "wh-fin-prod", "ledger", "src_accounts")
 
 
-# --- keeping extracts current ----------------------------------------------
-
-def upsert_ledger_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current ledger by entry from daily runs 2024-01-02..2024-05-01 on ``DATE(loaded_at)``.
-
-    Each entry keeps the delivered version with the latest ``loaded_at``,
-    stamped with the run that delivered it.
-    """
-    import datetime as dt
-
-    from quarry.plans.history import daily_deliveries, latest_per_key
-
-    src = spark.read.parquet(f"{data_dir}/src_ledger.parquet")
-    delivered = daily_deliveries(
-        src, ["entry_id", "account_code", "amount", "booked_at", "loaded_at"], "DATE(loaded_at)",
-        dt.date(2024, 1, 2), dt.date(2024, 5, 1),
-    )
-    return latest_per_key(delivered, "entry_id", "loaded_at")
-
-
-def merge_run_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current accounts from daily runs 2024-01-02..2024-04-01 on ``DATE(updated_at)``."""
-    import datetime as dt
-
-    from quarry.plans.history import daily_deliveries, latest_per_key
-
-    src = spark.read.parquet(f"{data_dir}/src_accounts.parquet")
-    delivered = daily_deliveries(
-        src, ["account_code", "account_name", "status", "updated_at"], "DATE(updated_at)",
-        dt.date(2024, 1, 2), dt.date(2024, 4, 1),
-    )
-    return latest_per_key(delivered, "account_code", "updated_at")
-
+# --- late rows ---------------------------------------------------------------
 
 def recapture_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows the daily runs 2024-01-02..2024-04-01 missed because they arrived late."""

@@ -110,6 +110,45 @@ def backfill_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "run_id string, folder string, filename string, row_count bigint")
 
 
+def _daily_job(source_name: str, table: str, columns_query: str, date_column: str) -> JobSpec:
+    src = SourceSpec(
+        spec_id=0, source_name=source_name, project="adhoc", dataset="adhoc", extract_type="daily", date_type="equal",
+    )
+    return JobSpec(src, (TableSpec(0, 1, table, columns_query, (), date_column),))
+
+
+def _upsert_daily_runs(
+    spark: SparkSession, data_dir: str, job: JobSpec, table: str, key: str, order: str, first: dt.date, last: dt.date,
+) -> DataFrame:
+    """Daily extracts of ``table`` for every run day, applied in run order to one current table."""
+    from quarry.plans.history import CurrentTable, upsert_runs
+
+    root = new_work_dir(spark, "upsert")
+    runs = backfill_daily(spark, job, table, first, last, FolderSource(data_dir), datadir=root)
+    current = CurrentTable(f"{root}/current/{table}", (key,), order)
+    upsert_runs(spark, current, [(r.run.run_id, r.outputs[0].path) for r in runs], compact_every=30)
+    return current.read(spark)
+
+
+def upsert_ledger_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ledger by entry after daily runs 2024-01-02..2024-05-01 on ``DATE(loaded_at)``.
+
+    Each run's extract is applied to the current table in run order; an
+    entry keeps the delivered version with the latest ``loaded_at``, stamped
+    with the run that delivered it.
+    """
+    job = _daily_job("Ledger", "src_ledger", "entry_id, account_code, amount, booked_at, loaded_at", "DATE(loaded_at)")
+    return _upsert_daily_runs(spark, data_dir, job, "src_ledger", "entry_id", "loaded_at", dt.date(2024, 1, 2), dt.date(2024, 5, 1))
+
+
+def merge_run_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current accounts after daily runs 2024-01-02..2024-04-01 on ``DATE(updated_at)``, applied in run order."""
+    job = _daily_job("Accounts", "src_accounts", "account_code, account_name, status, updated_at", "DATE(updated_at)")
+    return _upsert_daily_runs(
+        spark, data_dir, job, "src_accounts", "account_code", "updated_at", dt.date(2024, 1, 2), dt.date(2024, 4, 1)
+    )
+
+
 def _adhoc_job(source_name: str, table: str, columns_query: str, **settings) -> JobSpec:
     src = SourceSpec(spec_id=0, source_name=source_name, project="adhoc", dataset="adhoc", **settings)
     return JobSpec(src, (TableSpec(0, 1, table, columns_query, (), settings.get("date_column")),))

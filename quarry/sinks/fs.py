@@ -7,18 +7,46 @@ Table rows never pass through here.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+# Each lookup of a JVM class or object costs a round trip to the JVM, so the
+# Path class, the Hadoop configuration and one FileSystem per storage root
+# are looked up once per Spark context.
+_handles: dict[int, dict] = {}
+
+
+def _session_handles(spark: SparkSession) -> dict:
+    key = id(spark.sparkContext._jsc)
+    h = _handles.get(key)
+    if h is None:
+        h = {"Path": spark._jvm.org.apache.hadoop.fs.Path, "conf": spark._jsc.hadoopConfiguration(), "fs": {}}
+        _handles.clear()
+        _handles[key] = h
+    return h
+
+
+def _root_of(p: str) -> str:
+    m = re.match(r"^([A-Za-z][A-Za-z0-9+.-]*:)(//[^/]*)?", p)
+    return (m.group(1) + (m.group(2) or "")) if m else ""
+
+
 def _path(spark: SparkSession, p: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(p)
+    return _session_handles(spark)["Path"](p)
 
 
 def _fs(spark: SparkSession, p: str):
-    return _path(spark, p).getFileSystem(spark._jsc.hadoopConfiguration())
+    h = _session_handles(spark)
+    root = _root_of(p)
+    fsys = h["fs"].get(root)
+    if fsys is None:
+        fsys = _path(spark, p).getFileSystem(h["conf"])
+        h["fs"][root] = fsys
+    return fsys
 
 
 def exists(spark: SparkSession, p: str) -> bool:

@@ -58,3 +58,51 @@ def test_late_rows_brute_force(spark):
     src = spark.createDataFrame(rows, "id int, booked_at timestamp_ntz, loaded_at timestamp_ntz")
     got = late_rows(src, "DATE(booked_at)", "loaded_at", dt.date(2024, 1, 2), dt.date(2024, 4, 1), columns=["id"]).collect()
     assert [(r["id"], r["missed_run_id"]) for r in got] == [(3, "20240106_023000")]
+
+
+def _current_rows(spark, table):
+    return sorted(tuple(r) for r in table.read(spark).select("entry_id", "code", "amount", "loaded_at", "load_date").collect())
+
+
+def test_current_table_in_place_runs_reruns_and_compaction(spark, out_dir):
+    from quarry.plans.history import CurrentTable
+
+    src = _ledger(spark)
+    cols = ["entry_id", "code", "amount", "loaded_at"]
+    runs = [dt.date(2024, 1, 2) + dt.timedelta(days=i) for i in range(3)]
+    table = CurrentTable(f"{out_dir}/current", ("entry_id",), "loaded_at")
+    seen = []
+    for d in runs:
+        table.apply_run(spark, d.strftime("%Y%m%d_023000"), daily_deliveries(src, cols, "DATE(loaded_at)", d, d))
+        seen.append(_current_rows(spark, table))
+    # After the first run (rows loaded 2024-01-01) only its deliveries are current.
+    assert [(r[0], r[2]) for r in seen[0]] == [(1, 10), (3, 31)]
+    batch = latest_per_key(daily_deliveries(src, cols, "DATE(loaded_at)", runs[0], runs[-1]), "entry_id", "loaded_at")
+    want = sorted(tuple(r) for r in batch.select(*cols, "load_date").collect())
+    assert seen[-1] == want
+    # Applying a run again replaces its delta with the same rows.
+    d = runs[1]
+    table.apply_run(spark, d.strftime("%Y%m%d_023000"), daily_deliveries(src, cols, "DATE(loaded_at)", d, d))
+    assert _current_rows(spark, table) == want
+    assert len(table.applied_runs(spark)) == 3
+    # Compaction folds the deltas into the base and changes no current row.
+    table.compact(spark)
+    assert table.applied_runs(spark) == []
+    assert _current_rows(spark, table) == want
+    # A run applied again after compaction still changes nothing.
+    table.apply_run(spark, d.strftime("%Y%m%d_023000"), daily_deliveries(src, cols, "DATE(loaded_at)", d, d))
+    assert _current_rows(spark, table) == want
+
+
+def test_current_table_empty_run_and_missing_table(spark, out_dir):
+    import pytest
+
+    from quarry.plans.history import CurrentTable
+
+    src = _ledger(spark)
+    table = CurrentTable(f"{out_dir}/empty", ("entry_id",), "loaded_at")
+    with pytest.raises(FileNotFoundError):
+        table.read(spark)
+    day = dt.date(2024, 2, 1)  # no row was loaded the day before
+    assert table.apply_run(spark, "20240201_023000", daily_deliveries(src, ["entry_id", "code", "amount", "loaded_at"], "DATE(loaded_at)", day, day)) == 0
+    assert table.read(spark).count() == 0
