@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +62,33 @@ def backfill_daily(
     max_records_per_file: int | None = 1_000_000,
 ) -> list[RunResult]:
     """One run per day from ``first_day`` to ``last_day``, with rundate ``<day>T<run_time>``."""
+    return backfill_days(
+        spark, job, table_name, run_days(first_day, last_day), tables_source,
+        run_time=run_time, datadir=datadir, max_records_per_file=max_records_per_file,
+    )
+
+
+def backfill_days(
+    spark: SparkSession,
+    job: JobSpec,
+    table_name: str,
+    days: Sequence[dt.date],
+    tables_source,
+    *,
+    run_time: str = "02:30:00.000000",
+    datadir: str | None = None,
+    max_records_per_file: int | None = 1_000_000,
+) -> list[RunResult]:
+    """One run for each of ``days`` (in any order, repeats run once), all read in one pass.
+
+    Each run's output and manifest line replace those an earlier run of the
+    same run id left, so a run repeated here ends as if it had run once.
+    """
     source = job.source
     entry = job.entry(table_name)
-    days = run_days(first_day, last_day)
+    days = sorted(set(days))
+    if not days:
+        return []
     rundates = [f"{d.isoformat()}T{run_time}" for d in days]
     if source.extract_type != "daily" or source.date_type != "equal":
         raise SpecError("a backfill needs a daily extract with date_type equal")
@@ -74,9 +99,10 @@ def backfill_daily(
     runs = [RunContext.of(r) for r in rundates]
 
     day_expr = F.expr(entry.date_column)
-    with_day = src.withColumn(_DAY, day_expr).where(
-        F.col(_DAY).between(F.lit(runs[0].cutoff), F.lit(runs[-1].cutoff))
-    )
+    in_runs = F.col(_DAY).between(F.lit(runs[0].cutoff), F.lit(runs[-1].cutoff))
+    if len(days) != (days[-1] - days[0]).days + 1:
+        in_runs = in_runs & F.col(_DAY).isin(*[F.lit(r.cutoff) for r in runs])
+    with_day = src.withColumn(_DAY, day_expr).where(in_runs)
     probe = project_select_list(spark, src, entry.columns_query, alias=entry.table_name)
     if source.dev or source.output_format != "parquet" or source.schema_mode != "typed" or not is_row_wise(probe):
         return [

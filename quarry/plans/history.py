@@ -214,16 +214,18 @@ def late_rows(
     )
 
 
-def rerun_missed(spark: SparkSession, job, table_name: str, missed: DataFrame, tables_source, *, datadir: str, run_time: str = "02:30:00.000000"):
-    """Repeat each missed run once, replacing its output; returns the run results.
+def rerun_missed(
+    spark: SparkSession, job, table_name: str, missed: DataFrame, tables_source, *, datadir: str,
+    run_time: str = "02:30:00.000000",
+):
+    """Repeat each missed run once, replacing its output and manifest line; returns the run results.
 
-    Only the distinct run ids reach the driver (one per day at most).
+    ``missed`` holds a ``missed_run_id`` column (as :func:`late_rows` gives).
+    Only the distinct run ids reach the driver (one per day at most), and all
+    the repeated runs are extracted in one pass over the source.
     """
-    from quarry.plans.jobs import extract_table
-
-    ids = sorted(r[0] for r in missed.select("missed_run_id").distinct().collect())
-    results = []
-    for rid in ids:
-        day = dt.datetime.strptime(rid[:8], "%Y%m%d").date()
-        results.append(extract_table(spark, job, table_name, f"{day.isoformat()}T{run_time}", tables_source, datadir=datadir))
-    return results
+    from quarry.plans.backfill import backfill_days
+
+    ids = [r[0] for r in missed.select("missed_run_id").distinct().collect()]
+    days = [dt.datetime.strptime(rid[:8], "%Y%m%d").date() for rid in ids]
+    return backfill_days(spark, job, table_name, days, tables_source, datadir=datadir, run_time=run_time)

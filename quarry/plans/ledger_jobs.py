@@ -313,21 +313,6 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve(spark, FolderSource(data_dir, ("wh-fin-prod.ledger",)), "wh-fin-prod", "ledger", "src_accounts")
 
 
-# --- late rows ---------------------------------------------------------------
-
-def recapture_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger rows the daily runs 2024-01-02..2024-04-01 missed because they arrived late."""
-    import datetime as dt
-
-    from quarry.plans.history import late_rows
-
-    src = spark.read.parquet(f"{data_dir}/src_ledger.parquet")
-    return late_rows(
-        src, "DATE(booked_at)", "loaded_at", dt.date(2024, 1, 2), dt.date(2024, 4, 1),
-        columns=["entry_id", "account_code", "booked_at", "loaded_at"],
-    )
-
-
 # --- the same results stated in plain SQL (DuckDB dialect) -------------------
 # Each statement reads the tables as views named after them and returns what
 # the function of the same name returns; tests compare the two.  DuckDB maps
@@ -476,11 +461,3 @@ FROM src_ledger WHERE CAST(booked_at AS DATE) = DATE '2024-02-14'
 DATE_OF_TIMESTAMP_SQL = "SELECT entry_id, booked_at, CAST(booked_at AS DATE) AS day FROM src_ledger"
 
 SCAN_TABLE_SQL = "SELECT * FROM src_accounts"
-
-RECAPTURE_LATE_ROWS_SQL = """
-SELECT entry_id, account_code, booked_at, loaded_at,
-       strftime(CAST(booked_at AS DATE) + 1, '%Y%m%d') || '_023000' AS missed_run_id
-FROM src_ledger
-WHERE CAST(booked_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
-  AND loaded_at > CAST(CAST(booked_at AS DATE) + 1 AS TIMESTAMP) + INTERVAL 2 HOUR + INTERVAL 30 MINUTE
-"""

@@ -149,6 +149,51 @@ def merge_run_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_LATE_FIRST, _LATE_LAST = dt.date(2024, 1, 2), dt.date(2024, 4, 1)
+
+
+def _missed_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quarry.plans.history import late_rows
+
+    src = spark.read.parquet(f"{data_dir}/src_ledger.parquet")
+    return late_rows(
+        src, "DATE(booked_at)", "loaded_at", _LATE_FIRST, _LATE_LAST,
+        columns=["entry_id", "account_code", "booked_at", "loaded_at"],
+    )
+
+
+def _rerun_missed_ledger_runs(spark: SparkSession, data_dir: str, missed: DataFrame):
+    from quarry.plans.history import rerun_missed
+
+    job = _job(spark, data_dir, 101)
+    root = new_work_dir(spark, "recapture")
+    return job, rerun_missed(spark, job, "src_ledger", missed, FolderSource(data_dir), datadir=root)
+
+
+def recapture_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows spec 101's daily runs 2024-01-02..2024-04-01 missed because they arrived late.
+
+    A row reaches the warehouse at ``loaded_at``; the run of the day after
+    its booking day extracts that day at 02:30, so a row loaded later is
+    missed.  Each run id that missed a row is run again once, which replaces
+    its output with one holding the late rows.
+    """
+    missed = _missed_ledger_rows(spark, data_dir)
+    _rerun_missed_ledger_runs(spark, data_dir, missed)
+    return missed
+
+
+def rerun_missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest line of every run repeated to take in late ledger rows.
+
+    The runs are those :func:`recapture_late_rows` finds; each is repeated
+    once, and its output and manifest line replace the first ones.
+    """
+    job, results = _rerun_missed_ledger_runs(spark, data_dir, _missed_ledger_rows(spark, data_dir))
+    rows = [(r.run.run_id, r.outputs[0].filename, r.outputs[0].row_count) for r in results]
+    return spark.createDataFrame(rows, "run_id string, filename string, row_count bigint")
+
+
 def _adhoc_job(source_name: str, table: str, columns_query: str, **settings) -> JobSpec:
     src = SourceSpec(spec_id=0, source_name=source_name, project="adhoc", dataset="adhoc", **settings)
     return JobSpec(src, (TableSpec(0, 1, table, columns_query, (), settings.get("date_column")),))
@@ -407,3 +452,21 @@ SELECT NULLIF(account_code, '') AS account_code, NULLIF(trim(account_name, ' '),
        NULLIF(country_code, '') AS country_code, CAST(opened_on AS VARCHAR) AS opened_on, {_STAMP} AS load_date
 FROM src_accounts
 """
+
+RECAPTURE_LATE_ROWS_SQL = """
+SELECT entry_id, account_code, booked_at, loaded_at,
+       strftime(CAST(booked_at AS DATE) + 1, '%Y%m%d') || '_023000' AS missed_run_id
+FROM src_ledger
+WHERE CAST(booked_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+  AND loaded_at > CAST(CAST(booked_at AS DATE) + 1 AS TIMESTAMP) + INTERVAL 2 HOUR + INTERVAL 30 MINUTE
+"""
+
+RERUN_MISSED_RUNS_SQL = f"""
+WITH missed AS (
+  SELECT DISTINCT CAST(booked_at AS DATE) AS day FROM ({RECAPTURE_LATE_ROWS_SQL})
+)
+SELECT strftime(day + 1, '%Y%m%d') || '_023000' AS run_id,
+       'SHOP_SRC_LEDGER_' || strftime(day + 1, '%Y%m%d') || '_023000' AS filename,
+       (SELECT count(*) FROM src_ledger WHERE CAST(booked_at AS DATE) = day) AS row_count
+FROM missed
+"""

@@ -106,3 +106,43 @@ def test_current_table_empty_run_and_missing_table(spark, out_dir):
     day = dt.date(2024, 2, 1)  # no row was loaded the day before
     assert table.apply_run(spark, "20240201_023000", daily_deliveries(src, ["entry_id", "code", "amount", "loaded_at"], "DATE(loaded_at)", day, day)) == 0
     assert table.read(spark).count() == 0
+
+
+def test_rerun_missed_replaces_outputs_and_manifest_lines(spark, out_dir):
+    from quarry.plans.backfill import backfill_days
+    from quarry.plans.history import rerun_missed
+    from quarry.sources.tables import FolderSource
+    from quarry.spec import JobSpec, SourceSpec, TableSpec
+
+    rows = [
+        (1, dt.datetime(2024, 1, 5, 10), dt.datetime(2024, 1, 5, 11)),    # on time for run 20240106
+        (2, dt.datetime(2024, 1, 5, 23), dt.datetime(2024, 1, 6, 3)),     # late for run 20240106
+        (3, dt.datetime(2024, 1, 5, 23), dt.datetime(2024, 1, 6, 3)),     # late, same run
+        (4, dt.datetime(2024, 1, 7, 8), dt.datetime(2024, 1, 9, 0)),      # late for run 20240108
+        (5, dt.datetime(2024, 1, 6, 8), dt.datetime(2024, 1, 6, 9)),      # on time for run 20240107
+        (6, None, dt.datetime(2024, 1, 6, 9)),
+    ]
+    full = spark.createDataFrame(rows, "entry_id int, booked_at timestamp_ntz, loaded_at timestamp_ntz")
+    seen, now = f"{out_dir}/seen", f"{out_dir}/now"
+    # What the first runs saw: only rows loaded by 02:30 on the day after their booking day.
+    full.where("loaded_at <= to_timestamp_ntz(concat(date_add(DATE(booked_at), 1), ' 02:30:00'))").write.parquet(f"{seen}/led.parquet")
+    full.write.parquet(f"{now}/led.parquet")
+    job = JobSpec(
+        SourceSpec(0, "Fin", "p", "d", extract_type="daily", date_type="equal"),
+        (TableSpec(0, 1, "led", "entry_id, booked_at", (), "DATE(booked_at)"),),
+    )
+    root = f"{out_dir}/out"
+    days = [dt.date(2024, 1, 6) + dt.timedelta(days=i) for i in range(3)]
+    first = {r.run.run_id: r.outputs[0].row_count for r in backfill_days(spark, job, "led", days, FolderSource(seen), datadir=root)}
+    assert first == {"20240106_023000": 1, "20240107_023000": 1, "20240108_023000": 0}
+    missed = late_rows(full, "DATE(booked_at)", "loaded_at", days[0], days[-1], columns=["entry_id"])
+    again = rerun_missed(spark, job, "led", missed, FolderSource(now), datadir=root)
+    assert {r.run.run_id: r.outputs[0].row_count for r in again} == {"20240106_023000": 3, "20240108_023000": 1}
+    for r in again:
+        back = spark.read.parquet(r.outputs[0].path)
+        assert back.count() == r.outputs[0].row_count
+        lines = [l for l in open(r.summary_path, encoding="utf-8").read().split("\n") if l]
+        assert lines == [f"{r.outputs[0].filename}|{r.outputs[0].row_count}"]
+    # The run that missed nothing keeps its first output.
+    kept = spark.read.parquet(f"{root}/raw/Fin_20240107_023000/FIN_LED_20240107_023000.parquet")
+    assert [x["entry_id"] for x in kept.collect()] == [5]
