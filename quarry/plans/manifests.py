@@ -161,13 +161,18 @@ class DeliveryBlocked(RuntimeError):
     """A run whose manifest and shards disagree must not be delivered."""
 
 
+def deliverable_runs(reconciliation: DataFrame) -> DataFrame:
+    """Run folders whose every reconciled output has status ``match``: ``run_folder, outputs``."""
+    return reconciliation.groupBy("run_folder").agg(
+        F.count(F.lit(1)).alias("outputs"), F.bool_and(F.col("status") == "match").alias("_ok")
+    ).where("_ok").drop("_ok")
+
+
 def assert_deliverable(reconciliation: DataFrame, run_folder: str) -> None:
-    """Raise unless every output of ``run_folder`` reconciles as ``match``."""
-    bad = (
-        reconciliation.where((F.col("run_folder") == run_folder) & (F.col("status") != "match"))
-        .select("output_name", "status")
-        .limit(20)
-        .collect()
-    )
+    """Raise unless ``run_folder`` was reconciled and every output of it has status ``match``."""
+    mine = reconciliation.where(F.col("run_folder") == run_folder)
+    bad = mine.where(F.col("status") != "match").select("output_name", "status").limit(20).collect()
     if bad:
         raise DeliveryBlocked(f"run {run_folder} cannot be delivered: {[tuple(r) for r in bad]}")
+    if not mine.limit(1).collect():
+        raise DeliveryBlocked(f"run {run_folder} has no reconciled output")

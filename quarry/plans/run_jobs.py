@@ -293,17 +293,22 @@ def extract_text_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_text_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spec 102's text output read back into declared types, by header name."""
-    from quarry.sources.text import read_typed_text
+    """Spec 102's text output read back into declared types, by header name.
+
+    One pass over the text stores the typed rows and, beside them, a
+    quarantine of the rows where a field fails its type.
+    """
+    from quarry.sources.text import load_typed_text, stored_rows
 
     job = _job(spark, data_dir, 102)
-    res = jobs.extract_table(spark, job, "src_ledger", RUN, FolderSource(data_dir), datadir=new_work_dir(spark, "typed"))
-    good, _quarantine = read_typed_text(
+    root = new_work_dir(spark, "typed")
+    res = jobs.extract_table(spark, job, "src_ledger", RUN, FolderSource(data_dir), datadir=root)
+    rows, _quarantined = load_typed_text(
         spark, res.outputs[0].path,
         "entry_id bigint, memo string, amount decimal(18,2), booked_at timestamp_ntz, load_date string",
-        sep=job.source.separator,
+        f"{root}/readback/rows", f"{root}/readback/quarantine", sep=job.source.separator,
     )
-    return good
+    return stored_rows(spark, rows.path)
 
 
 def extract_sharded_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,40 @@ def write_parquet(
     return WriteResult(path, rows)
 
 
+SPLIT_FLAG = "quarry_accepted"
+
+
+def write_split(
+    spark: SparkSession, df: DataFrame, accepted: str, accepted_path: str, rejected_path: str
+) -> tuple[WriteResult, WriteResult]:
+    """Write the rows of ``df`` to two Parquet outputs by the boolean column ``accepted``.
+
+    Both outputs come from one pass over ``df``: a single write partitioned
+    by the flag, whose two parts are then published (a part with no rows is
+    written empty, with the schema).  Both outputs keep every other column.
+    """
+    parent, name = os.path.split(accepted_path.rstrip("/"))
+    staged = fs.staging_path(parent, name)
+    flag = F.coalesce(F.col(f"`{accepted}`"), F.lit(False))
+    obs = Observation()
+    counted = df.withColumn(SPLIT_FLAG, flag).drop(accepted).observe(
+        obs, F.count_if(F.col(SPLIT_FLAG)).alias("yes"), F.count_if(~F.col(SPLIT_FLAG)).alias("no")
+    )
+    counted.write.mode("errorifexists").partitionBy(SPLIT_FLAG).option("compression", "snappy").parquet(staged)
+    got = obs.get
+    empty = df.drop(accepted).limit(0)
+    results = []
+    for value, path, key in ((True, accepted_path, "yes"), (False, rejected_path, "no")):
+        part = f"{staged}/{SPLIT_FLAG}={str(value).lower()}"
+        if fs.exists(spark, part):
+            fs.publish(spark, part, path)
+            results.append(WriteResult(path, int(got.get(key, 0) or 0)))
+        else:
+            results.append(write_parquet(spark, empty, path))
+    fs.delete(spark, staged)
+    return results[0], results[1]
+
+
 def write_sharded_strings(
     spark: SparkSession, df: DataFrame, path: str, *, max_rows_per_shard: int, compression: str = "snappy"
 ) -> WriteResult:

@@ -70,3 +70,38 @@ def test_nested_values_are_rendered(spark, out_dir):
 def test_separator_must_be_one_character(spark, out_dir):
     with pytest.raises(ValueError):
         write_text(spark, spark.range(1), f"{out_dir}/t.txt", sep="\\t")
+
+
+def test_typed_read_back_stores_rows_and_quarantine_in_one_pass(spark, out_dir):
+    from quarry.sources.text import load_typed_text, read_typed_text, stored_quarantine, stored_rows
+
+    rows = [
+        ("1", "plain", "10.50", "2024-02-14 08:00:00.123456"),
+        ("2", "two\nlines", "-3.00", "2024-02-14 09:00:00.000000"),
+        ("3", "", "7", "2024-02-14 10:00:00.000000"),       # empty memo reads as null
+        ("x4", "bad id", "1.00", "2024-02-14 11:00:00.000000"),  # id is not a number
+        ("5", "bad time", "2.00", "yesterday"),
+        (None, None, None, None),
+    ]
+    src = spark.createDataFrame(rows, "entry_id string, memo string, amount string, booked_at string").coalesce(2)
+    write_text(spark, src, f"{out_dir}/in.txt", sep="\t", bom=True)
+    schema = "entry_id bigint, memo string, amount decimal(18,2), booked_at timestamp_ntz"
+    ok, bad = load_typed_text(spark, f"{out_dir}/in.txt", schema, f"{out_dir}/rows", f"{out_dir}/quarantine")
+    assert (ok.rows, bad.rows) == (4, 2)
+    got = sorted((r["entry_id"] or 0, r["memo"], str(r["amount"])) for r in stored_rows(spark, ok.path).collect())
+    assert got == [(0, None, "None"), (1, "plain", "10.50"), (2, "two\nlines", "-3.00"), (3, None, "7.00")]
+    assert stored_rows(spark, ok.path).columns == ["entry_id", "memo", "amount", "booked_at"]
+    q = sorted((tuple(r["failed_fields"]), r["text"]) for r in stored_quarantine(spark, bad.path).collect())
+    assert [f for f, _ in q] == [("booked_at",), ("entry_id",)]
+    assert '"entry_id":"x4"' in q[1][1]
+    lazy_rows, lazy_q = read_typed_text(spark, f"{out_dir}/in.txt", schema)
+    assert lazy_rows.count() == 4 and lazy_q.count() == 2
+
+
+def test_typed_read_back_with_no_failing_rows_writes_an_empty_quarantine(spark, out_dir):
+    from quarry.sources.text import load_typed_text, stored_quarantine
+
+    write_text(spark, spark.createDataFrame([("1",)], "n string"), f"{out_dir}/in.txt", sep="\t", bom=False)
+    ok, bad = load_typed_text(spark, f"{out_dir}/in.txt", "n int", f"{out_dir}/rows", f"{out_dir}/q")
+    assert (ok.rows, bad.rows) == (1, 0)
+    assert stored_quarantine(spark, bad.path).count() == 0
