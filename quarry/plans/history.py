@@ -18,6 +18,7 @@ whole in one place.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from typing import Sequence
@@ -140,22 +141,34 @@ def upsert_runs(
     deliveries: Sequence[tuple[str, str]],
     *,
     compact_every: int | None = None,
+    concurrent_writes: int = 8,
 ) -> list[tuple[str, int]]:
     """Apply runs' Parquet deliveries ``(run id, path)`` to ``table`` in the order given.
 
     With ``compact_every`` the deltas are folded into the base after every so
-    many runs, which bounds the number of folders a read must visit.  Returns
-    ``(run id, rows delivered)`` per run.
+    many runs, which bounds the number of folders a read must visit.  Each
+    run's delta is its own folder and the current rows depend only on the
+    versions' order column, not on when a delta was written, so the deltas
+    between two compactions are written up to ``concurrent_writes`` at a
+    time; the table after each compaction is the one applying the runs one
+    by one gives.  Returns ``(run id, rows delivered)`` per run.
     """
-    applied = []
-    schema = None
-    for i, (rid, path) in enumerate(deliveries, 1):
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        df = reader.parquet(path)
-        schema = df.schema
-        applied.append((rid, table.apply_run(spark, rid, df)))
-        if compact_every and i % compact_every == 0:
-            table.compact(spark)
+    deliveries = list(deliveries)
+    if not deliveries:
+        return []
+    schema = spark.read.parquet(deliveries[0][1]).schema
+    step = compact_every or len(deliveries)
+
+    def apply(item: tuple[str, str]) -> tuple[str, int]:
+        rid, path = item
+        return rid, table.apply_run(spark, rid, spark.read.schema(schema).parquet(path))
+
+    applied: list[tuple[str, int]] = []
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        for start in range(0, len(deliveries), step):
+            applied.extend(pool.map(apply, deliveries[start:start + step]))
+            if compact_every and start + step <= len(deliveries):
+                table.compact(spark)
     return applied
 
 
