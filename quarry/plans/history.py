@@ -24,7 +24,6 @@ from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from quarry.sinks import files, fs
@@ -66,6 +65,9 @@ def merge_run(
 BASE = "base"
 RUNS = "runs"
 RUN_KEY = "run_id"
+# Keys touched by the stored deltas up to this count are broadcast when the
+# current rows are read, so the base is scanned without a shuffle.
+BROADCAST_KEYS_MAX = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -105,19 +107,42 @@ class CurrentTable:
         fs.mkdirs(spark, self._runs())
         return files.write_parquet(spark, delivered, f"{self._runs()}/{RUN_KEY}={run_id}").rows
 
-    def _stored(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        parts = []
-        if fs.exists(spark, self._base()):
-            parts.append(spark.read.parquet(self._base()))
-        if self.applied_runs(spark):
-            parts.append(spark.read.option("basePath", self._runs()).parquet(self._runs()).drop(RUN_KEY))
-        if not parts:
-            raise FileNotFoundError(f"no run has been applied to {self.path}")
-        return reduce(DataFrame.unionByName, parts)
+    def _base_frame(self, spark: SparkSession) -> DataFrame | None:
+        return spark.read.parquet(self._base()) if fs.exists(spark, self._base()) else None
+
+    def _deltas_frame(self, spark: SparkSession) -> DataFrame | None:
+        if not self.applied_runs(spark):
+            return None
+        return spark.read.option("basePath", self._runs()).parquet(self._runs()).drop(RUN_KEY)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows: per key, the latest version over base and deltas."""
-        return latest_per_key(self._stored(spark), list(self.key), self.order)
+        """The current rows: per key, the latest version over base and deltas.
+
+        The base holds one row per key already, so only the keys the deltas
+        touch need resolving: their latest delta version is set against their
+        base row, and every other base row passes through unchanged.  When
+        the touched keys are at most ``BROADCAST_KEYS_MAX`` (a count taken on
+        the deltas, not the base), they are broadcast and the base is read
+        without any shuffle; otherwise the base is joined by a shuffle on the
+        key.
+        """
+        base, deltas = self._base_frame(spark), self._deltas_frame(spark)
+        keys = list(self.key)
+        if base is None and deltas is None:
+            raise FileNotFoundError(f"no run has been applied to {self.path}")
+        if deltas is None:
+            return base
+        latest = latest_per_key(deltas, keys, self.order)
+        if base is None:
+            return latest
+        touched = latest.select(*keys)
+        if touched.count() <= BROADCAST_KEYS_MAX:
+            touched = F.broadcast(touched)
+        on = reduce(lambda a, b: a & b, [base[k].eqNullSafe(touched[k]) for k in keys])
+        kept = base.join(touched, on, "left_anti")
+        contested = base.join(touched, on, "left_semi")
+        resolved = latest_per_key(contested.unionByName(latest), keys, self.order)
+        return kept.unionByName(resolved)
 
     def compact(self, spark: SparkSession) -> int:
         """Fold every applied run into a new base snapshot; return its row count.

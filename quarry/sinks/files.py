@@ -204,8 +204,17 @@ def _head_bytes(batches, n: int):
         yield pd.DataFrame({"path": pdf["path"], "first_bytes": out})
 
 
+# File tables up to this many files (one short row each) are broadcast to joins.
+BROADCAST_FILES_MAX = 200_000
+
+
 def first_bytes(spark: SparkSession, output: str, n: int = 3) -> DataFrame:
-    """``path, first_bytes``: upper-case hex of the first ``n`` bytes of each data file."""
+    """``path, first_bytes``: upper-case hex of the first ``n`` bytes of each data file.
+
+    One row per data file; the table is marked for broadcast when the
+    listing shows it holds at most ``BROADCAST_FILES_MAX`` files.
+    """
     parts = [e.path for e in fs.list_files(spark, output) if not e.path.rsplit("/", 1)[1].startswith(("_", "."))]
     df = spark.createDataFrame([(p,) for p in parts], "path string").repartition(max(1, min(len(parts), 64)))
-    return df.mapInPandas(lambda it: _head_bytes(it, n), "path string, first_bytes string")
+    heads = df.mapInPandas(lambda it: _head_bytes(it, n), "path string, first_bytes string")
+    return F.broadcast(heads) if len(parts) <= BROADCAST_FILES_MAX else heads

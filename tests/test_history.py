@@ -146,3 +146,22 @@ def test_rerun_missed_replaces_outputs_and_manifest_lines(spark, out_dir):
     # The run that missed nothing keeps its first output.
     kept = spark.read.parquet(f"{root}/raw/Fin_20240107_023000/FIN_LED_20240107_023000.parquet")
     assert [x["entry_id"] for x in kept.collect()] == [5]
+
+
+def test_current_table_resolves_base_against_later_deltas(spark, out_dir):
+    from quarry.plans.history import CurrentTable
+
+    schema = "k int, v string, t int"
+    table = CurrentTable(f"{out_dir}/cur", ("k",), "t")
+    table.apply_run(spark, "r1", spark.createDataFrame([(1, "a", 5), (2, "b", 5), (None, "n", 5), (3, "c", 5)], schema))
+    table.compact(spark)
+    # Run 2: a newer version of 1, an older version of 2 (the base keeps its own),
+    # a newer null-key version and a new key.
+    table.apply_run(spark, "r2", spark.createDataFrame([(1, "a2", 6), (2, "b0", 4), (None, "n2", 7), (4, "d", 1)], schema))
+    got = sorted((r["k"] if r["k"] is not None else -1, r["v"], r["t"]) for r in table.read(spark).collect())
+    assert got == [(-1, "n2", 7), (1, "a2", 6), (2, "b", 5), (3, "c", 5), (4, "d", 1)]
+    everything = spark.createDataFrame(
+        [(1, "a", 5), (2, "b", 5), (None, "n", 5), (3, "c", 5), (1, "a2", 6), (2, "b0", 4), (None, "n2", 7), (4, "d", 1)], schema
+    )
+    brute = sorted((r["k"] if r["k"] is not None else -1, r["v"], r["t"]) for r in latest_per_key(everything, "k", "t").collect())
+    assert got == brute
