@@ -220,14 +220,17 @@ def merge_overlapping(extracts: Sequence[DataFrame], columns: Sequence[str]) ->
 
     A row (equal in all ``columns``) appears as often as in the extract that
     holds it most often, stamped with the ``load_date`` of the earliest
-    extract holding it.  Counting happens per distinct row, so only the
-    distinct rows of the extracts are shuffled.
+    extract holding it.  Counting is partial on the map side, so at most one
+    row per distinct row and task is shuffled.
     """
     cols = list(columns)
     tagged = [e.select(*cols, "load_date", F.lit(i).alias("_run")) for i, e in enumerate(extracts)]
     allrows = reduce(DataFrame.unionByName, tagged)
-    per_run = allrows.groupBy(*cols, "_run").agg(F.count(F.lit(1)).alias("_n"), F.first("load_date").alias("_stamp"))
-    per_row = per_run.groupBy(*cols).agg(F.max("_n").alias("_n"), F.min_by("_stamp", "_run").alias("load_date"))
+    # The extracts are few and known here, so one aggregation counts each
+    # extract's copies of a row side by side: a single shuffle of the rows.
+    per_extract = [F.count_if(F.col("_run") == i) for i in range(len(tagged))]
+    most = per_extract[0] if len(per_extract) == 1 else F.greatest(*per_extract)
+    per_row = allrows.groupBy(*cols).agg(most.alias("_n"), F.min_by("load_date", "_run").alias("load_date"))
     return per_row.select(*cols, "load_date", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")).drop("_copy")
 
 
