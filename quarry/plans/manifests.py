@@ -111,7 +111,8 @@ def shard_row_counts(listing: DataFrame) -> DataFrame:
     """
     shards = listing.where(F.col("blob_name").rlike(SHARD_PATTERN)).select(
         "bucket", "blob_name", "footer_rows", "generation"
-    ).distinct()
+    )
+    # One row per blob, its highest generation; repeated listing rows change nothing.
     current = shards.groupBy("bucket", "blob_name").agg(F.max_by("footer_rows", "generation").alias("footer_rows"))
     s = current.select(
         "bucket",
