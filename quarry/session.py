@@ -12,8 +12,9 @@ def work_root(spark: SparkSession) -> str:
     """Return the shared folder for intermediate data.
 
     On a cluster this is ``spark.checkpoint.dir``, storage every executor can
-    reach.  Only when the session names none (local runs, tests) is a fresh
-    local folder created and registered as the checkpoint directory.
+    reach; a cluster session that names none is an error, since a folder on
+    one machine would not be.  Only a local session that names none gets a
+    fresh local folder, registered as its checkpoint directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,6 +24,8 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to storage that every executor can reach")
     local = tempfile.mkdtemp(prefix="quarry-")
     sc.setCheckpointDir(local)
     return local
