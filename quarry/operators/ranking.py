@@ -78,3 +78,53 @@ def rank_within_key(
     if count_col:
         out.append(F.col("p._total").cast("bigint").alias(count_col))
     return joined.select(*out)
+
+
+def previous_within_key(
+    spark: SparkSession,
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    values: Sequence[str],
+    *,
+    prefix: str = "prev_",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """``df`` with ``<prefix><v>`` = ``v`` of the row before, within the key by ``order`` (nulls first).
+
+    The same as ``lag(v) OVER (PARTITION BY keys ORDER BY order)``, without
+    sending a key's rows to one task: a range-partitioned sort cuts a hot key
+    over many tasks, the previous row is taken inside each piece, and the
+    first row of a piece takes the last row of the key's previous piece from
+    a piece table with at most one row per (task, key).  Rows that tie on
+    ``order`` are ordered by ``values``, so tied rows get the same answers
+    however the work is rerun.
+    """
+    keys = list(keys)
+    values = list(values)
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordering = [F.col(order).asc_nulls_first()] + [F.col(v).asc_nulls_first() for v in values]
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + ordering
+    parted = df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id())
+    in_piece = Window.partitionBy("_pid", *keys).orderBy(*ordering)
+    rows = parted.select(
+        "*",
+        *[F.lag(F.col(v)).over(in_piece).alias(f"_in_{i}") for i, v in enumerate(values)],
+        F.row_number().over(in_piece).alias("_rn"),
+    )
+    last = rows.groupBy("_pid", *keys).agg(F.max_by(F.struct(*[F.col(v) for v in values]), "_rn").alias("_last"))
+    by_piece = Window.partitionBy(*keys).orderBy("_pid")
+    pieces = last.select(
+        "_pid", *keys, *[F.lag(F.col(f"_last.{v}")).over(by_piece).alias(f"_carry_{i}") for i, v in enumerate(values)]
+    )
+    if pieces.count() <= BROADCAST_PIECES_MAX_ROWS:
+        pieces = F.broadcast(pieces)
+    r, p = rows.alias("r"), pieces.alias("p")
+    on = F.col("r._pid") == F.col("p._pid")
+    for k in keys:
+        on = on & F.col(f"r.{k}").eqNullSafe(F.col(f"p.{k}"))
+    prev = [
+        F.when(F.col("r._rn") == 1, F.col(f"p._carry_{i}")).otherwise(F.col(f"r._in_{i}")).alias(f"{prefix}{v}")
+        for i, v in enumerate(values)
+    ]
+    return r.join(p, on).select(*[F.col(f"r.`{c}`") for c in df.columns], *prev)

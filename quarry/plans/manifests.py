@@ -9,9 +9,11 @@ each sharded output from its listing and reconcile the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import previous_within_key
+
 # A well-formed line: a name with no '|' or white space, one '|', ASCII digits.
 # '\z' is the true end of the text (Java's '$' also matches before a final LF).
 MANIFEST_LINE_PATTERN = r"^[^|\s]+\|[0-9]+\z"
@@ -64,12 +66,12 @@ def manifest_count_history(lines: DataFrame) -> DataFrame:
     c = c.where(F.col("filename").endswith(suffix))
     c = c.withColumn("base", F.expr("substring(filename, 1, length(filename) - length(run_id) - 1)"))
     per_run = c.groupBy("source", "base", "run_id").agg(F.max("row_count").alias("row_count"))
-    w = Window.partitionBy("source", "base").orderBy("run_id")
-    return per_run.select(
-        "source", "base", "run_id", "row_count",
-        F.lag("run_id").over(w).alias("prev_run_id"),
-        F.lag("row_count").over(w).alias("prev_row_count"),
-    ).withColumn("change", F.col("row_count") - F.col("prev_row_count"))
+    # The previous run of an output, without sending an output's runs to one task.
+    with_prev = previous_within_key(lines.sparkSession, per_run, ["source", "base"], "run_id", ["run_id", "row_count"])
+    return with_prev.select(
+        "source", "base", "run_id", "row_count", "prev_run_id", "prev_row_count",
+        (F.col("row_count") - F.col("prev_row_count")).alias("change"),
+    )
 
 
 def _second_segment(path: str):

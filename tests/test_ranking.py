@@ -33,3 +33,23 @@ def test_hot_key_is_spread_over_tasks(spark):
     assert tasks > 1
     rn = sorted(r[0] for r in got.where("k = 'HOT'").select("rn").collect())
     assert rn == list(range(1, 3001))
+
+
+def test_previous_within_key_equals_lag_with_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from quarry.operators.ranking import previous_within_key
+
+    rows = [("hot", i, i * 10) for i in range(200)]
+    rows += [("cold", 5, 1), ("cold", 2, 2), (None, 1, 7), (None, 3, None), ("one", 9, 9)]
+    rows += [("tie", 1, 4), ("tie", 1, 3), ("tie", 2, 5)]  # tied order, told apart by value
+    df = spark.createDataFrame(rows, "k string, t int, v int").repartition(3)
+    got = previous_within_key(spark, df, ["k"], "t", ["t", "v"], num_partitions=6)
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("v").asc_nulls_first())
+    want = df.select("*", F.lag("t").over(w).alias("prev_t"), F.lag("v").over(w).alias("prev_v"))
+    norm = lambda d: sorted(tuple(r) for r in d.select("k", "t", "v", "prev_t", "prev_v").fillna("~", ["k"]).collect())
+    assert norm(got) == norm(want)
+    # The hot key really was cut over several tasks.
+    parts = df.repartitionByRange(6, "k", "t", "v").where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
+    assert parts > 1
