@@ -9,6 +9,7 @@ runs stay as snapshots and a failed run can be repeated alone.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Iterable, Sequence
 
@@ -120,6 +121,7 @@ def extract_entries(
     datadir: str | None = None,
     order_key: str | Sequence[str] | None = None,
     max_records_per_file: int | None = DEFAULT_MAX_RECORDS_PER_FILE,
+    concurrent_writes: int = 4,
 ) -> RunResult:
     """Extract ``entries`` of ``job`` for ``rundate``; the shared core of every job."""
     entries = list(entries)
@@ -137,14 +139,34 @@ def extract_entries(
         src = tables_source.table(spark, t.table_name, source.project, source.dataset)
         plans.append((t, extract_frame(spark, src, source, t, run, order_key=order_key)))
     folder = run_folder(root, source, run)
-    outputs = []
-    for t, df in plans:
+
+    def write(item: tuple[TableSpec, DataFrame]) -> OutputRecord:
+        t, df = item
         path = output_path(folder, source, t, run)
         res = write_extract(spark, df, source, path, max_records_per_file=max_records_per_file)
-        name = run.output_name(source.source_name, t.table_name)
-        manifest.record_output(spark, folder, name, res.rows)
-        outputs.append(OutputRecord(name, path, res.rows))
+        return OutputRecord(run.output_name(source.source_name, t.table_name), path, res.rows)
+
+    # Outputs are independent, so their writes run as concurrent Spark jobs
+    # (small tables then share the cluster instead of queueing).  Manifest
+    # records follow in entry order, so the summary lists outputs as the
+    # spec does; a failed write is raised after the others are recorded.
+    names = [run.output_name(source.source_name, t.table_name) for t, _ in plans]
+    # Table names that differ only in case share an output; those replace
+    # one another in entry order, so they are written one at a time.
+    workers = max(1, min(concurrent_writes, len(plans))) if len(set(names)) == len(names) else 1
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(write, p) for p in plans]
+    outputs, failure = [], None
+    for f in futures:
+        try:
+            outputs.append(f.result())
+        except Exception as e:
+            failure = failure or e
+    for o in outputs:
+        manifest.record_output(spark, folder, o.filename, o.row_count)
     summary = manifest.render_summary(spark, folder, run.summary_name(source.source_name))
+    if failure is not None:
+        raise failure
     return RunResult(run, folder, summary, tuple(outputs))
 
 

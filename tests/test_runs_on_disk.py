@@ -148,3 +148,25 @@ def test_compressed_delivery_keeps_raw(spark, sf001, out_dir):
     assert os.path.exists(f"{out}/SUMMARY_ACCT_20240215_023000.txt.gz")
     back = files.read_text(spark, f"{out}/{res.outputs[0].filename}.txt", sep=",")
     assert back.count() == res.outputs[0].row_count
+
+
+def test_failed_entry_is_raised_after_the_others_are_recorded(spark, out_dir):
+    src_dir = f"{out_dir}/tables"
+    spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string").write.parquet(f"{src_dir}/good.parquet")
+    spark.createDataFrame([(1, 0)], "id int, z int").write.parquet(f"{src_dir}/bad.parquet")
+    job = JobSpec(
+        SourceSpec(1, "Mix", "p", "d", extract_type="full"),
+        (
+            TableSpec(1, 1, "good", "id, v"),
+            TableSpec(1, 2, "bad", "id DIV z AS q"),  # resolves, then fails on the data (division by zero)
+            TableSpec(1, 3, "good2", "id"),
+        ),
+    )
+    spark.createDataFrame([(7,)], "id int").write.parquet(f"{src_dir}/good2.parquet")
+    with pytest.raises(Exception):
+        jobs.extract_run(spark, job, RUN, FolderSource(src_dir), datadir=f"{out_dir}/out")
+    folder = f"{out_dir}/out/raw/Mix_20240215_023000"
+    assert summary_lines(f"{folder}/SUMMARY_MIX_20240215_023000.txt") == [
+        "MIX_GOOD_20240215_023000|2", "MIX_GOOD2_20240215_023000|1", "",
+    ]
+    assert not os.path.exists(f"{folder}/MIX_BAD_20240215_023000.parquet")
