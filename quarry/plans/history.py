@@ -25,15 +25,33 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from quarry.sinks import files, fs
 
 
+def _orderable(t: DataType) -> bool:
+    if isinstance(t, MapType):
+        return False
+    if isinstance(t, ArrayType):
+        return _orderable(t.elementType)
+    if isinstance(t, StructType):
+        return all(_orderable(f.dataType) for f in t.fields)
+    return True
+
+
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` (ties: any one of them)."""
+    """One row per key: the row with the greatest ``order``.
+
+    Versions that tie on ``order`` are told apart by the row's other
+    orderable columns, taken by name (greatest wins, nulls lowest), so the
+    same versions always give the same row, whatever the column order and
+    however often a run is applied.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.col(f"`{order}`"))
+    ranks = [order] + sorted(f.name for f in df.schema.fields if f.name in others and f.name != order and _orderable(f.dataType))
+    best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.struct(*[F.col(f"`{c}`") for c in ranks]))
     return df.groupBy(*keys).agg(best.alias("_v")).select(*keys, *[F.col(f"_v.`{c}`").alias(c) for c in others])
 
 
@@ -78,8 +96,8 @@ class CurrentTable:
     key) and ``runs/run_id=<run id>/`` (each applied run's delivered rows).
     The current rows are, per ``key``, the version with the greatest
     ``order`` over the base and all applied runs; exact repeated rows are one
-    version, and of versions tied on ``order`` any one may win.  One writer
-    at a time is assumed.
+    version, and versions tied on ``order`` are told apart as in
+    :func:`latest_per_key`.  One writer at a time is assumed.
     """
 
     path: str

@@ -475,3 +475,35 @@ SELECT strftime(day + 1, '%Y%m%d') || '_023000' AS run_id,
        (SELECT count(*) FROM src_ledger WHERE CAST(booked_at AS DATE) = day) AS row_count
 FROM missed
 """
+
+# The latest version per key; versions tied on the version time are told
+# apart by their other columns taken by name, greatest first, nulls lowest.
+UPSERT_LEDGER_CURRENT_SQL = """
+WITH delivered AS (
+  SELECT DISTINCT entry_id, account_code, amount, booked_at, loaded_at,
+         strftime(CAST(loaded_at AS DATE) + 1, '%Y-%m-%d') || 'T02:30:00.000000' AS load_date
+  FROM src_ledger WHERE CAST(loaded_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-04-30'
+)
+SELECT entry_id, account_code, amount, booked_at, loaded_at, load_date FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY entry_id
+    ORDER BY loaded_at DESC, account_code DESC NULLS LAST, amount DESC NULLS LAST,
+             booked_at DESC NULLS LAST, load_date DESC NULLS LAST) AS rn
+  FROM delivered)
+WHERE rn = 1
+"""
+
+MERGE_RUN_SNAPSHOTS_SQL = """
+WITH delivered AS (
+  SELECT DISTINCT account_code, account_name, status, updated_at,
+         strftime(CAST(updated_at AS DATE) + 1, '%Y-%m-%d') || 'T02:30:00.000000' AS load_date
+  FROM src_accounts WHERE CAST(updated_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+)
+SELECT account_code, account_name, status, updated_at, load_date FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY account_code
+    ORDER BY updated_at DESC, account_name DESC NULLS LAST, load_date DESC NULLS LAST,
+             status DESC NULLS LAST) AS rn
+  FROM delivered)
+WHERE rn = 1
+"""

@@ -165,3 +165,14 @@ def test_current_table_resolves_base_against_later_deltas(spark, out_dir):
     )
     brute = sorted((r["k"] if r["k"] is not None else -1, r["v"], r["t"]) for r in latest_per_key(everything, "k", "t").collect())
     assert got == brute
+
+
+def test_ties_on_the_version_time_resolve_the_same_way_every_time(spark):
+    rows = [(1, "b", 5, {"x": 1}), (1, "c", 5, {"x": 2}), (1, None, 5, None), (2, "a", None, None), (2, "z", 1, None)]
+    df = spark.createDataFrame(rows, "k int, v string, t int, m map<string,int>")
+    got = {r["k"]: (r["v"], r["t"]) for r in latest_per_key(df, "k", "t").collect()}
+    # The greatest v wins the tie of key 1 (a map column cannot order and is left out).
+    assert got == {1: ("c", 5), 2: ("z", 1)}
+    shuffled = df.select("m", "t", "v", "k").repartition(3)
+    again = {r["k"]: (r["v"], r["t"]) for r in latest_per_key(shuffled, "k", "t").collect()}
+    assert again == got
