@@ -461,3 +461,12 @@ FROM src_ledger WHERE CAST(booked_at AS DATE) = DATE '2024-02-14'
 DATE_OF_TIMESTAMP_SQL = "SELECT entry_id, booked_at, CAST(booked_at AS DATE) AS day FROM src_ledger"
 
 SCAN_TABLE_SQL = "SELECT * FROM src_accounts"
+
+# Rows tied on both order columns are equal in every output column, so the
+# numbering is exact as a multiset of rows.
+EXTRACT_WITH_WINDOW_SQL = """
+SELECT entry_id, account_code, booked_at,
+       CAST(row_number() OVER (PARTITION BY account_code ORDER BY booked_at NULLS FIRST, entry_id NULLS FIRST) AS INTEGER) AS rn,
+       count(*) OVER (PARTITION BY account_code) AS n_acct
+FROM src_ledger
+"""

@@ -507,3 +507,5 @@ SELECT account_code, account_name, status, updated_at, load_date FROM (
   FROM delivered)
 WHERE rn = 1
 """
+
+SINK_PARQUET_SQL = f"SELECT *, {_STAMP} AS load_date FROM src_ledger"
