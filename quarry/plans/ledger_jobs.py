@@ -470,3 +470,11 @@ SELECT entry_id, account_code, booked_at,
        count(*) OVER (PARTITION BY account_code) AS n_acct
 FROM src_ledger
 """
+
+# DuckDB divides decimals in floating point; a third of a whole number of
+# cents never lies on a half cent, so rounding to cents still agrees.
+SELECT_LIST_MATH_SQL = """
+SELECT entry_id, abs(amount) AS abs_amount, floor(amount) AS amount_floor, quantity % 7 AS qty_mod7,
+       CAST(amount / 3 AS DECIMAL(12,2)) AS third, '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger
+"""
