@@ -100,11 +100,7 @@ def _strip_scheme(p: str) -> str:
 
 def _write_volume(group: pd.DataFrame) -> pd.DataFrame:
     """Task body for one volume: stream its members into a temporary file, then rename."""
-    from pyarrow import fs as pafs
-
-    def resolve(p):
-        return pafs.FileSystem.from_uri(p) if "://" in p else (pafs.LocalFileSystem(), p)
-
+    resolve = fs.arrow_filesystem
     group = group.sort_values("member")
     target = group["target"].iloc[0]
     filesystem, target_path = resolve(target)
@@ -160,11 +156,7 @@ def archive_run(
 
 def _extract_volumes(batches):
     """Task body: stream each volume and write its members under ``dest``."""
-    from pyarrow import fs as pafs
-
-    def resolve(p):
-        return pafs.FileSystem.from_uri(p) if "://" in p else (pafs.LocalFileSystem(), p)
-
+    resolve = fs.arrow_filesystem
     for pdf in batches:
         for vol, dest in zip(pdf["volume"], pdf["dest"]):
             src_fs, src_path = resolve(vol)

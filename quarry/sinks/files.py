@@ -192,13 +192,11 @@ def read_text(spark: SparkSession, path: str, *, sep: str = "\t", schema: Struct
 
 def _head_bytes(batches, n: int):
     import pandas as pd
-    from pyarrow import fs as pafs
 
     for pdf in batches:
         out = []
         for p in pdf["path"]:
-            local = p[len("file:"):] if p.startswith("file:") else p
-            filesystem, path = pafs.FileSystem.from_uri(local) if "://" in local else (pafs.LocalFileSystem(), local)
+            filesystem, path = fs.arrow_filesystem(p)
             with filesystem.open_input_stream(path, compression=None) as f:
                 out.append(f.read(n).hex().upper())
         yield pd.DataFrame({"path": pdf["path"], "first_bytes": out})

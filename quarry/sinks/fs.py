@@ -144,3 +144,28 @@ def read_small_text(spark: SparkSession, path: str) -> str:
         return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+# Hadoop names for S3 that pyarrow knows as plain s3://.
+_ARROW_SCHEMES = {"s3a://": "s3://", "s3n://": "s3://"}
+
+
+def arrow_filesystem(p: str):
+    """``(filesystem, path)`` for pyarrow, for code that runs inside tasks (no JVM there).
+
+    Accepts local paths, ``file:`` URIs and the URIs pyarrow resolves
+    (``s3://``, ``gs://``, ``hdfs://``); Hadoop's ``s3a://`` and ``s3n://``
+    are read as ``s3://``.
+    """
+    from pyarrow import fs as pafs
+
+    if p.startswith("file:"):
+        p = p[len("file:"):]
+        while p.startswith("//"):
+            p = p[1:]
+    for hadoop, arrow in _ARROW_SCHEMES.items():
+        if p.startswith(hadoop):
+            p = arrow + p[len(hadoop):]
+    if "://" in p:
+        return pafs.FileSystem.from_uri(p)
+    return pafs.LocalFileSystem(), p

@@ -105,3 +105,11 @@ def test_typed_read_back_with_no_failing_rows_writes_an_empty_quarantine(spark,
     ok, bad = load_typed_text(spark, f"{out_dir}/in.txt", "n int", f"{out_dir}/rows", f"{out_dir}/q")
     assert (ok.rows, bad.rows) == (1, 0)
     assert stored_quarantine(spark, bad.path).count() == 0
+
+
+def test_task_side_paths_map_hadoop_names():
+    from quarry.sinks.fs import arrow_filesystem
+
+    for p in ("/tmp/a/b", "file:/tmp/a/b", "file:///tmp/a/b"):
+        filesystem, path = arrow_filesystem(p)
+        assert type(filesystem).__name__ == "LocalFileSystem" and path == "/tmp/a/b"
