@@ -124,7 +124,10 @@ def backfill_days(
         F.concat(F.date_format(run_day, "yyyyMMdd"), F.lit(f"_{hhmmss}")).alias(_RUN),
     )
     staged = fs.staging_path(f"{root}/raw", f"backfill-{entry.table_name}")
-    w = stamped.write.mode("errorifexists").partitionBy(_RUN).option("compression", "snappy")
+    # Every scan task holds rows of many runs and would write a small file
+    # per run; rebalancing by run gives each run files of the advisory size
+    # (adaptive execution splits a large run over several tasks).
+    w = stamped.hint("rebalance", _RUN).write.mode("errorifexists").partitionBy(_RUN).option("compression", "snappy")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", int(max_records_per_file))
     w.parquet(staged)

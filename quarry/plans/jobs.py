@@ -70,7 +70,17 @@ def write_extract(
     *,
     max_records_per_file: int | None = DEFAULT_MAX_RECORDS_PER_FILE,
 ) -> files.WriteResult:
-    """Write an extract in the source's output format."""
+    """Write an extract in the source's output format.
+
+    A daily slice (``equal``) is a small part of its table spread over all
+    of the table's files, so each scan task would write a file of a few
+    rows.  It is rebalanced first: one shuffle of the slice only, which
+    adaptive execution sizes to its advisory partition size, so the output
+    gets files of that size.  Full, history and since extracts keep the
+    scan's partitions, which are already sized.
+    """
+    if source.extract_type == "daily" and source.date_type == "equal":
+        df = df.hint("rebalance")
     if source.output_format == "txt":
         return files.write_text(spark, df, path, sep=source.separator, bom=True, max_records_per_file=max_records_per_file)
     return files.write_parquet(spark, df, path, max_records_per_file=max_records_per_file)

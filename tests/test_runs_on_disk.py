@@ -170,3 +170,22 @@ def test_failed_entry_is_raised_after_the_others_are_recorded(spark, out_dir):
         "MIX_GOOD_20240215_023000|2", "MIX_GOOD2_20240215_023000|1", "",
     ]
     assert not os.path.exists(f"{folder}/MIX_BAD_20240215_023000.parquet")
+
+
+def test_daily_slice_files_are_sized_not_one_per_scan_task(spark, out_dir):
+    src_dir = f"{out_dir}/tables"
+    rows = [(i, f"2024-02-{14 - i % 2:02d} 10:00:00") for i in range(400)]  # every file holds both days
+    df = spark.createDataFrame(rows, "id int, ts string").selectExpr("id", "CAST(ts AS TIMESTAMP_NTZ) ts")
+    df.repartition(8).write.parquet(f"{src_dir}/t.parquet")
+    assert len(glob.glob(f"{src_dir}/t.parquet/*.parquet")) == 8
+    daily = JobSpec(SourceSpec(1, "S", "p", "d", extract_type="daily", date_type="equal"), (TableSpec(1, 1, "t", "id", (), "DATE(ts)"),))
+    res = jobs.extract_table(spark, daily, "t", RUN, FolderSource(src_dir), datadir=f"{out_dir}/daily")
+    assert res.outputs[0].row_count == 200
+    assert len(glob.glob(f"{res.outputs[0].path}/*.parquet")) == 1
+    full = JobSpec(SourceSpec(1, "S", "p", "d", extract_type="full"), (TableSpec(1, 1, "t", "id"),))
+    res = jobs.extract_table(spark, full, "t", RUN, FolderSource(src_dir), datadir=f"{out_dir}/full")
+    assert res.outputs[0].row_count == 400
+    # A full extract is written straight from the scan: one file per scan task.
+    scan_tasks = spark.read.parquet(f"{src_dir}/t.parquet").rdd.getNumPartitions()
+    assert scan_tasks > 1
+    assert len(glob.glob(f"{res.outputs[0].path}/*.parquet")) == scan_tasks
