@@ -11,6 +11,8 @@ manifest, so the manifest agrees with what a reader will find.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 from quarry.functions.runs import RunContext
@@ -23,16 +25,22 @@ from quarry.spec import JobSpec, SpecError
 DEFAULT_SHARD_ROWS = 1_000_000
 
 
+# Shard renames (copies on object stores) issued at the same time.
+RENAME_THREADS = 16
+
+
+def _rename_all(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
+        list(pool.map(lambda m: fs.rename(spark, m[0], m[1]), moves))
+
+
 def name_shards(spark: SparkSession, prefix: str, output_name: str) -> list[str]:
     """Rename a write's part files to ``<OUT>-NNNNN-of-MMMMM.parquet``; return the new paths."""
     parts = sorted(n for n in fs.list_names(spark, prefix) if n.endswith(".parquet") and not n.startswith(("_", ".")))
     total = len(parts)
-    out = []
-    for i, p in enumerate(parts):
-        new = f"{prefix}/{output_name}-{i:05d}-of-{total:05d}.parquet"
-        fs.rename(spark, f"{prefix}/{p}", new)
-        out.append(new)
-    return out
+    moves = [(f"{prefix}/{p}", f"{prefix}/{output_name}-{i:05d}-of-{total:05d}.parquet") for i, p in enumerate(parts)]
+    _rename_all(spark, moves)
+    return [new for _, new in moves]
 
 
 def extract_sharded(
@@ -66,11 +74,12 @@ def extract_sharded(
     out = f"{folder}/{name}.parquet"
     delivering = fs.staging_path(folder, name)
     fs.mkdirs(spark, delivering)
-    for s in shards:
-        target = f"{delivering}/{s.rsplit('/', 1)[1]}"
-        if fs.exists(spark, target):
-            raise FileExistsError(target)
-        fs.rename(spark, s, target)
+    # The delivering folder is new and shard names are unique, so no shard
+    # can overwrite another.
+    targets = [f"{delivering}/{s.rsplit('/', 1)[1]}" for s in shards]
+    if len(set(targets)) != len(targets):
+        raise FileExistsError(f"shard names repeat under {delivering}")
+    _rename_all(spark, list(zip(shards, targets)))
     fs.publish(spark, delivering, out)
     rows = int(shard_counts(spark, out).agg({"count": "sum"}).collect()[0][0] or 0)
     manifest.record_output(spark, folder, name, rows)
