@@ -5,12 +5,14 @@ the run argument as typed.  These jobs resolve each request into its run
 context (cut-off, run id, folder and file names), set aside those that
 cannot run, and reduce the rest to one extract per spec, table and run id.
 All of it is column expressions, joins and one aggregation; the request log
-is never gathered in one place.
+is never gathered in one place.  :func:`run_planned` then executes a plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.runs import cutoff_of, folder_of, output_name_of, parse_run_ts, run_id_of, summary_of
@@ -107,3 +109,53 @@ def plan_runs(requests: DataFrame, source_specs: DataFrame, table_specs: DataFra
         F.col("_last.output_name").alias("output_name"),
         F.col("_last.folder").alias("folder"),
     )
+
+
+@dataclass(frozen=True)
+class PlannedRun:
+    """One executed group of a plan: a spec, a run argument and its tables, with the outcome."""
+
+    spec_id: int
+    rundate: str
+    tables: tuple[str, ...]
+    result: object | None
+    error: str | None
+
+
+def run_planned(
+    spark: SparkSession,
+    plan: DataFrame,
+    source_specs: DataFrame,
+    table_specs: DataFrame,
+    tables_source,
+    *,
+    datadir: str | None = None,
+) -> list[PlannedRun]:
+    """Execute the extracts of a plan (as :func:`plan_runs` gives), one run per spec and run argument.
+
+    The plan's rows are the distinct extracts asked for, so they are few and
+    come to the driver; each group's tables are extracted together into one
+    run folder with one summary.  A group that fails (an invalid entry, a
+    failed write) is reported with its error and the others still run.
+    """
+    from quarry.plans.jobs import extract_entries
+    from quarry.spec import load_job_spec
+
+    rows = plan.select("spec_id", "table_name", "rundate").distinct().collect()
+    groups: dict[tuple[int, str], list[str]] = {}
+    for r in rows:
+        groups.setdefault((int(r["spec_id"]), r["rundate"]), []).append(r["table_name"])
+    specs = {}
+    done = []
+    for (spec_id, rundate), tables in sorted(groups.items()):
+        tables = sorted(tables)
+        try:
+            if spec_id not in specs:
+                specs[spec_id] = load_job_spec(source_specs, table_specs, spec_id)
+            job = specs[spec_id]
+            entries = [job.entry(t) for t in tables]
+            res = extract_entries(spark, job, entries, rundate, tables_source, datadir=datadir)
+            done.append(PlannedRun(spec_id, rundate, tuple(tables), res, None))
+        except Exception as e:  # reported per group; the other groups still run
+            done.append(PlannedRun(spec_id, rundate, tuple(tables), None, f"{type(e).__name__}: {e}"))
+    return done
