@@ -320,6 +320,23 @@ def extract_sharded_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(res.outputs[0].path)
 
 
+def package_reconciled_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spec 103's sharded ledger run, packaged only if its manifest agrees with its shards.
+
+    Per output of the run: the manifest count, the rows its shards hold,
+    the reconciliation status, and whether the run was packaged.
+    """
+    from quarry.plans.gate import package_if_reconciled
+    from quarry.plans.sharded import extract_sharded
+
+    job = _job(spark, data_dir, 103)
+    root = new_work_dir(spark, "gate")
+    res = extract_sharded(spark, job, "src_ledger", RUN, FolderSource(data_dir), datadir=root)
+    folder = res.run.folder_name(job.source.source_name)
+    gate = package_if_reconciled(spark, root, folder, res.run.summary_name(job.source.source_name))
+    return gate.reconciliation.withColumn("packaged", F.lit(gate.archive is not None))
+
+
 def deliver_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spec 106's accounts entry as comma-separated text, delivered gzip-compressed to outbound/."""
     job = _job(spark, data_dir, 106)
@@ -452,6 +469,12 @@ SELECT CAST(entry_id AS VARCHAR) AS id, account_code AS acct, CAST(amount AS VAR
 FROM src_ledger WHERE CAST(loaded_at AS DATE) >= DATE '2024-02-14'
 """
 
+PACKAGE_RECONCILED_RUN_SQL = """
+SELECT 'LEDGERHUB_20240215_023000' AS run_folder, 'LEDGERHUB_SRC_LEDGER_20240215_023000' AS output_name,
+       count(*) AS manifest_count, count(*) AS written_count, 'match' AS status, true AS packaged
+FROM src_ledger WHERE CAST(loaded_at AS DATE) >= DATE '2024-02-14'
+"""
+
 DELIVER_COMPRESSED_SQL = f"""
 SELECT NULLIF(account_code, '') AS account_code, NULLIF(trim(account_name, ' '), '') AS account_name,
        NULLIF(country_code, '') AS country_code, CAST(opened_on AS VARCHAR) AS opened_on, {_STAMP} AS load_date
