@@ -84,3 +84,19 @@ def test_zero_row_shard_is_listed_with_count_zero(spark, out_dir):
     assert [(r["blob_name"], r["footer_rows"]) for r in rows] == [
         (f"raw/{folder}/SHOP_T_20240215_023000/SHOP_T_20240215_023000-00000-of-00001.parquet", 0)
     ]
+
+
+def test_empty_run_reconciles_and_is_packaged(spark, sf001, out_dir):
+    job = load_job_spec(
+        spark.read.parquet(f"{sf001}/source_specs.parquet"), spark.read.parquet(f"{sf001}/table_specs.parquet"), 103
+    )
+    # A since-extract from a cut-off after every row: no row qualifies.
+    res = extract_sharded(spark, job, "src_ledger", "2030-01-01T02:30:00.000000", FolderSource(sf001), datadir=out_dir)
+    assert res.outputs[0].row_count == 0
+    gate = package_if_reconciled(
+        spark, out_dir, res.run.folder_name(job.source.source_name), res.run.summary_name(job.source.source_name)
+    )
+    assert [(r["manifest_count"], r["written_count"], r["status"]) for r in gate.reconciliation.collect()] == [
+        (0, 0, "match")
+    ]
+    assert gate.archive is not None
