@@ -176,3 +176,27 @@ def test_ties_on_the_version_time_resolve_the_same_way_every_time(spark):
     shuffled = df.select("m", "t", "v", "k").repartition(3)
     again = {r["k"]: (r["v"], r["t"]) for r in latest_per_key(shuffled, "k", "t").collect()}
     assert again == got
+
+
+def test_ledger_runs_one_by_one_with_compactions_equal_brute_force_after_every_run(spark, sf0001, out_dir):
+    from quarry.plans.history import CurrentTable
+
+    src = spark.read.parquet(f"{sf0001}/src_ledger.parquet")
+    cols = ["entry_id", "account_code", "amount", "loaded_at"]
+    rows = [tuple(r) for r in src.select(*cols).collect()]
+    table = CurrentTable(f"{out_dir}/ledger_current", ("entry_id",), "loaded_at")
+    latest: dict = {}
+    days = [dt.date(2024, 1, 10) + dt.timedelta(days=i) for i in range(7)]
+    for i, d in enumerate(days):
+        table.apply_run(spark, d.strftime("%Y%m%d_023000"), daily_deliveries(src, cols, "DATE(loaded_at)", d, d))
+        if i % 3 == 2:
+            table.compact(spark)
+        stamp = f"{d.isoformat()}T02:30:00.000000"
+        for r in rows:
+            if r[3] is not None and r[3].date() == d - dt.timedelta(days=1):
+                if r[0] not in latest or r[3] > latest[r[0]][0]:
+                    latest[r[0]] = (r[3], stamp)
+        got = table.read(spark).select("entry_id", "loaded_at", "load_date").collect()
+        assert len(got) == len(latest)
+        assert {(r[0], r[1], r[2]) for r in got} == {(k, v[0], v[1]) for k, v in latest.items()}
+    assert len(latest) > 0
