@@ -9,6 +9,11 @@ shard file with its Parquet footer row count, zero-row shards included),
 reconciles them with :func:`quarry.plans.manifests.reconcile`, and packages
 the run with :func:`quarry.sinks.delivery.archive_run` only when every
 output has status ``match``.
+
+The gate is meant for runs of the distributed engine, whose outputs are
+named shards ``<OUT>-NNNNN-of-MMMMM.parquet`` (so a missing shard shows).
+Outputs with no such shards (text files, typed Parquet part files) cannot be
+checked this way; a run of them is not packaged.
 """
 
 from __future__ import annotations
