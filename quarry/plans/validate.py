@@ -5,12 +5,13 @@ specification tables.  Whether a select list or date expression resolves
 against its table is a question for Spark's analyzer: each entry's query is
 analyzed (never executed) against the table's schema, so no data is read.
 Specifications are configuration, a few dozen entries, so entries are
-analyzed one by one on the driver.
+analyzed on the driver, a few at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +25,8 @@ from quarry.spec import (
 )
 
 _ANALYSIS_ERRORS = (AnalysisException, ParseException)
+# Entries analyzed at the same time by validate_specs.
+ANALYSIS_THREADS = 8
 
 
 def resolution_problems(spark: SparkSession, schema_view: str, source: SourceSpec, entry: TableSpec) -> list[str]:
@@ -121,7 +124,7 @@ def validate_specs(spark: SparkSession, source_specs: DataFrame, table_specs: Da
 
     # Analyzer checks, per entry of a known table.
     src_rows = {r["spec_id"]: r for r in source_specs.collect()}
-    resolved = []
+    checks = []
     views = {}
     for r in entries.collect():
         if r["table_name"] not in known:
@@ -136,9 +139,20 @@ def validate_specs(spark: SparkSession, source_specs: DataFrame, table_specs: Da
             extract_type=s["extract_type"] if s else None, engine=s["engine"] if s else None,
         )
         entry = TableSpec(r["spec_id"], r["position"], r["table_name"], r["columns_query"], tuple(r["header"] or ()), r["date_column"])
-        resolved.append((r["spec_id"], r["position"], resolution_problems(spark, views[r["table_name"]], source, entry)))
-    for v in views.values():
-        spark.catalog.dropTempView(v)
+        checks.append((views[r["table_name"]], source, entry))
+
+    # Analysis happens on the driver, one call per fragment; the entries are
+    # independent, so their analyses run side by side.
+    def check(item):
+        view, source, entry = item
+        return entry.spec_id, entry.position, resolution_problems(spark, view, source, entry)
+
+    try:
+        with ThreadPoolExecutor(max_workers=ANALYSIS_THREADS) as pool:
+            resolved = list(pool.map(check, checks))
+    finally:
+        for v in views.values():
+            spark.catalog.dropTempView(v)
     res = spark.createDataFrame(resolved, _RESOLVED)
 
     j = e.join(sources.select("spec_id", "_source_codes"), "spec_id", "left").join(res, ["spec_id", "position"], "left")
