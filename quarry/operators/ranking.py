@@ -41,12 +41,20 @@ def rank_within_key(
     *,
     rank_col: str = "rn",
     count_col: str | None = None,
+    previous: Sequence[str] = (),
+    prefix: str = "prev_",
     num_partitions: int | None = None,
 ) -> DataFrame:
     """``df`` with ``rank_col`` = position within ``key`` by ``order`` (nulls first).
 
-    With ``count_col`` the number of rows of the key is added too.  Rows
-    that tie on every order column take consecutive numbers in open order.
+    With ``count_col`` the number of rows of the key is added too, and for
+    each column ``v`` of ``previous`` a column ``<prefix><v>``: ``v`` of the
+    row ranked just before, null for a key's first row (``lag(v)`` over the
+    same order).  Rows that tie on every order column take consecutive
+    numbers in open order; numbers and previous rows come from the same
+    fixed positions, so they agree.  Inside a piece the previous row is a
+    ``lag`` over those positions; the first row of a piece takes the last
+    row of the key's previous piece from the piece table.
     """
     work_root(spark)
     cols = df.columns
@@ -59,24 +67,40 @@ def rank_within_key(
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    pieces = ranked_input.groupBy("_pid", key).agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n")
-    )
+    previous = list(previous)
+    piece_aggs = [F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n")]
+    if previous:
+        last = F.struct(*[F.col(f"`{v}`").alias(f"v{i}") for i, v in enumerate(previous)])
+        piece_aggs.append(F.max_by(last, "_pos").alias("_last"))
+    pieces = ranked_input.groupBy("_pid", key).agg(*piece_aggs)
     by_key = Window.partitionBy(key).orderBy("_pid")
     pieces = pieces.withColumn(
         "_off", F.coalesce(F.sum("_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
     if count_col:
         pieces = pieces.withColumn("_total", F.sum("_n").over(Window.partitionBy(key)))
+    if previous:
+        pieces = pieces.withColumn("_carry", F.lag("_last").over(by_key)).drop("_last")
     pieces = pieces.drop("_n")
     if pieces.count() <= BROADCAST_PIECES_MAX_ROWS:
         pieces = F.broadcast(pieces)
-    r, p = ranked_input.alias("r"), pieces.alias("p")
+    rows = ranked_input
+    if previous:
+        # A piece is at most one task's share of a key, so this window never
+        # holds a whole hot key.
+        in_piece = Window.partitionBy("_pid", key).orderBy("_pos")
+        rows = rows.select("*", *[F.lag(F.col(f"`{v}`")).over(in_piece).alias(f"_in{i}") for i, v in enumerate(previous)])
+    r, p = rows.alias("r"), pieces.alias("p")
     joined = r.join(p, (F.col("r._pid") == F.col("p._pid")) & F.col(f"r.{key}").eqNullSafe(F.col(f"p.{key}")))
-    out = [F.col(f"r.{c}") for c in cols]
+    out = [F.col(f"r.`{c}`") for c in cols]
     out.append((F.col("p._off") + F.col("r._pos") - F.col("p._start") + 1).cast("int").alias(rank_col))
     if count_col:
         out.append(F.col("p._total").cast("bigint").alias(count_col))
+    for i, v in enumerate(previous):
+        first_of_piece = F.col("r._pos") == F.col("p._start")
+        out.append(
+            F.when(first_of_piece, F.col("p._carry").getField(f"v{i}")).otherwise(F.col(f"r._in{i}")).alias(f"{prefix}{v}")
+        )
     return joined.select(*out)
 
 

@@ -237,13 +237,24 @@ def select_list_approx_aggregate(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def select_list_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_select(
-        spark, data_dir, "src_ledger",
-        "entry_id, account_code, "
-        "row_number() OVER (PARTITION BY account_code ORDER BY loaded_at, entry_id) rn, "
-        "lag(amount) OVER (PARTITION BY account_code ORDER BY loaded_at, entry_id) prev_amount, "
-        "count(*) OVER (PARTITION BY account_code ORDER BY loaded_at, entry_id "
-        "ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) n3",
+    """Full ledger extract with per-account arrival rank, previous amount and three-row moving count.
+
+    The columns of the select list
+    ``entry_id, account_code, row_number() OVER w rn, lag(amount) OVER w prev_amount,
+    count(*) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) n3`` with
+    ``w = (PARTITION BY account_code ORDER BY loaded_at, entry_id)``.  Spark
+    runs such a select list with all rows of an account in one task, and one
+    account holds a tenth of the rows, so the columns come from
+    :func:`rank_within_key`, which cuts a hot account over many tasks: the
+    rank and the previous amount directly, the moving count as the smaller
+    of the rank and 3 (the rows a three-row frame ending at the row holds).
+    """
+    src = spark.read.parquet(f"{data_dir}/src_ledger.parquet").select("entry_id", "account_code", "amount", "loaded_at")
+    ranked = rank_within_key(spark, src, "account_code", ["loaded_at", "entry_id"], rank_col="rn", previous=["amount"])
+    return ranked.select(
+        "entry_id", "account_code", "rn", "prev_amount",
+        F.least(F.col("rn"), F.lit(3)).cast("bigint").alias("n3"),
+        F.lit(LEDGER_RUN).alias("load_date"),
     )
 
 

@@ -89,6 +89,20 @@ def test_select_list_with_braces_and_optional_as(spark, table_a):
     assert {r["m"] for r in out.collect()} == {"be", "fi", "la", "ru", "fu", "no", None}
 
 
+def test_window_functions_pass_through_a_select_list(spark, table_a):
+    # A full extract of the edge rows with analytic columns over one group and over all rows.
+    select = (
+        "column_1, row_number() OVER (ORDER BY column_1 NULLS LAST) rn, "
+        "lag(column_2) OVER (PARTITION BY column_timestamp IS NULL ORDER BY column_1) prev, "
+        "count(*) OVER () n"
+    )
+    out = run(spark, table_a, extract_type="full", select=select)
+    assert out.columns == ["column_1", "rn", "prev", "n", "load_date"]
+    got = {r["column_1"]: (r["rn"], r["prev"], r["n"]) for r in out.collect()}
+    assert got[1] == (1, None, 7) and got[2] == (2, "before", 7) and got[None][0] == 7
+    assert got[6] == (6, None, 7)
+
+
 def test_dev_cap_with_key_is_smallest(spark):
     df = spark.range(1000).selectExpr("999 - id AS k")
     got = [r["k"] for r in dev_cap(df, "k").collect()]

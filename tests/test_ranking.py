@@ -26,6 +26,19 @@ def test_matches_row_number_and_count(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_previous_values_match_lag_with_a_hot_key(spark):
+    df = _skewed(spark).withColumn("v", F.expr("CASE WHEN e % 11 = 0 THEN NULL ELSE e * 3 END"))
+    got = rank_within_key(spark, df, "k", ["t", "e"], rank_col="rn", previous=["v", "t"], num_partitions=16)
+    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("e").asc_nulls_first())
+    want = df.select(
+        "*", F.row_number().over(w).alias("rn"), F.lag("v").over(w).alias("prev_v"), F.lag("t").over(w).alias("prev_t")
+    )
+    assert got.columns == want.columns
+    assert got.count() == df.count()
+    # Ties on every order column make rows identical here, so the multisets must agree.
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_hot_key_is_spread_over_tasks(spark):
     df = _skewed(spark)
     got = rank_within_key(spark, df, "k", ["t", "e"], num_partitions=16)
