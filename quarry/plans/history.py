@@ -154,7 +154,10 @@ class CurrentTable:
         if base is None:
             return latest
         touched = latest.select(*keys)
-        if touched.count() <= BROADCAST_KEYS_MAX:
+        # The touched keys are at most the delta rows, which Parquet counts
+        # from its footers; the keys themselves are counted (an aggregation)
+        # only when the delta rows exceed the limit.
+        if deltas.count() <= BROADCAST_KEYS_MAX or touched.count() <= BROADCAST_KEYS_MAX:
             touched = F.broadcast(touched)
         on = reduce(lambda a, b: a & b, [base[k].eqNullSafe(touched[k]) for k in keys])
         kept = base.join(touched, on, "left_anti")
