@@ -258,12 +258,38 @@ def select_list_window(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Per-country tables up to this many rows are broadcast to the accounts.
+BROADCAST_GROUPS_MAX = 1_000_000
+
+
 def select_list_subqueries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_select(
-        spark, data_dir, "src_accounts",
-        "account_code, credit_limit, "
-        "(SELECT max(a2.credit_limit) FROM src_accounts a2 WHERE a2.country_code = src_accounts.country_code) country_max, "
-        "EXISTS (SELECT 1 FROM src_ledger l WHERE l.account_code = src_accounts.account_code) has_entries",
+    """Full accounts extract with the largest limit of the account's country and whether it has entries.
+
+    The columns of the select list
+    ``account_code, credit_limit, (SELECT max(a2.credit_limit) FROM src_accounts a2
+    WHERE a2.country_code = src_accounts.country_code) country_max,
+    EXISTS (SELECT 1 FROM src_ledger l WHERE l.account_code = src_accounts.account_code) has_entries``.
+    Spark plans that EXISTS as a join against every ledger row, and one
+    account holds a tenth of them, so at scale they would all meet in one
+    task.  The job joins reduced sides instead: the distinct ledger account
+    codes (map-side partial aggregation leaves at most one row per task and
+    code) and the largest limit per country, broadcast when counted small,
+    since one country may hold many accounts.  Codes and countries match
+    exactly; a null country has no maximum.
+    """
+    accounts = spark.read.parquet(f"{data_dir}/src_accounts.parquet")
+    ledger = spark.read.parquet(f"{data_dir}/src_ledger.parquet")
+    codes = ledger.select("account_code").distinct().withColumn("has_entries", F.lit(True))
+    countries = accounts.where(F.col("country_code").isNotNull()).groupBy("country_code").agg(
+        F.max("credit_limit").alias("country_max")
+    )
+    if countries.count() <= BROADCAST_GROUPS_MAX:
+        countries = F.broadcast(countries)
+    out = accounts.join(countries, "country_code", "left").join(codes, "account_code", "left")
+    return out.select(
+        "account_code", "credit_limit", "country_max",
+        F.coalesce(F.col("has_entries"), F.lit(False)).alias("has_entries"),
+        F.lit(LEDGER_RUN).alias("load_date"),
     )
 
 

@@ -103,6 +103,19 @@ def test_window_functions_pass_through_a_select_list(spark, table_a):
     assert got[6] == (6, None, 7)
 
 
+def test_correlated_subqueries_pass_through_a_select_list(spark, table_a):
+    # A small made-up lookup table, with a repeated id and a null value.
+    spark.createDataFrame([(1, 5), (1, 9), (3, None)], "id bigint, x int").createOrReplaceTempView("lookup_t")
+    select = (
+        "column_1, EXISTS (SELECT 1 FROM lookup_t l WHERE l.id = table_a.column_1) has, "
+        "(SELECT max(l2.x) FROM lookup_t l2 WHERE l2.id = table_a.column_1) mx"
+    )
+    out = run(spark, table_a, extract_type="full", select=select)
+    got = {r["column_1"]: (r["has"], r["mx"]) for r in out.collect()}
+    assert got[1] == (True, 9) and got[3] == (True, None) and got[2] == (False, None) and got[None] == (False, None)
+    spark.catalog.dropTempView("lookup_t")
+
+
 def test_dev_cap_with_key_is_smallest(spark):
     df = spark.range(1000).selectExpr("999 - id AS k")
     got = [r["k"] for r in dev_cap(df, "k").collect()]
