@@ -124,12 +124,18 @@ def previous_within_key(
     ``order`` are ordered by ``values``, so tied rows get the same answers
     however the work is rerun.
     """
+    work_root(spark)
     keys = list(keys)
     values = list(values)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(order).asc_nulls_first()] + [F.col(v).asc_nulls_first() for v in values]
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + ordering
-    parted = df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id())
+    # The range bounds come from a sample taken anew whenever the shuffle
+    # runs; the rows and the piece table must see the same pieces, so the
+    # task numbers are fixed once, in the shared checkpoint folder.
+    parted = (
+        df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    )
     in_piece = Window.partitionBy("_pid", *keys).orderBy(*ordering)
     rows = parted.select(
         "*",
