@@ -1,5 +1,9 @@
 """Ranking within a skewed key equals the window function it replaces."""
 
+from collections import Counter
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -66,3 +70,51 @@ def test_previous_within_key_equals_lag_with_a_hot_key(spark):
     # The hot key really was cut over several tasks.
     parts = df.repartitionByRange(6, "k", "t", "v").where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
     assert parts > 1
+
+
+
+# Keys with a hot one and a null, order values with ties and nulls, values with nulls.
+ranking_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["hot", "hot", "hot", "a", "b", None]),
+        st.one_of(st.none(), st.integers(0, 6)),
+        st.integers(0, 40),
+        st.one_of(st.none(), st.integers(-3, 3)),
+    ),
+    max_size=60,
+)
+
+
+def _brute_force(rows):
+    """Per row ``(k, t, e, v, rn, n, prev_v, exact)``: each key's rows sorted by (t, e), nulls first.
+
+    ``exact`` marks rows whose number and previous value do not depend on
+    how rows tied on (t, e) are ordered: the row and the row before it are
+    the only ones with their (t, e) in the key.
+    """
+    ties = Counter((r[0], r[1], r[2]) for r in rows)
+    out = []
+    for k in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == k), key=lambda r: ((r[1] is not None, r[1]), r[2]))
+        for i, r in enumerate(mine):
+            prev = mine[i - 1] if i else None
+            exact = ties[r[:3]] == 1 and (prev is None or ties[prev[:3]] == 1)
+            out.append((*r, i + 1, len(mine), prev[3] if prev else None, exact))
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ranking_rows, parts=st.integers(1, 9))
+def test_rank_count_and_previous_equal_brute_force(spark, rows, parts):
+    df = spark.createDataFrame(rows, "k string, t int, e int, v int")
+    got = rank_within_key(
+        spark, df, "k", ["t", "e"], rank_col="rn", count_col="n", previous=["v"], num_partitions=parts
+    ).collect()
+    got = [(r["k"], r["t"], r["e"], r["v"], r["rn"], r["n"], r["prev_v"]) for r in got]
+    want = _brute_force(rows)
+    # The same rows, each key numbered 1..n with its own count.
+    assert Counter(g[:4] + g[5:6] for g in got) == Counter(w[:4] + w[5:6] for w in want)
+    assert Counter((g[0], g[4]) for g in got) == Counter((w[0], w[4]) for w in want)
+    # Rows whose answers do not depend on the order of ties get exactly the brute-force answers.
+    exact = {w[:4]: w[4:7] for w in want if w[7]}
+    assert {g[:4]: g[4:7] for g in got if g[:4] in exact} == exact
