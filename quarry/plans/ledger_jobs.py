@@ -279,6 +279,19 @@ def select_list_subqueries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     accounts = spark.read.parquet(f"{data_dir}/src_accounts.parquet")
     ledger = spark.read.parquet(f"{data_dir}/src_ledger.parquet")
+    return with_country_max_and_entries(accounts, ledger).select(
+        "*", F.lit(LEDGER_RUN).alias("load_date")
+    )
+
+
+def with_country_max_and_entries(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``account_code, credit_limit, country_max, has_entries`` for every account row.
+
+    ``country_max`` is the largest non-null ``credit_limit`` of the accounts
+    with exactly the same non-null ``country_code``; ``has_entries`` whether
+    some ledger row has exactly the account's code.  Repeated account rows
+    are kept.
+    """
     codes = ledger.select("account_code").distinct().withColumn("has_entries", F.lit(True))
     countries = accounts.where(F.col("country_code").isNotNull()).groupBy("country_code").agg(
         F.max("credit_limit").alias("country_max")
@@ -289,7 +302,6 @@ def select_list_subqueries(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(
         "account_code", "credit_limit", "country_max",
         F.coalesce(F.col("has_entries"), F.lit(False)).alias("has_entries"),
-        F.lit(LEDGER_RUN).alias("load_date"),
     )
 
 
