@@ -236,13 +236,23 @@ def daily_deliveries(
     )
 
 
-def merge_overlapping(extracts: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
+# Copies of one row made in one step; a row with more copies is cut into
+# chunks of this size that are spread over tasks before they are expanded.
+COPY_CHUNK_ROWS = 100_000
+
+
+def merge_overlapping(
+    extracts: Sequence[DataFrame], columns: Sequence[str], *, chunk_rows: int = COPY_CHUNK_ROWS
+) -> DataFrame:
     """Merge extracts whose row sets overlap, listed in run order.
 
     A row (equal in all ``columns``) appears as often as in the extract that
     holds it most often, stamped with the ``load_date`` of the earliest
     extract holding it.  Counting is partial on the map side, so at most one
-    row per distinct row and task is shuffled.
+    row per distinct row and task is shuffled.  Copies are made where the
+    counted row lies, except for a row with more than ``chunk_rows`` copies:
+    it is cut into chunks of at most ``chunk_rows`` copies, spread over tasks,
+    so no task holds or makes all copies of a row repeated without bound.
     """
     cols = list(columns)
     tagged = [e.select(*cols, "load_date", F.lit(i).alias("_run")) for i, e in enumerate(extracts)]
@@ -252,7 +262,18 @@ def merge_overlapping(extracts: Sequence[DataFrame], columns: Sequence[str]) ->
     per_extract = [F.count_if(F.col("_run") == i) for i in range(len(tagged))]
     most = per_extract[0] if len(per_extract) == 1 else F.greatest(*per_extract)
     per_row = allrows.groupBy(*cols).agg(most.alias("_n"), F.min_by("load_date", "_run").alias("load_date"))
-    return per_row.select(*cols, "load_date", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")).drop("_copy")
+
+    def copies(df: DataFrame, n: str) -> DataFrame:
+        return df.select(*cols, "load_date", F.explode(F.sequence(F.lit(1), F.col(n))).alias("_copy")).drop("_copy")
+
+    chunk = F.lit(int(chunk_rows))
+    small = per_row.where(F.col("_n") <= chunk)
+    large = per_row.where(F.col("_n") > chunk).select(
+        *cols, "load_date", "_n",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk).cast("int"))).alias("_chunk"),
+    )
+    large = large.withColumn("_k", F.least(chunk, F.col("_n") - F.col("_chunk") * chunk))
+    return copies(small, "_n").unionByName(copies(large.repartition("_chunk"), "_k"))
 
 
 def late_rows(

@@ -47,6 +47,14 @@ def test_merge_overlapping_keeps_max_multiplicity(spark):
     assert got == Counter({(1, "x", "r1"): 2, (2, "y", "r1"): 3, (3, None, "r2"): 1})
 
 
+def test_merge_overlapping_splits_rows_with_many_copies(spark):
+    a = spark.createDataFrame([(1, "x")] * 7 + [(2, "y")] * 2, "k int, v string").selectExpr("*", "'r1' AS load_date")
+    b = spark.createDataFrame([(1, "x")] * 3 + [(2, "y")] * 3 + [(3, None)], "k int, v string").selectExpr("*", "'r2' AS load_date")
+    for chunk in (1, 2, 3, 100):
+        got = Counter(tuple(r) for r in merge_overlapping([a, b], ["k", "v"], chunk_rows=chunk).collect())
+        assert got == Counter({(1, "x", "r1"): 7, (2, "y", "r1"): 3, (3, None, "r2"): 1}), chunk
+
+
 def test_late_rows_brute_force(spark):
     rows = [
         (1, dt.datetime(2024, 1, 5, 10), dt.datetime(2024, 1, 5, 11)),   # on time
