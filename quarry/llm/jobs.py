@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import packing, token_files
+from quarry.llm import packing, simhash, token_files
 from quarry.session import new_work_dir
 
 
@@ -26,3 +26,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1024 tokens."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return packing.pack(docs, _tokenizer("byte_bpe_50k.json")).drop("ids")
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate components of the documents by 3-word SimHash fingerprints at most 3 bits apart."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return simhash.near_duplicates(docs, shingle=3, radius=3).select("doc_id", "fingerprint", "component_id")
