@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.llm import packing, simhash, token_files
+from quarry.llm import mixing, packing, quality, simhash, token_files, topk
 from quarry.session import new_work_dir
 
 
@@ -32,3 +33,23 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of the documents by 3-word SimHash fingerprints at most 3 bits apart."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return simhash.near_duplicates(docs, shingle=3, radius=3).select("doc_id", "fingerprint", "component_id")
+
+
+def host_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its own text and by the failure rate of its source."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return quality.judge(docs, carry=["doc_id"]).select(
+        "doc.doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words", "base_failed", "kept"
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best inner products for every vector whose id is divisible by 20."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return topk.top_k(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64.0)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of 150 % of the corpus takes, by source weights 5, 2 and 1."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken")
