@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import PieceEncoder
+from quarry.llm.tokens import encoder
 
 _SCHEMA = pa.schema(
     [("doc_id", pa.int64())]
@@ -97,7 +97,7 @@ def pack(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ids, held, total = PieceEncoder(tokenizer), [], [], 0
+        tokens_of, ids, held, total = encoder(tokenizer), [], [], 0
         sequence = TaskContext.get().partitionId() << 33
 
         def flush() -> Iterator[pa.RecordBatch]:
@@ -123,10 +123,10 @@ def pack(
             sequence += n
 
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                part = batch.slice(i, 256)
+            for i in range(0, len(batch), 1024):
+                part = batch.slice(i, 1024)
                 ids += part.column(0).to_pylist()
-                new = encoder.encode(part.column(1).to_pylist(), end_id)
+                new = tokens_of.encode(part.column(1).to_pylist(), end_id)
                 held += new
                 total += sum(map(len, new))
                 if total >= block_tokens:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.elias_fano import EliasFano, encode
-from quarry.llm.tokens import PieceEncoder
+from quarry.llm.tokens import encoder
 from quarry.sinks.fs import arrow_filesystem
 
 _MAGIC = b"EFTOKEN1"
@@ -47,7 +47,7 @@ def write_corpus(
     run = uuid.uuid4().hex
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = PieceEncoder(tokenizer), TaskContext.get().partitionId()
+        tokens_of, shard = encoder(tokenizer), TaskContext.get().partitionId()
         filesystem, folder = arrow_filesystem(f"{out}/ids")
         filesystem.create_dir(folder, recursive=True)
         # Every attempt writes a file of its own; the index names the one that counts.
@@ -58,8 +58,8 @@ def write_corpus(
                 nulls += batch.column(0).null_count
                 ids.append(batch.column(0).drop_null().to_numpy(zero_copy_only=False))
                 texts = batch.column(1)
-                for i in range(0, len(texts), 256):
-                    for tokens in encoder.encode(texts.slice(i, 256).to_pylist(), end_id):
+                for i in range(0, len(texts), 1024):
+                    for tokens in tokens_of.encode(texts.slice(i, 1024).to_pylist(), end_id):
                         file.write(tokens.tobytes())
                         lengths.append(len(tokens))
             if not lengths:
@@ -68,7 +68,7 @@ def write_corpus(
             known = np.concatenate(ids)
             least = int(known[0]) if len(known) else 0
             codes = encode(ends), encode(known.astype(np.uint64) - np.array(least).astype(np.uint64))
-            size = encoder.dtype.itemsize
+            size = tokens_of.dtype.itemsize
             file.write(b"".join(codes))
             file.write(struct.pack(_FOOT, _MAGIC, size, int(ends[-1]), len(ends), nulls, least, *map(len, codes)))
         yield pa.RecordBatch.from_pydict(

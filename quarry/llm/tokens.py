@@ -3,18 +3,31 @@
 Words repeat far more often than texts do.  Both public tokenizer kinds used
 here start a new word at a space that follows one non-space character and
 precedes another, so a text may be cut there, each distinct piece encoded once
-per task, and the ids joined.  The result equals encoding the text as a whole.
+by a Python worker, and the ids joined.  The result equals encoding the text as
+a whole.
 """
 
 from __future__ import annotations
 
+import functools
+import os
 import re
+from array import array
 
 import numpy as np
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_ODD_SPACE = re.compile(r"\s | \s|^ | $")
-_CACHE_BYTES = 64 << 20
+_CACHE_PIECES = 600_000
+#: Between pieces: white space where the tokenizer keeps it, else a number
+#: character, which such a tokenizer takes as a word of its own.
+_MARKS = "\x0b½"
+
+
+@functools.lru_cache(maxsize=1)
+def encoder(path: str) -> PieceEncoder:
+    """The worker's encoder for a tokenizers file; later tasks find its pieces still there."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return PieceEncoder(path)
 
 
 class PieceEncoder:
@@ -26,41 +39,54 @@ class PieceEncoder:
         self._tok = Tokenizer.from_file(path)
         # The text of a special token inside a document is ordinary text.
         self._tok.encode_special_tokens = True
-        self.dtype = np.dtype("<u2") if self._tok.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
+        self._code = "H" if self._tok.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self._code)
         self._cache: dict[str, bytes] = {}
-        self._held = 0
+        self._again: set[str] = set()
+
+        marks = {m: self._tok.encode(m, add_special_tokens=False).ids for m in _MARKS}
+        self._mark, (self._mark_id,) = next((m, ids) for m, ids in marks.items() if len(ids) == 1)
+
+    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that follow a space, several in one text with a mark between them."""
+        out, size = [], self.dtype.itemsize
+        groups = [pieces[i : i + 64] for i in range(0, len(pieces), 64)]
+        joined = [" " + f"{self._mark} ".join(g) for g in groups]
+        for group, text, found in zip(groups, joined, self._tok.encode_batch_fast(joined, add_special_tokens=False)):
+            if text.count(self._mark) == len(group) - 1:
+                ids = np.array(found.ids, self.dtype)
+                marks = np.flatnonzero(ids == self._mark_id).tolist()
+                octets = ids.tobytes()
+                out += [octets[a * size : b * size] for a, b in zip([0, *(m + 1 for m in marks)], [*marks, len(ids)])]
+            else:  # a piece holds the mark itself
+                out += self._ids([" " + p for p in group])
+        return out
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self._tok.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+        return [array(self._code, e.ids).tobytes() for e in self._tok.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """The ids of each text, ``end_id`` appended; a null text is an empty one."""
-        cut, heads, missing = [], [], set()
-        cache = self._cache
-        for text in texts:
-            text = text or ""
-            if _ODD_SPACE.search(text):
-                parts = _CUT.split(text)
-                parts[1:] = [p[1:] for p in parts[1:]]
-            else:
-                parts = text.split(" ")
-            heads.append(parts[0])
-            rest = parts[1:]
-            cut.append(rest)
-            missing.update(p for p in rest if p not in cache)
-        if missing:
-            new = list(missing)
-            for i in range(0, len(new), 4096):
-                for p, ids in zip(new[i : i + 4096], self._ids([" " + p for p in new[i : i + 4096]])):
-                    cache[p] = ids
-                    self._held += len(p) + len(ids) + 150
-        end = np.array([end_id], self.dtype).tobytes()
-        out = [
-            np.frombuffer(b"".join([head, *map(cache.__getitem__, rest), end]), self.dtype)
-            for head, rest in zip(self._ids(heads), cut)
-        ]
-        if self._held > _CACHE_BYTES:
-            cache.clear()
-            self._held = 0
+        texts = [t or "" for t in texts]
+        cut = [t.split(" ") for t in texts]
+        known = self._cache.keys()
+        odd = {p for p in set().union(*cut) - known if not p or p[0].isspace() or p[-1].isspace()}
+        if odd:  # white space beside a space belongs to it
+            for i, parts in enumerate(cut):
+                if not odd.isdisjoint(parts):
+                    first, *rest = _CUT.split(texts[i])
+                    cut[i] = [first, *(p[1:] for p in rest)]
+        heads = [parts.pop(0) for parts in cut]
+        seen = set().union(*cut)
+        new = list(seen - known)
+        self._again |= seen & known
+        for i in range(0, len(new), 4096):
+            part = new[i : i + 4096]
+            self._cache.update(zip(part, self._piece_ids(part)))
+        end = array(self._code, [end_id]).tobytes()
+        of = self._cache.__getitem__
+        out = [np.frombuffer(b"".join([head, *map(of, rest), end]), self.dtype) for head, rest in zip(self._ids(heads), cut)]
+        if len(self._cache) > _CACHE_PIECES:  # keep what came more than once
+            again = self._again if len(self._again) < _CACHE_PIECES // 2 else set()
+            self._cache, self._again = {p: self._cache[p] for p in again}, set()
         return out

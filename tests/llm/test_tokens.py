@@ -29,6 +29,7 @@ TEXTS = [
     "a b ́c é \x1c x \x85y 　 z",
     "Éière ça où 漢字 🙂 🙂🙂 " * 40,
     "long" * 3000,
+    "½ cup ½½ 1½ a½ ½. 3 ½",
     "word " * 5000,
 ]
 
@@ -58,7 +59,7 @@ def test_pieces_equal_whole_texts(path):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.sampled_from("ab A.,'s1\n\t\r  ́é🙂<|>"), max_size=30), max_size=4))
+@given(st.lists(st.text(st.sampled_from("ab A.,'s1½\n\t\r  ́é🙂<|>"), max_size=30), max_size=4))
 def test_pieces_equal_whole_texts_for_any_spacing(texts):
     for path in (WORD, BYTE):
         assert [t.tolist() for t in encoder(path).encode(texts, 1)] == whole(path, texts, 1)
