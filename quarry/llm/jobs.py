@@ -26,7 +26,7 @@ def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1024 tokens."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return packing.pack(docs, _tokenizer("byte_bpe_50k.json")).drop("ids")
+    return packing.pack(docs, _tokenizer("byte_bpe_50k.json"), with_ids=False)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,6 @@ from quarry.llm.tokens import encoder
 _SCHEMA = pa.schema(
     [("doc_id", pa.int64())]
     + [(c, pa.int64()) for c in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")]
-    + [("ids", pa.binary())]
 )
 
 
@@ -85,16 +84,18 @@ def pack(
     linear: float = 1.0,
     quadratic: float = 1 / 1024,
     block_tokens: int = 1 << 22,
+    with_ids: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """One row per piece.
 
     ``start`` is the piece's place in its document, ``offset`` that in its
-    sequence, ``doc_tokens`` the document's length with ``end_id``, ``ids`` the
-    piece's ids as little-endian unsigned 32-bit integers and ``ids_crc32``
-    their checksum.
+    sequence, ``doc_tokens`` the document's length with ``end_id``, and
+    ``ids_crc32`` the checksum of the piece's ids as little-endian unsigned
+    32-bit integers, which ``ids`` holds if asked for.
     """
+    schema = _SCHEMA.append(pa.field("ids", pa.binary())) if with_ids else _SCHEMA
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens_of, ids, held, total = encoder(tokenizer), [], [], 0
@@ -116,9 +117,9 @@ def pack(
                         pa.array(lengths[[p[0] for p in some]], pa.int64()),
                         pa.array([sequence + p[3] for p in some], pa.int64()),
                         pa.array([p[4] for p in some], pa.int64()),
-                        pa.array(own, pa.binary()),
+                        *([pa.array(own, pa.binary())] if with_ids else []),
                     ],
-                    schema=_SCHEMA,
+                    schema=schema,
                 )
             sequence += n
 
@@ -135,5 +136,5 @@ def pack(
         if held:
             yield from flush()
 
-    kinds = ", ".join(f"{f.name} {'binary' if f.name == 'ids' else 'long'}" for f in _SCHEMA)
+    kinds = ", ".join(f"{f.name} {'binary' if f.name == 'ids' else 'long'}" for f in schema)
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, kinds)

@@ -17,7 +17,8 @@ from array import array
 import numpy as np
 
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_CACHE_PIECES = 600_000
+#: About 150 bytes each.
+_CACHE_PIECES = 1_500_000
 #: Between pieces: white space where the tokenizer keeps it, else a number
 #: character, which such a tokenizer takes as a word of its own.
 _MARKS = "\x0b½"
