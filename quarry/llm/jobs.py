@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import mixing, packing, quality, simhash, token_files, topk
+from quarry.llm import mixing, packing, quality, secrets, simhash, token_files, topk
 from quarry.session import new_work_dir
 
 
@@ -53,3 +53,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of 150 % of the corpus takes, by source weights 5, 2 and 1."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     return mixing.mix(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every possible secret of the documents, its first letters only, and whether the forest confirms it."""
+    found = secrets.scan(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    shown = F.concat(F.substring("value", 1, 4), F.lit("..."))
+    return found.select("doc_id", "word_no", shown.alias("starts_with"), F.length("value").alias("length"), "probability", "is_secret")

@@ -164,3 +164,17 @@ def mix(
         out = out.union(more)
     copies = (F.col("whole") + F.col("p")).cast("long")
     return out.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"), "row_key")
+
+
+def apply_mix(
+    docs: DataFrame, mixed: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+) -> DataFrame:
+    """The documents, each as many times as the mix takes it, with their own columns."""
+    # Rows that repeat in every column share a key; they are numbered on both sides.
+    order = Window.partitionBy("_row_key").orderBy("_row_key")
+    left = docs.withColumn("_row_key", F.xxhash64(id_col, source_col, text_col))
+    repeated = mixed.groupBy(F.col("row_key").alias("_row_key")).agg(F.sum("copies").alias("_copies"), F.count("*").alias("_n"))
+    joined = left.join(repeated, "_row_key").withColumn("_no", F.row_number().over(order))
+    # Share the copies of one key out over its rows.
+    own = F.floor(F.col("_copies") * F.col("_no") / F.col("_n")) - F.floor(F.col("_copies") * (F.col("_no") - 1) / F.col("_n"))
+    return joined.where(own > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), own.cast("int")))).select(docs.columns)

@@ -196,3 +196,12 @@ def near_duplicates(
         "row_key",
         (F.col("row_key") == F.col("first.row_key")).alias("keep"),
     )
+
+
+def keep_one(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents without near copies: of each component the one with the least id stays, with all its columns."""
+    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
+    kept = found.where("keep").select(F.col("row_key").alias("_row_key")).distinct()
+    rows = docs.withColumn("_row_key", F.xxhash64(id_col, text_col))
+    # Repeated rows share a key; one of them stays.
+    return rows.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
