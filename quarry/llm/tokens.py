@@ -11,14 +11,12 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from array import array
 
 import numpy as np
 
-_CUT = re.compile(r"(?<=\S)(?= \S)")
 #: About 150 bytes each.
-_CACHE_PIECES = 1_500_000
+_CACHE_PIECES = 700_000
 #: Between pieces: white space where the tokenizer keeps it, else a number
 #: character, which such a tokenizer takes as a word of its own.
 _MARKS = "\x0b½"
@@ -71,16 +69,15 @@ class PieceEncoder:
         texts = [t or "" for t in texts]
         cut = [t.split(" ") for t in texts]
         known = self._cache.keys()
-        odd = {p for p in set().union(*cut) - known if not p or p[0].isspace() or p[-1].isspace()}
-        if odd:  # white space beside a space belongs to it
-            for i, parts in enumerate(cut):
-                if not odd.isdisjoint(parts):
-                    first, *rest = _CUT.split(texts[i])
-                    cut[i] = [first, *(p[1:] for p in rest)]
-        heads = [parts.pop(0) for parts in cut]
         seen = set().union(*cut)
-        new = list(seen - known)
+        new = seen - known
+        odd = {p for p in new if not p or p[0].isspace() or p[-1].isspace()}
+        if odd:  # a space beside other white space is no cut: such texts stay whole
+            cut = [[text] if odd.intersection(parts) else parts for text, parts in zip(texts, cut)]
+            new -= odd
         self._again |= seen & known
+        new = list(new)
+        heads = [parts.pop(0) for parts in cut]
         for i in range(0, len(new), 4096):
             part = new[i : i + 4096]
             self._cache.update(zip(part, self._piece_ids(part)))
@@ -89,5 +86,5 @@ class PieceEncoder:
         out = [np.frombuffer(b"".join([head, *map(of, rest), end]), self.dtype) for head, rest in zip(self._ids(heads), cut)]
         if len(self._cache) > _CACHE_PIECES:  # keep what came more than once
             again = self._again if len(self._again) < _CACHE_PIECES // 2 else set()
-            self._cache, self._again = {p: self._cache[p] for p in again}, set()
+            self._cache, self._again = {p: self._cache[p] for p in again if p in self._cache}, set()
         return out
