@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import mixing, packing, quality, secrets, simhash, token_files, topk
+from quarry.llm import lm_scoring, mixing, packing, quality, secrets, simhash, token_files, topk
 from quarry.session import new_work_dir
 
 
@@ -60,3 +60,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secrets.scan(spark.read.parquet(f"{data_dir}/documents.parquet"))
     shown = F.concat(F.substring("value", 1, 4), F.lit("..."))
     return found.select("doc_id", "word_no", shown.alias("starts_with"), F.length("value").alias("length"), "probability", "is_secret")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text with a model that never saw one in seven documents, chosen by their ids' checksum."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    return lm_scoring.score(spark.read.parquet(f"{data_dir}/documents.parquet"), held_out)
