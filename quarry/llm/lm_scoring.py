@@ -7,9 +7,10 @@ the kind of text, so each distinct word is scored once for the whole corpus:
 1. Tasks cut their input into blocks and write each text as places in its
    block's own word list, and the list with its training counts.
 2. The lists are summed to the corpus's vocabulary, from which the predictors'
-   counts, then the mixing weights are learned.  These have a fixed size.
-3. The vocabulary is scored, the scores return to the blocks that hold the word,
-   and every text adds up its own.
+   counts, then the mixing weights are learned.  These have a fixed size.  A word
+   keeps its places, one for each block that holds it.
+3. The vocabulary is scored, the scores return to those places, and every text
+   adds up its own.
 
 The kind is a column such as the language, hashed to eight kinds; a score holds
 the probability of the text's kind as well, so it is that of the text with it.
@@ -49,7 +50,7 @@ def _blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
     """Rows ``(doc_id, held_out, kind, text)`` as blocks: documents have ``ids``, word lists have ``word``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        block = TaskContext.get().partitionId() << 11
         schema = pa.schema(
             [("block", pa.int64()), ("kind", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("ids", pa.binary())]
             + [("word", pa.string()), ("place", pa.int32()), ("seen", pa.int64())]
@@ -140,7 +141,7 @@ def score(
     docs: DataFrame,
     held_out: Column,
     *,
-    block_tokens: int = 2_000_000,
+    block_tokens: int = 8_000_000,
     words_per_task: int = 1 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -155,25 +156,30 @@ def score(
     lists = spark.read.parquet(blocks).where("word is not null").select("block", "kind", "word", "place", "seen")
     path = new_work_dir(spark, "vocabulary")
     by_kind = [F.sum(F.when(F.col("kind") == k, F.col("seen"))).alias(str(k)) for k in range(KINDS)]
-    lists.groupBy("word").agg(*by_kind, F.sum("seen").alias("c")).write.parquet(path)
+    place = F.struct("kind", F.col("block"), F.col("place"))
+    lists.groupBy("word").agg(*by_kind, F.sum("seen").alias("c"), F.collect_list(place).alias("places")).write.parquet(path)
     known = spark.read.parquet(path)
     total, distinct, size = known.agg(F.sum("c"), F.count_if(F.col("c") > 0), F.count("*")).first()
     total = total or 0
     seen = F.posexplode(F.array(*(F.col(str(k)) for k in range(KINDS)))).alias("kind", "seen")
-    vocabulary = known.select("word", "c", seen).where("seen is not null")
+    vocabulary = known.select("word", seen).where("seen is not null")
     model = train(vocabulary, max(1, -(-size // words_per_task)))
-    ends = known.where(F.col("word") == _END).first()
+    ends = known.where(F.col("word") == _END).drop("places").first()
     texts = np.array([(ends[str(k)] or 0) if ends else 0 for k in range(KINDS)])
     of_kind = np.log10((texts + 1) / (texts.sum() + KINDS))
     sent = spark.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = bit_mixing.log10_probability(sent.value, b.column("word").to_pylist(), b.column("kind").to_numpy())
-            yield pa.RecordBatch.from_arrays([*b.columns[:3], pa.array(found, pa.float64())], ["word", "kind", "c", "score"])
-
-    scored = vocabulary.select("word", "kind", "c").mapInArrow(judge, "word string, kind int, c long, score double")
-    returned = lists.select("block", "kind", "word", "place").join(scored, ["word", "kind"]).select("block", "place", "c", "score")
+            places, found = b.column("places"), b.column("word").to_pylist()
+            word = np.repeat(np.arange(len(b)), np.diff(places.offsets.to_numpy()))
+            kind, block, place = places.flatten().flatten()
+            pairs, at = np.unique(word * KINDS + kind.to_numpy(), return_inverse=True)
+            scores = bit_mixing.log10_probability(sent.value, [found[p // KINDS] for p in pairs.tolist()], pairs % KINDS)
+            columns = [block, place, pa.array(b.column("c").to_numpy()[word]), pa.array(scores[at], pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "place", "c", "score"])
+
+    returned = known.select("word", "c", "places").mapInArrow(judge, "block long, place int, c long, score double")
 
     def add_up(texts_of: pa.Table, words_of: pa.Table) -> pa.Table:
         place, c = words_of.column("place").to_numpy(), words_of.column("c").to_numpy()
