@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import lm_scoring, mixing, packing, quality, secrets, simhash, token_files, topk
+from quarry.llm import lm_scoring, mixing, packing, quality, repeats, secrets, simhash, token_files, topk
 from quarry.session import new_work_dir
 
 
@@ -66,3 +66,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text with a model that never saw one in seven documents, chosen by their ids' checksum."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     return lm_scoring.score(spark.read.parquet(f"{data_dir}/documents.parquet"), held_out)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every text without the strings of 200 bytes that the corpus holds twice."""
+    return repeats.remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"), length=200)
