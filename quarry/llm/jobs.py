@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import lm_scoring, mixing, packing, quality, repeats, secrets, simhash, token_files, topk
+from quarry.llm import lm_scoring, mixing, packing, passages, quality, repeats, secrets, simhash, token_files, topk
 from quarry.session import new_work_dir
 
 
@@ -71,3 +71,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every text without the strings of 200 bytes that the corpus holds twice."""
     return repeats.remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"), length=200)
+
+
+def near_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share a near-duplicate passage of 50 words."""
+    return passages.find(spark.read.parquet(f"{data_dir}/documents.parquet"))
