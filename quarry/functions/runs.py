@@ -59,7 +59,8 @@ def cutoff_of(run_ts: Column) -> Column:
 
 def run_id_of(run_ts: Column) -> Column:
     """``yyyyMMdd_HHmmss`` of the wall-clock run time; fractions are cut."""
-    return F.date_format(run_ts, "yyyyMMdd_HHmmss")
+    # As text: formatting functions would pass the time through the session's zone.
+    return F.translate(F.substring(run_ts.cast("timestamp_ntz").cast("string"), 1, 19), " -:", "_")
 
 
 def output_name_of(source_name: Column, table_name: Column, run_id: Column) -> Column:

@@ -67,7 +67,10 @@ def project_select_list(spark: SparkSession, df: DataFrame, columns_query: str,
     view = f"quarry_src_{uuid.uuid4().hex}"
     df.createOrReplaceTempView(view)
     name = f"`{(alias or 'src').replace('`', '``')}`"
-    return spark.sql(f"SELECT {columns_query} FROM {view} AS {name}")
+    try:
+        return spark.sql(f"SELECT {columns_query} FROM {view} AS {name}")
+    finally:
+        spark.catalog.dropTempView(view)  # the query is resolved by now
 
 
 def stamp_load_date(df: DataFrame, rundate: str) -> DataFrame:

@@ -94,7 +94,6 @@ def backfill_days(
         raise SpecError("a backfill needs a daily extract with date_type equal")
     check_entries(spark, job, tables_source, [entry])
     root = datadir or source.datadir
-    tables_source.register_views(spark)
     src = tables_source.table(spark, entry.table_name, source.project, source.dataset)
     runs = [RunContext.of(r) for r in rundates]
 
@@ -115,7 +114,10 @@ def backfill_days(
     view = f"quarry_src_{uuid.uuid4().hex}"
     with_day.createOrReplaceTempView(view)
     alias = f"`{entry.table_name.replace('`', '``')}`"
-    projected = spark.sql(f"SELECT {entry.columns_query}, {_DAY} FROM {view} AS {alias}")
+    try:
+        projected = spark.sql(f"SELECT {entry.columns_query}, {_DAY} FROM {view} AS {alias}")
+    finally:
+        spark.catalog.dropTempView(view)
     run_day = F.date_add(F.col(_DAY), 1)
     hhmmss = runs[0].run_id.split("_", 1)[1]
     stamped = projected.select(

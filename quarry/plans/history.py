@@ -67,6 +67,7 @@ def merge_run(
     the same run again leaves the table unchanged, since its versions are
     already there and win or lose the same way.
     """
+    fs.restore(spark, target.rstrip("/").rsplit("/", 1)[0])
     if fs.exists(spark, target):
         current = spark.read.parquet(target)
         merged = current.unionByName(delivered.select(*current.columns))
@@ -112,6 +113,7 @@ class CurrentTable:
 
     def applied_runs(self, spark: SparkSession) -> list[str]:
         """Run ids whose deltas are stored (not yet folded into the base)."""
+        fs.restore(spark, self._runs())
         prefix = f"{RUN_KEY}="
         return [n[len(prefix):] for n in fs.list_names(spark, self._runs()) if n.startswith(prefix)]
 
@@ -126,6 +128,7 @@ class CurrentTable:
         return files.write_parquet(spark, delivered, f"{self._runs()}/{RUN_KEY}={run_id}").rows
 
     def _base_frame(self, spark: SparkSession) -> DataFrame | None:
+        fs.restore(spark, self.path)
         return spark.read.parquet(self._base()) if fs.exists(spark, self._base()) else None
 
     def _deltas_frame(self, spark: SparkSession) -> DataFrame | None:

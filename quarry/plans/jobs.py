@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from quarry.functions.runs import RunContext
 from quarry.operators.extract import extract_frame
 from quarry.sinks import files, manifest
-from quarry.spec import JobSpec, SourceSpec, SpecError, TableSpec, check_source
+from quarry.spec import BAD_FORMAT, JobSpec, SourceSpec, SpecError, TableSpec, check_source
 
 # Rows per output file; bounds part sizes at scale and makes shards for the
 # distributed engine.
@@ -60,6 +60,8 @@ def check_entries(spark: SparkSession, job: JobSpec, tables_source, entries: Seq
 
     check_job_entries(spark, tables_source, job.source, job.tables, entries)
     check_source(job.source)
+    if job.source.engine == "dataflow" and job.source.output_format != "parquet":
+        raise SpecError("the distributed engine writes Parquet only", [BAD_FORMAT])
 
 
 def write_extract(
@@ -133,7 +135,13 @@ def extract_entries(
     max_records_per_file: int | None = DEFAULT_MAX_RECORDS_PER_FILE,
     concurrent_writes: int = 4,
 ) -> RunResult:
-    """Extract ``entries`` of ``job`` for ``rundate``; the shared core of every job."""
+    """Extract ``entries`` of ``job`` for ``rundate``; the shared core of every job.
+
+    A source on the distributed engine gets named all-string shards, any other
+    typed Parquet or text.
+    """
+    from quarry.plans.sharded import write_shards
+
     entries = list(entries)
     run = RunContext.of(rundate)
     check_entries(spark, job, tables_source, entries)
@@ -141,7 +149,6 @@ def extract_entries(
     root = datadir or source.datadir
     if not root:
         raise SpecError("no output folder: the spec has no datadir and none was given")
-    tables_source.register_views(spark)
     # Build every plan first: a select list or header that does not resolve
     # fails here, before anything is written.
     plans = []
@@ -152,6 +159,8 @@ def extract_entries(
 
     def write(item: tuple[TableSpec, DataFrame]) -> OutputRecord:
         t, df = item
+        if source.engine == "dataflow":
+            return write_shards(spark, df, folder, run.output_name(source.source_name, t.table_name))
         path = output_path(folder, source, t, run)
         res = write_extract(spark, df, source, path, max_records_per_file=max_records_per_file)
         return OutputRecord(run.output_name(source.source_name, t.table_name), path, res.rows)

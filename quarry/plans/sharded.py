@@ -2,18 +2,17 @@
 
 For a source on the distributed engine the extract is conformed to the
 declared all-string schema and written in parallel as Parquet shards of
-bounded size under a staging prefix, named ``<OUT>-NNNNN-of-MMMMM.parquet``
-so a listing can tell whether any is missing.  Every shard is then moved,
-under its own name, into the output folder of the run, and the output is
-counted by adding up the shards' own row counts.  That count goes to the
-manifest, so the manifest agrees with what a reader will find.
+bounded size, named ``<OUT>-NNNNN-of-MMMMM.parquet`` so a listing can tell
+whether any is missing.  They are staged beside the output and moved into the
+run's folder together.  The output is counted by adding up the shards' own row
+counts, so the manifest agrees with what a reader will find.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.runs import RunContext
 from quarry.operators.counts import shard_counts
@@ -29,18 +28,24 @@ DEFAULT_SHARD_ROWS = 1_000_000
 RENAME_THREADS = 16
 
 
-def _rename_all(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
-    with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
-        list(pool.map(lambda m: fs.rename(spark, m[0], m[1]), moves))
-
+def write_shards(
+    spark: SparkSession, df: DataFrame, folder: str, name: str, *, max_rows_per_shard: int = DEFAULT_SHARD_ROWS
+) -> OutputRecord:
+    """Write an all-string extract as shards of output ``name`` in ``folder``.
 
-def name_shards(spark: SparkSession, prefix: str, output_name: str) -> list[str]:
-    """Rename a write's part files to ``<OUT>-NNNNN-of-MMMMM.parquet``; return the new paths."""
-    parts = sorted(n for n in fs.list_names(spark, prefix) if n.endswith(".parquet") and not n.startswith(("_", ".")))
-    total = len(parts)
-    moves = [(f"{prefix}/{p}", f"{prefix}/{output_name}-{i:05d}-of-{total:05d}.parquet") for i, p in enumerate(parts)]
-    _rename_all(spark, moves)
-    return [new for _, new in moves]
+    Part files get their shard names inside the staging folder, which is then
+    moved into place as a whole: each file is renamed once.
+    """
+    staging = fs.staging_path(folder, name)
+    files.write_sharded_strings(spark, df, staging, max_rows_per_shard=max_rows_per_shard)
+    parts = sorted(n for n in fs.list_names(spark, staging) if n.endswith(".parquet") and not n.startswith(("_", ".")))
+    moves = [(f"{staging}/{p}", f"{staging}/{name}-{i:05d}-of-{len(parts):05d}.parquet") for i, p in enumerate(parts)]
+    with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
+        list(pool.map(lambda m: fs.rename(spark, *m), moves))
+    out = f"{folder}/{name}.parquet"
+    fs.publish(spark, staging, out)
+    rows = int(shard_counts(spark, out).agg({"count": "sum"}).collect()[0][0] or 0)
+    return OutputRecord(name, out, rows)
 
 
 def extract_sharded(
@@ -59,29 +64,12 @@ def extract_sharded(
     entry = job.entry(table_name)
     run = RunContext.of(rundate)
     check_entries(spark, job, tables_source, [entry])
-    root = datadir or source.datadir
-    tables_source.register_views(spark)
     src = tables_source.table(spark, entry.table_name, source.project, source.dataset)
     df = extract_frame(spark, src, source, entry, run, schema_mode="string")
-
-    name = run.output_name(source.source_name, entry.table_name)
-    folder_name = run.folder_name(source.source_name)
-    staging = f"{root}/staging/{source.destination or 'shards'}/{folder_name}/{name}"
-    files.write_sharded_strings(spark, df, staging, max_rows_per_shard=max_rows_per_shard)
-    shards = name_shards(spark, staging, name)
-
-    folder = run_folder(root, source, run)
-    out = f"{folder}/{name}.parquet"
-    delivering = fs.staging_path(folder, name)
-    fs.mkdirs(spark, delivering)
-    # The delivering folder is new and shard names are unique, so no shard
-    # can overwrite another.
-    targets = [f"{delivering}/{s.rsplit('/', 1)[1]}" for s in shards]
-    if len(set(targets)) != len(targets):
-        raise FileExistsError(f"shard names repeat under {delivering}")
-    _rename_all(spark, list(zip(shards, targets)))
-    fs.publish(spark, delivering, out)
-    rows = int(shard_counts(spark, out).agg({"count": "sum"}).collect()[0][0] or 0)
-    manifest.record_output(spark, folder, name, rows)
+    folder = run_folder(datadir or source.datadir, source, run)
+    output = write_shards(
+        spark, df, folder, run.output_name(source.source_name, entry.table_name), max_rows_per_shard=max_rows_per_shard
+    )
+    manifest.record_output(spark, folder, output.filename, output.row_count)
     summary = manifest.render_summary(spark, folder, run.summary_name(source.source_name))
-    return RunResult(run, folder, summary, (OutputRecord(name, out, rows),))
+    return RunResult(run, folder, summary, (output,))

@@ -50,7 +50,8 @@ def resolution_problems(spark: SparkSession, schema_view: str, source: SourceSpe
         try:
             if not entry.date_column:
                 raise ValueError("no date expression")
-            spark.sql(f"SELECT {entry.date_column} FROM {schema_view} AS {alias}").schema
+            # In the comparison that the extract makes: aggregates, aliases and lists fail here.
+            spark.sql(f"SELECT 1 FROM {schema_view} AS {alias} WHERE ({entry.date_column}) = DATE'2024-01-01'").schema
         except (*_ANALYSIS_ERRORS, ValueError):
             problems.append(BAD_DATE_COLUMN)
     return problems
@@ -75,6 +76,7 @@ def entry_problems(spark: SparkSession, tables_source, source: SourceSpec, entri
 
 def check_job_entries(spark: SparkSession, tables_source, source: SourceSpec, all_entries, entries) -> None:
     """Raise, naming every problem, when any of ``entries`` would fail."""
+    tables_source.register_views(spark)  # entries may name other tables in subqueries
     found = {}
     for e in entries:
         p = entry_problems(spark, tables_source, source, all_entries, e)
@@ -115,6 +117,7 @@ _RESOLVED = StructType(
 
 def validate_specs(spark: SparkSession, source_specs: DataFrame, table_specs: DataFrame, tables_source) -> DataFrame:
     """One row per table entry: ``spec_id, position, table_name, problems, valid``."""
+    tables_source.register_views(spark)
     entries = table_specs.dropDuplicates(["spec_id", "position"])
     sources = source_specs.select("*", source_problem_codes().alias("_source_codes"))
     dup = F.count(F.lit(1)).over(Window.partitionBy("spec_id", "table_name")) > 1

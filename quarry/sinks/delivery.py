@@ -7,13 +7,15 @@
 * :func:`archive_run` packs every file of a run folder into numbered
   ``.tar.gz`` volumes.  The file listing is split into volumes of bounded
   size on the driver (names and sizes only); each volume is then written by
-  its own task, streaming member files from storage, under a temporary name
-  that is renamed once the volume is closed.  Tasks return the member index.
+  its own task, streaming member files from storage, into a staging folder.
+  Once all are closed they replace the run's earlier volumes as one set.
+  Tasks return the member index.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tarfile
 import uuid
 from dataclasses import dataclass
@@ -98,23 +100,19 @@ def _strip_scheme(p: str) -> str:
     return p[len("file:"):] if p.startswith("file:") else p
 
 
-def _write_volume(group: pd.DataFrame) -> pd.DataFrame:
-    """Task body for one volume: stream its members into a temporary file, then rename."""
-    resolve = fs.arrow_filesystem
-    group = group.sort_values("member")
-    target = group["target"].iloc[0]
-    filesystem, target_path = resolve(target)
-    tmp = f"{os.path.dirname(target_path)}/.{os.path.basename(target_path)}.{uuid.uuid4().hex[:8]}.tmp"
+def _write_volume(target: str, members: list[tuple[str, str, int]]) -> None:
+    """Task body for one volume: stream its members into a file of this attempt, then rename it."""
+    filesystem, path = fs.arrow_filesystem(target)
+    tmp = f"{os.path.dirname(path)}/.{os.path.basename(path)}.{uuid.uuid4().hex[:8]}.tmp"
     with filesystem.open_output_stream(tmp, compression=None) as raw_out:
         with tarfile.open(fileobj=raw_out, mode="w:gz") as tar:
-            for path, member, size in zip(group["path"], group["member"], group["size"]):
-                src_fs, src_path = resolve(path)
+            for source, member, size in members:
+                src_fs, src_path = fs.arrow_filesystem(source)
                 info = tarfile.TarInfo(member)
-                info.size = int(size)
+                info.size = size
                 with src_fs.open_input_stream(src_path, compression=None) as fin:
                     tar.addfile(info, fin)
-    filesystem.move(tmp, target_path)
-    return pd.DataFrame({"volume": group["volume"], "member": group["member"], "size": group["size"].astype("int64")})
+    filesystem.move(tmp, path)
 
 
 def archive_run(
@@ -131,27 +129,40 @@ def archive_run(
         raise FileNotFoundError(raw)
     out = f"{datadir}/outbound"
     fs.mkdirs(spark, out)
-    entries = fs.list_files(spark, raw)
-    vols = plan_volumes(entries, volume_bytes)
-    n = len(vols)
-    rows = []
-    names = []
-    for i, vol in enumerate(vols):
-        vname = f"{folder_name}-{i:05d}-of-{n:05d}.tar.gz"
-        names.append(f"{out}/{vname}")
-        target = _strip_scheme(f"{out}/{vname}") if out.startswith(("file:", "/")) else f"{out}/{vname}"
-        for e in vol:
-            p = _strip_scheme(e.path)
-            rel = p.split(f"/raw/{folder_name}/", 1)[1]
-            rows.append((vname, target, p, f"{folder_name}/{rel}", e.size))
-    schema = "volume string, target string, path string, member string, size long"
-    plan = spark.createDataFrame(rows, schema) if rows else None
-    if plan is None:
+    volumes = []
+    for vol in plan_volumes(fs.list_files(spark, raw), volume_bytes):
+        paths = [_strip_scheme(e.path) for e in vol]
+        volumes.append([(p, f"{folder_name}/{p.split(f'/raw/{folder_name}/', 1)[1]}", e.size) for p, e in zip(paths, vol)])
+    if not any(volumes):
         raise FileNotFoundError(f"{raw} holds no files")
-    index = plan.groupBy("volume").applyInPandas(_write_volume, INDEX_SCHEMA)
+    n = len(volumes)
+    names = [f"{folder_name}-{i:05d}-of-{n:05d}.tar.gz" for i in range(n)]
+    staged = fs.staging_path(out, folder_name)
+    fs.mkdirs(spark, staged)
+    plan = spark.sparkContext.broadcast(volumes)  # file names and sizes of one run
+
+    def write(batches):
+        for batch in batches:
+            for i in batch["id"]:
+                _write_volume(_strip_scheme(f"{staged}/{names[i]}"), plan.value[i])
+                found = pd.DataFrame(plan.value[i], columns=["path", "member", "size"])
+                yield found.assign(volume=names[i])[["volume", "member", "size"]]
+
+    # One partition, and so one task, for each volume.
+    index = spark.range(0, n, 1, n).mapInPandas(write, INDEX_SCHEMA)
     index_path = f"{out}/{folder_name}.index"
     files.write_parquet(spark, index, index_path)
-    return Archive(tuple(names), spark.read.parquet(index_path))
+    # All volumes are complete: the earlier set leaves, the new one takes its place.
+    earlier = re.compile(re.escape(folder_name) + r"-\d{5}-of-\d{5}\.tar\.gz")
+    replaced = f"{staged}/replaced"
+    fs.mkdirs(spark, replaced)
+    for name in fs.list_names(spark, out):
+        if earlier.fullmatch(name):
+            fs.rename(spark, f"{out}/{name}", f"{replaced}/{name}")
+    for name in names:
+        fs.rename(spark, f"{staged}/{name}", f"{out}/{name}")
+    fs.delete(spark, staged)
+    return Archive(tuple(f"{out}/{name}" for name in names), spark.read.parquet(index_path))
 
 
 def _extract_volumes(batches):

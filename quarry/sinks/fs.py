@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -91,20 +92,53 @@ def list_names(spark: SparkSession, root: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
+def _hidden(name: str) -> str:
+    # Spark reads a folder that starts with "_" after all if its name holds "=".
+    return quote(name, safe=" ")
+
+
 def staging_path(parent: str, name: str) -> str:
     """A fresh hidden folder next to the final output, unique to this write."""
-    return f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
+    return f"{parent}/_staging-{_hidden(name)}-{uuid.uuid4().hex[:12]}"
+
+
+_ASIDE = "_replaced-"
+
+
+def restore(spark: SparkSession, parent: str) -> None:
+    """Put back outputs under ``parent`` whose replacement was cut off halfway."""
+    for name in list_names(spark, parent):
+        if name.startswith(_ASIDE):
+            final = f"{parent}/{unquote(name[len(_ASIDE):])}"
+            if not exists(spark, final):
+                rename(spark, f"{parent}/{name}", final)
 
 
 def publish(spark: SparkSession, staged: str, final: str) -> None:
     """Move a finished output into place, replacing an earlier output of that name.
 
-    Readers see either the earlier output or the complete new one, never a
-    partial write: the new output is complete before it is moved.
+    The earlier output is moved aside, not deleted, until the new one is in
+    place.  If the move fails it returns at once; if the program dies in
+    between, :func:`restore` or the next write brings it back.
     """
-    if exists(spark, final):
-        delete(spark, final)
-    rename(spark, staged, final)
+    parent, name = final.rstrip("/").rsplit("/", 1)
+    aside = f"{parent}/{_ASIDE}{_hidden(name)}"
+    if exists(spark, aside):
+        if exists(spark, final):
+            delete(spark, aside)
+        else:
+            rename(spark, aside, final)
+    replaced = exists(spark, final)
+    if replaced:
+        rename(spark, final, aside)
+    try:
+        rename(spark, staged, final)
+    except Exception:
+        if replaced:
+            rename(spark, aside, final)
+        raise
+    if replaced:
+        delete(spark, aside)
 
 
 def publish_single_part(spark: SparkSession, staged_dir: str, final_file: str) -> None:

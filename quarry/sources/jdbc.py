@@ -43,7 +43,7 @@ def split_bounds(spark: SparkSession, url: str, query: str, split_column: str, p
         table=f"(SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM ({query}) q) quarry_bounds",
         properties=dict(properties or {}),
     ).first()
-    return int(row["lo"] or 0), int(row["hi"] or 0)
+    return int(row[0] or 0), int(row[1] or 0)  # databases may change the case of names
 
 
 def stamped_remote_extract(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
-from typing import Iterable, Sequence
+from typing import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -170,6 +170,33 @@ def check_source(source: SourceSpec) -> None:
         )
 
 
+def job_from_mapping(spec: Mapping, spec_id: int = 0) -> JobSpec:
+    """A specification given as one nested mapping, such as a parsed configuration file.
+
+    Keys: ``environment``; ``source`` with ``name``, ``project``, ``dataset``,
+    ``extract_type``, ``date_type`` and ``extract_date``; ``output`` with
+    ``format``, ``separator``, ``engine``, ``datadir``, ``bucket`` and
+    ``destination``; ``tables``, a list of entries with ``name``,
+    ``columns_query``, ``header`` and ``date_column``.
+    """
+    unknown = set(spec) - {"environment", "source", "output", "tables"}
+    if unknown or not {"source", "tables"} <= set(spec):
+        raise SpecError(f"a specification has source, output, environment and tables; unknown keys: {sorted(unknown)}")
+    given = dict(spec["source"]) | dict(spec.get("output") or {})
+    names = {"name": "source_name", "format": "output_format"}
+    settings = {names.get(k, k): v for k, v in given.items()}
+    if "environment" in spec:
+        settings["environment"] = spec["environment"]
+    strange = set(settings) - set(SourceSpec.__dataclass_fields__)
+    if strange:
+        raise SpecError(f"unknown settings: {sorted(strange)}")
+    tables = tuple(
+        TableSpec(spec_id, i, t["name"], t["columns_query"], tuple(t.get("header") or ()), t.get("date_column"))
+        for i, t in enumerate(spec["tables"], 1)
+    )
+    return JobSpec(SourceSpec(spec_id=spec_id, **settings), tables)
+
+
 def duplicate_names(tables: Iterable[TableSpec]) -> set[str]:
     seen: dict[str, int] = {}
     for t in tables:

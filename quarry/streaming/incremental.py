@@ -6,7 +6,8 @@ rows:
 
 * :func:`start_incremental_extract`: every micro-batch is extracted like a
   run: the select list is applied, the batch is stamped with its run
-  timestamp (the latest arrival time in the batch) and written to its own
+  timestamp (the latest arrival time in the batch, or that of the
+  delivery if no row has one) and written to its own
   folder ``batch_id=<n>``, published by rename.  A batch that is repeated
   after a failure has the same id and the same rows, and replaces its own
   folder, so each row is delivered once.  Each batch records a manifest line.
@@ -17,6 +18,7 @@ rows:
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.runs import RunContext
 from quarry.operators.extract import project_select_list, stamp_load_date
-from quarry.sinks import files, manifest
+from quarry.sinks import files, fs, manifest
 
 BATCHES = "batches"
 
@@ -35,9 +37,11 @@ def _batch_writer(columns_query: str, alias: str, time_column: str, output_root:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            latest = batch.agg(F.max(time_column)).collect()[0][0]
-            if latest is None:
+            latest, rows = batch.agg(F.max(time_column), F.count("*")).collect()[0]
+            if not rows:
                 return
+            if latest is None:  # no row of the batch has a time: it is stamped with that of its delivery
+                latest = dt.datetime.now(dt.timezone.utc)
             run = RunContext.of(latest.strftime("%Y-%m-%dT%H:%M:%S.%f"))
             out = stamp_load_date(project_select_list(spark, batch, columns_query, alias=alias), run.rundate)
             res = files.write_parquet(spark, out, f"{output_root}/{BATCHES}/batch_id={batch_id}")
@@ -70,6 +74,7 @@ def start_incremental_extract(
 
 def read_incremental_output(spark: SparkSession, output_root: str) -> DataFrame:
     """Everything the continuous extract delivered, without the batch column."""
+    fs.restore(spark, f"{output_root}/{BATCHES}")
     return spark.read.parquet(f"{output_root}/{BATCHES}").drop("batch_id")
 
 
