@@ -22,7 +22,7 @@ from quarry.plans.backfill import backfill_daily
 from quarry.session import new_work_dir
 from quarry.sinks import delivery, files, fs, manifest
 from quarry.sources.tables import FolderSource
-from quarry.spec import JobSpec, SourceSpec, TableSpec, load_job_spec
+from quarry.spec import JobSpec, SourceSpec, TableSpec, job_from_mapping, load_job_spec
 
 RUN = "2024-02-15T02:30:00.000000"
 
@@ -532,3 +532,39 @@ WHERE rn = 1
 """
 
 SINK_PARQUET_SQL = f"SELECT *, {_STAMP} AS load_date FROM src_ledger"
+
+
+# A specification as a configuration file would give it.
+CRM_MAPPING = {
+    "environment": "prod",
+    "source": {
+        "name": "Crm", "project": "wh", "dataset": "mart", "extract_date": "2024-01-10",
+        "extract_type": "daily", "date_type": "bigger_equal",
+    },
+    "output": {"format": "parquet", "engine": "local"},
+    "tables": [
+        {
+            "name": table, "columns_query": f"account_code, {changed} changed_at",
+            "header": ["account_code", "changed_at"], "date_column": f"DATE({changed})",
+        }
+        for table, changed in (("src_ledger", "loaded_at"), ("src_accounts", "updated_at"))
+    ],
+}
+
+
+def run_from_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes since the day before the run, of both tables of a specification given as a mapping."""
+    spec = job_from_mapping(CRM_MAPPING)
+    res = jobs.extract_run(spark, spec, RUN, FolderSource(data_dir), datadir=new_work_dir(spark, "mapping"))
+    outputs = [spark.read.parquet(o.path).select(F.lit(o.filename).alias("filename"), "*") for o in res.outputs]
+    return reduce(DataFrame.unionByName, outputs)
+
+
+RUN_FROM_MAPPING_SQL = """
+SELECT 'CRM_SRC_LEDGER_20240215_023000' AS filename, account_code, loaded_at AS changed_at,
+       '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger WHERE CAST(loaded_at AS DATE) >= DATE '2024-02-14'
+UNION ALL
+SELECT 'CRM_SRC_ACCOUNTS_20240215_023000', account_code, updated_at, '2024-02-15T02:30:00.000000'
+FROM src_accounts WHERE CAST(updated_at AS DATE) >= DATE '2024-02-14'
+"""
