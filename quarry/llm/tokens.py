@@ -15,8 +15,10 @@ from array import array
 
 import numpy as np
 
+from quarry.llm.words import lower_ascii
+
 #: About 150 bytes each.
-_CACHE_PIECES = 700_000
+_CACHE_PIECES = 1_100_000
 #: Between pieces: white space where the tokenizer keeps it, else a number
 #: character, which such a tokenizer takes as a word of its own.
 _MARKS = "\x0b½"
@@ -43,6 +45,8 @@ class PieceEncoder:
         self._cache: dict[str, bytes] = {}
         self._again: set[str] = set()
 
+        # Words that differ in case are one piece to a tokenizer that ignores it.
+        self._folds = self._tok.encode("A Z").ids == self._tok.encode("a z").ids
         marks = {m: self._tok.encode(m, add_special_tokens=False).ids for m in _MARKS}
         self._mark, (self._mark_id,) = next((m, ids) for m, ids in marks.items() if len(ids) == 1)
 
@@ -66,7 +70,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """The ids of each text, ``end_id`` appended; a null text is an empty one."""
-        texts = [t or "" for t in texts]
+        texts = [lower_ascii(t or "") if self._folds else t or "" for t in texts]
         cut = [t.split(" ") for t in texts]
         known = self._cache.keys()
         seen = set().union(*cut)

@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import re
-import string
 
-WORD = r"[^\x20\x09-\x0D]+"
-_WORDS = re.compile(WORD)
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def lower_ascii(text: str) -> str:
     """A-Z in lower case; every other character stays as it is."""
-    return text.lower() if text.isascii() else text.translate(_LOWER)
+    return text.encode().lower().decode()
 
 
 def words(text: str | None) -> list[str]:
