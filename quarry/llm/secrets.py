@@ -128,6 +128,7 @@ def scan(
         return rows.withColumn("probability", F.lit(kinds[0] if kinds else 1.0)).withColumn("is_secret", F.col("probability") > 0.5)
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(vectors.transform(cases))
+    forest = forest.copy()  # without its training summary, which holds the session and can't be sent to tasks
     judged = forest.transform(vectors.transform(rows))
     return judged.select(
         *rows.columns, vector_to_array("probability")[1].alias("probability"), (F.col("prediction") == 1).alias("is_secret")

@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from quarry.llm import secrets
 
 
@@ -52,6 +55,15 @@ def test_redaction_keeps_all_rows_and_other_text(spark):
     assert got == sorted([(0, masked), (0, masked), (None, masked), *list(enumerate(texts))[1:]], key=str)
 
 
+def test_scan_in_a_session_that_observed_a_query(spark, out_dir):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    docs = spark.createDataFrame([(i, t) for i, t, _ in made_up(random.Random(7), 60)], "doc_id long, text string")
+    secrets.scan(docs).write.parquet(f"{out_dir}/found")
+    assert spark.read.parquet(f"{out_dir}/found").where("is_secret").count() > 0
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert secrets.scan(docs).count() == 0 and secrets.redact(docs, secrets.scan(docs)).count() == 0
