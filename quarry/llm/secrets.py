@@ -1,10 +1,11 @@
 """Secret scans: a wide search for candidates, then a random forest that removes the false ones.
 
-A candidate is the trailing run of at least ``MIN_LENGTH`` letters, digits and
-``_ + / -`` of a word, if it holds a digit.  Most are no secrets: order and card
-numbers, digests, paths, names with a year.  The forest judges each by its
-length, its changes between kinds of characters, the share that dictionary
-words cover, signs of a path, and the words beside it.
+A candidate is any run of at least ``MIN_LENGTH`` letters, digits and ``_ + / -``
+that holds a digit or a key with its vendor's prefix; a word such as a URL or
+compact JSON may have many.  Most are no secrets: order and card numbers,
+digests, paths, names with a year.  The forest judges each by its length, its
+changes between kinds of characters, the share that dictionary words cover, a
+vendor's prefix, signs of a path, and the text beside it.
 
 It is trained from labelled findings.  A caller may pass reviewed ones; else the
 clear cases of the corpus itself serve: an access key with its vendor's prefix
@@ -30,33 +31,50 @@ from quarry.session import new_work_dir
 
 MIN_LENGTH = 12
 _SPACE = r"[\x20\x09-\x0D]+"
-_RUN = r"(?:^|[^A-Za-z0-9_+/\-])([A-Za-z0-9_+/\-]{%d,}={0,2})[^A-Za-z0-9_+/\-=]*$" % MIN_LENGTH
+#: The text since the last run, a run, and a little of what follows.  ``=`` is part of a run only as its padding.
+_RUN = r"(?s)\G(.*?)(?<![A-Za-z0-9_+/\-])([A-Za-z0-9_+/\-]{%d,}+(?:={1,2}(?![A-Za-z0-9_+/\-=]))?)(?=(.{0,8}))" % MIN_LENGTH
 _SECRET_NAME = r"(?i)(secret|token|passw(or)?d|pwd|api_?key|access_?key|credential|private_?key|auth)"
 _DIGEST_NAME = r"(?i)(sha-?\d*|md5|commit|checksum|digest|hash|uuid|revision|build|version)"
 #: Prefixes that vendors give to their keys.
-_VENDOR = r"^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{30,}|sk_live_[A-Za-z0-9]{16,}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_\-]{30,})$"
-_FEATURES = ["length", "changes", "digits", "upper", "distinct", "covered", "path", "secret_name", "digest_name", "assigned"]
+_VENDOR = (
+    r"(?<![A-Za-z0-9])(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{30,}|sk_live_[A-Za-z0-9]{16,}|xox[abprs]-[A-Za-z0-9-]{10,}"
+    r"|AIza[A-Za-z0-9_\-]{30,})(?![A-Za-z0-9])"
+)
+_FEATURES = ["length", "changes", "digits", "upper", "distinct", "covered", "vendor", "path", "secret_name", "digest_name", "assigned"]
 
 
 def candidates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, row_key, word_no, word, value, before, after)``, one row per candidate."""
+    """``(doc_id, row_key, word_no, run_no, value, before, after)``, one row per candidate."""
+    able = lambda c: c.rlike("[0-9]") | c.rlike(_VENDOR)
 
     def place(own: Column) -> Column:
         near = lambda w, i: F.struct(
             i.alias("word_no"),
             w.alias("word"),
-            F.concat_ws(" ", F.get(own, i - 2), F.get(own, i - 1)).alias("before"),
-            F.get(own, i + 1).alias("after"),
+            F.concat_ws(" ", F.get(own, i - 2), F.get(own, i - 1)).alias("words_before"),
+            F.get(own, i + 1).alias("word_after"),
         )
-        some = F.transform(own, lambda w, i: F.when((F.length(w) >= MIN_LENGTH) & w.rlike("[0-9]"), near(w, i)))
+        some = F.transform(own, lambda w, i: F.when((F.length(w) >= MIN_LENGTH) & able(w), near(w, i)))
         return F.filter(some, lambda x: x.isNotNull())
 
+    def runs(groups: Column) -> Column:
+        gaps, values, rest = (groups[c] for c in ("gaps", "values", "rest"))
+        # A name may be a run itself, so the text before a value reaches over the last one.
+        beside = lambda i: F.concat(F.coalesce(F.get(gaps, i - 1), F.lit("")), F.coalesce(F.get(values, i - 1), F.lit("")), F.get(gaps, i))
+        every = F.transform(values, lambda v, i: F.struct(i.alias("run_no"), v.alias("value"), beside(i).alias("beside"), F.get(rest, i).alias("rest")))
+        return F.filter(every, lambda x: able(x["value"]))
+
     own = F.array_remove(F.split(F.coalesce(F.col(text_col), F.lit("")), _SPACE), "")
     found = docs.select(
         F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("row_key"), F.inline(F.transform(F.array(own), place)[0])
     )
-    value = F.regexp_extract("word", _RUN, 1)
-    return found.withColumn("value", value).where(F.col("value").rlike("[0-9]"))
+    groups = F.struct(*(F.regexp_extract_all("word", F.lit(_RUN), F.lit(i)).alias(c) for i, c in enumerate(("gaps", "values", "rest"), 1)))
+    found = found.select("doc_id", "row_key", "word_no", "words_before", "word_after", F.inline(F.transform(F.array(groups), runs)[0]))
+    # Another field of the same word says nothing about this one.
+    field = F.regexp_extract("beside", r"(?s)[,;&?{}]([^,;&?{}]*+)$", 1)
+    before = F.when(F.col("beside").rlike("[,;&?{}]"), field).otherwise(F.concat_ws(" ", F.when(F.col("run_no") == 0, F.col("words_before")), "beside"))
+    after = F.concat_ws(" ", "rest", "word_after")
+    return found.select("doc_id", "row_key", "word_no", "run_no", "value", before.alias("before"), after.alias("after"))
 
 
 def dictionary(docs: DataFrame, *, min_count: int = 5, text_col: str = "text") -> DataFrame:
@@ -67,7 +85,7 @@ def dictionary(docs: DataFrame, *, min_count: int = 5, text_col: str = "text") -
 
 def features(found: DataFrame, known: DataFrame) -> DataFrame:
     """The forest's columns for each candidate."""
-    value, before = F.col("value"), F.concat_ws(" ", "before", F.expr("substring_index(word, value, 1)"))
+    value, before = F.col("value"), F.col("before")
     share = lambda pattern: F.regexp_count("value", F.lit(pattern)) / F.length("value")
     # Few distinct values hold a word at all, so their parts meet the dictionary on their own.
     parts = found.select("value").distinct().select("value", F.explode(F.expr(r"regexp_extract_all(lower(value), '(\\p{L}{4,})', 1)")).alias("part"))
@@ -81,7 +99,8 @@ def features(found: DataFrame, known: DataFrame) -> DataFrame:
         share("[A-Z]").alias("upper"),
         (F.size(F.array_distinct(F.split("value", ""))) / F.length("value")).alias("distinct"),
         (F.coalesce("letters", F.lit(0)) / F.length("value")).alias("covered"),
-        F.regexp_count("word", F.lit(r"/|\\|\.[a-z]{2,4}\b")).cast("double").alias("path"),
+        value.rlike(_VENDOR).cast("double").alias("vendor"),
+        (F.regexp_count("value", F.lit("/")) + F.col("after").rlike(r"^(\\|\.[a-z]{2,4}\b)").cast("int")).cast("double").alias("path"),
         before.rlike(_SECRET_NAME).cast("double").alias("secret_name"),
         before.rlike(_DIGEST_NAME).cast("double").alias("digest_name"),
         before.rlike(r"[=:]\s*[\"']?$").cast("double").alias("assigned"),
@@ -90,7 +109,7 @@ def features(found: DataFrame, known: DataFrame) -> DataFrame:
 
 def clear_cases(rows: DataFrame) -> DataFrame:
     """The candidates whose form or name settles what they are, with their ``label``."""
-    real = F.col("value").rlike(_VENDOR) | (
+    real = (F.col("vendor") == 1) | (
         (F.col("secret_name") == 1) & (F.col("assigned") == 1) & (F.col("changes") > 0.2) & (F.col("covered") < 0.3)
     )
     false = F.col("value").rlike(r"^[0-9+/_\-]+$") | (F.col("covered") > 0.5) | (F.col("path") > 2) | (F.col("digest_name") == 1)

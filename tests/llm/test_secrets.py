@@ -55,6 +55,31 @@ def test_redaction_keeps_all_rows_and_other_text(spark):
     assert got == sorted([(0, masked), (0, masked), (None, masked), *list(enumerate(texts))[1:]], key=str)
 
 
+def test_secrets_within_longer_words(spark):
+    key, letters, github = "AKIA" + "Q7" * 8, "AKIA" + "QRSTUVWX" * 2, "ghp_" + "a1B2c3" * 6
+    texts = [
+        f"clone https://user:{github}@github.com/team/project.git now",
+        f"get https://host/path?key={key}&region=us-east",
+        '{"api_key":"%s","env":"prod"}' % key,
+        f"the key {letters} has no digit",
+        "漢字" * 20_000 + f"({key})" + "、".join(["漢字", github, letters, "漢字"]) + "漢字" * 20_000,
+    ]
+    want = ["clone https://user:[secret]@github.com/team/project.git now", "get https://host/path?key=[secret]&region=us-east"]
+    want += ['{"api_key":"[secret]","env":"prod"}', "the key [secret] has no digit"]
+    want += ["漢字" * 20_000 + "([secret])漢字、[secret]、[secret]、漢字" + "漢字" * 20_000]
+    rows = list(enumerate(texts)) + [(i + 10, t) for i, t, _ in made_up(random.Random(8), 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in secrets.redact(docs, secrets.scan(docs)).collect()}
+    assert [got[i] for i in range(len(want))] == want
+
+
+def test_a_value_is_described_by_its_own_field(spark):
+    text = '{"password":"a1b2c3d4e5f6g7","secret_access_key":"h1i2j3k4l5m6n7","build":"20240215-0230"}'
+    found = secrets.candidates(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    before = {r.value: r.before for r in found.collect()}
+    assert before == {"a1b2c3d4e5f6g7": '"password":"', "h1i2j3k4l5m6n7": '"secret_access_key":"', "20240215-0230": '"build":"'}
+
+
 def test_scan_in_a_session_that_observed_a_query(spark, out_dir):
     seen = Observation()
     spark.range(3).observe(seen, F.count("*").alias("n")).collect()
