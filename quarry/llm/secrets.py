@@ -11,8 +11,9 @@ It is trained from labelled findings.  A caller may pass reviewed ones; else the
 clear cases of the corpus itself serve: an access key with its vendor's prefix
 or a mixed value assigned to a secret's name is one, while plain numbers, paths,
 digests named as such and values made of dictionary words are not.  At most
-``max_labelled`` of them are used.  If they hold only one class, their own label
-decides, and findings without one are taken for secrets.
+``max_labelled`` different ones are used, up to half of them from each class, so
+a class that is rare in a large corpus is still learned.  If they hold only one
+class, clear cases keep their own label, and other findings are taken for secrets.
 
 All of it is DataFrame functions and Spark's own forest.  Null and empty texts
 have no candidates; rows without an id and repeated rows are scanned as they
@@ -107,13 +108,25 @@ def features(found: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def clear_cases(rows: DataFrame) -> DataFrame:
-    """The candidates whose form or name settles what they are, with their ``label``."""
+def _clear_label() -> Column:
+    """1 or 0 for candidates whose form or name settles what they are, else null."""
     real = (F.col("vendor") == 1) | (
         (F.col("secret_name") == 1) & (F.col("assigned") == 1) & (F.col("changes") > 0.2) & (F.col("covered") < 0.3)
     )
     false = F.col("value").rlike(r"^[0-9+/_\-]+$") | (F.col("covered") > 0.5) | (F.col("path") > 2) | (F.col("digest_name") == 1)
-    return rows.withColumn("label", F.when(real, 1.0).when(false, 0.0)).where("label is not null")
+    return F.when(real, 1.0).when(false, 0.0)
+
+
+def clear_cases(rows: DataFrame) -> DataFrame:
+    """The candidates whose form or name settles what they are, with their ``label``."""
+    return rows.withColumn("label", _clear_label()).where("label is not null")
+
+
+def training_sample(cases: DataFrame, size: int) -> DataFrame:
+    """Different cases, up to half of ``size`` from each label."""
+    cases = cases.select(F.col("label").cast("double").alias("label"), *_FEATURES).distinct()
+    some = lambda label: cases.where(F.col("label") == label).orderBy(F.xxhash64(*_FEATURES), *_FEATURES).limit(size // 2)
+    return some(0.0).union(some(1.0))
 
 
 def scan(
@@ -141,10 +154,11 @@ def scan(
     features(spark.read.parquet(path), known).write.parquet(path_rows)
     rows = spark.read.parquet(path_rows)
     cases = clear_cases(rows) if labelled is None else features(labelled, known)
-    cases = cases.select("label", *_FEATURES).orderBy(F.xxhash64("label", *_FEATURES)).limit(max_labelled)
-    kinds = [r[0] for r in cases.select("label").distinct().collect()]
-    if len(kinds) < 2:
-        return rows.withColumn("probability", F.lit(kinds[0] if kinds else 1.0)).withColumn("is_secret", F.col("probability") > 0.5)
+    sample = new_work_dir(spark, "cases")
+    training_sample(cases, max_labelled).write.parquet(sample)
+    cases = spark.read.parquet(sample)
+    if cases.select("label").distinct().count() < 2:
+        return rows.withColumn("probability", F.coalesce(_clear_label(), F.lit(1.0))).withColumn("is_secret", F.col("probability") > 0.5)
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(vectors.transform(cases))
     forest = forest.copy()  # without its training summary, which holds the session and can't be sent to tasks

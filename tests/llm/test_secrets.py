@@ -80,6 +80,14 @@ def test_a_value_is_described_by_its_own_field(spark):
     assert before == {"a1b2c3d4e5f6g7": '"password":"', "h1i2j3k4l5m6n7": '"secret_access_key":"', "20240215-0230": '"build":"'}
 
 
+def test_rare_secrets_are_learned_among_many_clear_cases(spark):
+    rng = random.Random(9)
+    texts = [f"order {rng.randrange(10**12, 10 ** rng.randrange(13, 30))}" for _ in range(3000)] + ["AKIA" + "Q7" * 8]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.scan(docs, max_labelled=20).where("is_secret").collect()
+    assert [r.doc_id for r in found] == [3000]
+
+
 def test_scan_in_a_session_that_observed_a_query(spark, out_dir):
     seen = Observation()
     spark.range(3).observe(seen, F.count("*").alias("n")).collect()
