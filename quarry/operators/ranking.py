@@ -44,9 +44,12 @@ def rank_within_key(
     previous: Sequence[str] = (),
     prefix: str = "prev_",
     num_partitions: int | None = None,
+    rank_type: str = "int",
 ) -> DataFrame:
     """``df`` with ``rank_col`` = position within ``key`` by ``order`` (nulls first).
 
+    Keys of over two billion rows need ``rank_type="bigint"``.
+
     With ``count_col`` the number of rows of the key is added too, and for
     each column ``v`` of ``previous`` a column ``<prefix><v>``: ``v`` of the
     row ranked just before, null for a key's first row (``lag(v)`` over the
@@ -93,7 +96,7 @@ def rank_within_key(
     r, p = rows.alias("r"), pieces.alias("p")
     joined = r.join(p, (F.col("r._pid") == F.col("p._pid")) & F.col(f"r.{key}").eqNullSafe(F.col(f"p.{key}")))
     out = [F.col(f"r.`{c}`") for c in cols]
-    out.append((F.col("p._off") + F.col("r._pos") - F.col("p._start") + 1).cast("int").alias(rank_col))
+    out.append((F.col("p._off") + F.col("r._pos") - F.col("p._start") + 1).cast(rank_type).alias(rank_col))
     if count_col:
         out.append(F.col("p._total").cast("bigint").alias(count_col))
     for i, v in enumerate(previous):
