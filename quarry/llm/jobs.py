@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import lm_scoring, mixing, packing, passages, quality, repeats, secrets, simhash, token_files, topk
+from quarry.llm import alignment, exact_copies, lm_scoring, merkle, mixing, packing, passages, quality, repeats, secrets, simhash, token_files, topk
 from quarry.session import new_work_dir
 
 
@@ -76,3 +77,31 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share a near-duplicate passage of 50 words."""
     return passages.find(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are equal but for white space, and which one of them stays."""
+    return exact_copies.find(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of the documents, checked against texts that have lost their capitals in one of five.
+
+    ``verified`` tells whether a document's content still leads to the root.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = F.when(tampered, merkle.leaf(*(F.col(c) for c in columns[:-1]), changed))
+    made = merkle.build(docs, columns, carry={"doc_id": F.col("doc_id"), "found": found})
+    root, folded = F.lit(made.root), merkle.fold(F.coalesce("found", "leaf"), F.col("proof"))
+    return made.rows.select(
+        "doc_id", "leaf", "subroot", root.alias("root"), merkle.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in the corpus."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return alignment.align(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))

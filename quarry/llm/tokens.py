@@ -32,24 +32,37 @@ def encoder(path: str) -> PieceEncoder:
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizers file; ``dtype`` is the narrowest that holds its ids."""
+    """Encodes texts with a tokenizers file; ``dtype`` is the narrowest that holds its ids.
 
-    def __init__(self, path: str):
+    The string of a special token inside a text becomes that token, as the
+    tokenizers library has it by default; with ``plain_specials`` it is ordinary text.
+    """
+
+    def __init__(self, path: str, *, plain_specials: bool = False, cache_pieces: int = _CACHE_PIECES):
         from tokenizers import Tokenizer
 
         self._tok = Tokenizer.from_file(path)
-        # The text of a special token inside a document is ordinary text.
-        self._tok.encode_special_tokens = True
-        self._code = "H" if self._tok.get_vocab_size() <= 1 << 16 else "I"
-        self.dtype = np.dtype(self._code)
-        self._cache: dict[str, bytes] = {}
-        self._again: set[str] = set()
+        self._tok.encode_special_tokens = plain_specials
+        added = self._tok.get_added_tokens_decoder().values()
+        self._specials = [] if plain_specials else [t.content for t in added]
+        self._start(self._tok.get_vocab_size(), cache_pieces)
 
         # Words that differ in case are one piece to a tokenizer that ignores it.
         self._folds = self._tok.encode("A Z").ids == self._tok.encode("a z").ids
         marks = {m: self._tok.encode(m, add_special_tokens=False).ids for m in _MARKS}
         self._mark, (self._mark_id,) = next((m, ids) for m, ids in marks.items() if len(ids) == 1)
 
+    def _start(self, vocabulary: int, cache_pieces: int) -> None:
+        self._code = "H" if vocabulary <= 1 << 16 else "I"
+        self.dtype = np.dtype(self._code)
+        self._cache_pieces = cache_pieces
+        self._cache: dict[str, bytes] = {}
+        self._again: set[str] = set()
+
+    def vocabulary(self) -> dict[str, int]:
+        """Every token, special ones included, and its id."""
+        return self._tok.get_vocab()
+
     def _piece_ids(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces that follow a space, several in one text with a mark between them."""
         out, size = [], self.dtype.itemsize
@@ -70,8 +83,13 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """The ids of each text, ``end_id`` appended; a null text is an empty one."""
-        texts = [lower_ascii(t or "") if self._folds else t or "" for t in texts]
+        given = [t or "" for t in texts]
+        texts = [lower_ascii(t) for t in given] if self._folds else given
         cut = [t.split(" ") for t in texts]
+        # A special token in a text is found as it is spelled, so such texts stay whole.
+        whole = [i for i, t in enumerate(texts) if any(s in t for s in self._specials)]
+        for i in whole:
+            cut[i] = []
         known = self._cache.keys()
         seen = set().union(*cut)
         new = seen - known
@@ -79,6 +97,8 @@ class PieceEncoder:
         if odd:  # a space beside other white space is no cut: such texts stay whole
             cut = [[text] if odd.intersection(parts) else parts for text, parts in zip(texts, cut)]
             new -= odd
+        for i in whole:
+            cut[i] = [given[i]]
         self._again |= seen & known
         new = list(new)
         heads = [parts.pop(0) for parts in cut]
@@ -88,7 +108,7 @@ class PieceEncoder:
         end = array(self._code, [end_id]).tobytes()
         of = self._cache.__getitem__
         out = [np.frombuffer(b"".join([head, *map(of, rest), end]), self.dtype) for head, rest in zip(self._ids(heads), cut)]
-        if len(self._cache) > _CACHE_PIECES:  # keep what came more than once
-            again = self._again if len(self._again) < _CACHE_PIECES // 2 else set()
+        if len(self._cache) > self._cache_pieces:  # keep what came more than once
+            again = self._again if len(self._again) < self._cache_pieces // 2 else set()
             self._cache, self._again = {p: self._cache[p] for p in again if p in self._cache}, set()
         return out

@@ -26,6 +26,7 @@ TEXTS = [
     "one",
     "Plain words, and more words.\nA line  with   gaps \n\n and a tab\tend ",
     " it's 12 o'clock <|endoftext|> don't",
+    "Two<|startoftext|> and <|EndOfText|> or <|endoftext|><|endoftext|>",
     "a b ́c é \x1c x \x85y 　 z",
     "Éière ça où 漢字 🙂 🙂🙂 " * 40,
     "long" * 3000,
@@ -36,9 +37,7 @@ TEXTS = [
 
 @functools.cache
 def tokenizer(path):
-    tok = Tokenizer.from_file(path)
-    tok.encode_special_tokens = True
-    return tok
+    return Tokenizer.from_file(path)
 
 
 encoder = functools.cache(PieceEncoder)
@@ -58,6 +57,13 @@ def test_pieces_equal_whole_texts(path):
     assert [t.tolist() for t in encoder(path).encode(TEXTS, 1)] == whole(path, TEXTS, 1)
 
 
+def test_special_tokens_can_be_plain_text():
+    tok = Tokenizer.from_file(BYTE)
+    tok.encode_special_tokens = True
+    got = PieceEncoder(BYTE, plain_specials=True).encode(TEXTS, 1)
+    assert [t.tolist() for t in got] == [tok.encode(t or "", add_special_tokens=False).ids + [1] for t in TEXTS]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.sampled_from("ab A.,'s1½\n\t\r  ́é🙂<|>"), max_size=30), max_size=4))
 def test_pieces_equal_whole_texts_for_any_spacing(texts):
