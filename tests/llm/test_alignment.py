@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 from collections import Counter
@@ -23,6 +24,7 @@ TEXTS = [
 ]
 
 
+@functools.cache
 def byte_chars():
     """The bytes that characters stand for, as the tokenizers library spells texts with them; no text has the other bytes."""
     found = {}
@@ -32,10 +34,16 @@ def byte_chars():
     return found
 
 
+@functools.cache
+def tokenizers():
+    tok = Tokenizer.from_file(BYTE)
+    tok.encode_special_tokens = True
+    return tok, SentencePieceProcessor(model_file=PIECE)
+
+
 def tokens(texts):
     """Both tokenizers' ids of whole texts, with their bytes."""
-    tok, model, chars = Tokenizer.from_file(BYTE), SentencePieceProcessor(model_file=PIECE), byte_chars()
-    tok.encode_special_tokens = True
+    (tok, model), chars = tokenizers(), byte_chars()
     for text in texts:
         a = tok.encode(f" {text or ''}", add_special_tokens=False)
         a = [(i, bytes(chars[c] for c in t)) for i, t in zip(a.ids, a.tokens)]
