@@ -2,12 +2,11 @@
 
 Daily extracts deliver new versions of rows (corrections of ledger entries,
 changed accounts).  A current table keeps, per key, the version with the
-latest version time.  :class:`CurrentTable` is updated in place run by run:
-each run's delivery is stored as that run's own delta folder (so applying a
-run costs a write of its delivery, not a rewrite of the table, and applying
-it again replaces the same folder), and reading the table resolves the
-latest version per key over the base snapshot and the deltas; compaction
-folds the deltas into a new base.  :func:`merge_run` is the copy-on-write
+latest version time; a history table keeps all versions with their time spans.
+Both are updated in place run by run: applying a run costs a write of its
+delivery, not a rewrite of the table, and reading resolves only the keys that
+runs since the last compaction touched.  Readers never write, and see a table
+before or after a change.  :func:`merge_run` is the copy-on-write
 variant for small tables, and :func:`latest_per_key` rebuilds the table
 from any set of runs at once, which gives the same rows because the latest
 version wins whatever the order.  Resolution is one aggregation per key
@@ -18,16 +17,16 @@ whole in one place.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from quarry.sinks import files, fs
+from quarry.operators.ranking import previous_within_key
+from quarry.sinks import files, fs, versions
 
 
 def _orderable(t: DataType) -> bool:
@@ -40,17 +39,23 @@ def _orderable(t: DataType) -> bool:
     return True
 
 
-def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str) -> DataFrame:
+def version_rank(df: DataFrame, keys: Sequence[str], order: str, ties: Sequence[str] = ()) -> list[str]:
+    """The columns that tell which of a key's versions is the latest, most important first."""
+    first = [order, *ties]
+    return first + sorted(f.name for f in df.schema.fields if f.name not in {*keys, *first} and _orderable(f.dataType))
+
+
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: str, *, ties: Sequence[str] = ()) -> DataFrame:
     """One row per key: the row with the greatest ``order``.
 
-    Versions that tie on ``order`` are told apart by the row's other
-    orderable columns, taken by name (greatest wins, nulls lowest), so the
-    same versions always give the same row, whatever the column order and
-    however often a run is applied.
+    Versions that tie on ``order`` are told apart by ``ties``, then by the
+    row's other orderable columns, taken by name (greatest wins, nulls
+    lowest), so the same versions always give the same row, whatever the
+    column order and however often a run is applied.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys]
-    ranks = [order] + sorted(f.name for f in df.schema.fields if f.name in others and f.name != order and _orderable(f.dataType))
+    ranks = version_rank(df, keys, order, ties)
     best = F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.struct(*[F.col(f"`{c}`") for c in ranks]))
     return df.groupBy(*keys).agg(best.alias("_v")).select(*keys, *[F.col(f"_v.`{c}`").alias(c) for c in others])
 
@@ -81,144 +86,242 @@ def merge_run(
     return files.WriteResult(target, result.rows)
 
 
-BASE = "base"
-RUNS = "runs"
-RUN_KEY = "run_id"
-# Keys touched by the stored deltas up to this count are broadcast when the
-# current rows are read, so the base is scanned without a shuffle.
+RUN = "_run"
+# Keys touched by the stored runs up to this count are broadcast when the
+# table is read, so the base is scanned without a shuffle.
 BROADCAST_KEYS_MAX = 5_000_000
 
 
+def _renamed(df: DataFrame, prefix: str) -> DataFrame:
+    return df.select(*[F.col(f"`{c}`").alias(f"{prefix}{c}") for c in df.columns])
+
+
+def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str):
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in keys])
+
+
 @dataclass(frozen=True)
-class CurrentTable:
-    """A table kept current by runs' deliveries, updated in place run by run.
-
-    Layout at ``path``: ``base/`` (the last compacted snapshot, one row per
-    key) and ``runs/run_id=<run id>/`` (each applied run's delivered rows).
-    The current rows are, per ``key``, the version with the greatest
-    ``order`` over the base and all applied runs; exact repeated rows are one
-    version, and versions tied on ``order`` are told apart as in
-    :func:`latest_per_key`.  One writer at a time is assumed.
+class RunTable:
+    """A stored table that runs' deliveries extend, one version for each run.
+
+    A version (see :mod:`quarry.sinks.versions`) names a base and the runs that
+    count besides it.  Deliveries given together are stored in one pass, in one
+    data folder whose rows name their run, and then committed run by run; so
+    the table can be read as it was after any of them.  A run applied again takes
+    the place of its earlier delivery.  Subclasses say what the rows of a table are.
     """
 
     path: str
     key: tuple[str, ...]
     order: str
 
-    def _runs(self) -> str:
-        return f"{self.path}/{RUNS}"
-
-    def _base(self) -> str:
-        return f"{self.path}/{BASE}"
+    def _now(self, spark: SparkSession, number: int | None = None) -> versions.Version | None:
+        return versions.current(spark, self.path) if number is None else versions.read(spark, self.path, number)
 
     def applied_runs(self, spark: SparkSession) -> list[str]:
-        """Run ids whose deltas are stored (not yet folded into the base)."""
-        fs.restore(spark, self._runs())
-        prefix = f"{RUN_KEY}="
-        return [n[len(prefix):] for n in fs.list_names(spark, self._runs()) if n.startswith(prefix)]
+        """Run ids that count besides the base, in the order applied."""
+        now = self._now(spark)
+        return [r for d in now.content["deliveries"] for r in d["runs"]] if now else []
 
     def apply_run(self, spark: SparkSession, run_id: str, delivered: DataFrame) -> int:
-        """Apply one run's delivered rows; return how many rows it delivered.
+        """Apply one run's delivered rows; return how many rows it delivered."""
+        return self._apply(spark, [run_id], delivered.withColumn(RUN, F.lit(run_id)))[run_id]
+
+    def apply_runs(self, spark: SparkSession, deliveries: Sequence[tuple[str, str]]) -> dict[str, int]:
+        """Apply Parquet deliveries ``(run id, folder)`` in the order given; return the rows of each.
 
-        The delta is written to a staging folder and moved into place, so a
-        failed run leaves the table as it was, and applying the same run again
-        replaces its delta with the same rows: the table does not change.
+        All are read and stored in one pass.  Folder names must differ.
         """
-        fs.mkdirs(spark, self._runs())
-        return files.write_parquet(spark, delivered, f"{self._runs()}/{RUN_KEY}={run_id}").rows
-
-    def _base_frame(self, spark: SparkSession) -> DataFrame | None:
-        fs.restore(spark, self.path)
-        return spark.read.parquet(self._base()) if fs.exists(spark, self._base()) else None
-
-    def _deltas_frame(self, spark: SparkSession) -> DataFrame | None:
-        if not self.applied_runs(spark):
-            return None
-        return spark.read.option("basePath", self._runs()).parquet(self._runs()).drop(RUN_KEY)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows: per key, the latest version over base and deltas.
-
-        The base holds one row per key already, so only the keys the deltas
-        touch need resolving: their latest delta version is set against their
-        base row, and every other base row passes through unchanged.  When
-        the touched keys are at most ``BROADCAST_KEYS_MAX`` (a count taken on
-        the deltas, not the base), they are broadcast and the base is read
-        without any shuffle; otherwise the base is joined by a shuffle on the
-        key.
+        deliveries = list(deliveries)
+        if not deliveries:
+            return {}
+        names = {path.rstrip("/").rsplit("/", 1)[1]: run for run, path in deliveries}
+        if len(names) != len(deliveries):
+            raise ValueError("two deliveries have folders of the same name")
+        schema = spark.read.parquet(deliveries[0][1]).schema
+        rows = spark.read.schema(schema).parquet(*[path for _, path in deliveries])
+        folder = F.url_decode(F.element_at(F.split("_metadata.file_path", "/"), -2))
+        of = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+        return self._apply(spark, [run for run, _ in deliveries], rows.select("*", of[folder].alias(RUN)))
+
+    def _apply(self, spark: SparkSession, runs: list[str], delivered: DataFrame) -> dict[str, int]:
+        now = self._now(spark)
+        data = versions.new_data(self.path)
+        files.write_parquet(spark, delivered, f"{self.path}/{data}")
+        stored = spark.read.parquet(f"{self.path}/{data}")
+        content = now.content if now else {"base": None, "deliveries": []}
+        facts = self._facts(spark, content, runs, stored)
+        for i, run in enumerate(runs):
+            kept = [d | {"runs": [r for r in d["runs"] if r != run]} for d in content["deliveries"] if d["data"] != data]
+            added = {"data": data, "runs": runs[: i + 1]}
+            content = {"base": content["base"], "deliveries": [d for d in kept if d["runs"]] + [added], "run": run} | facts[run]
+            now = versions.commit(spark, self.path, content, now)
+        return {run: facts[run]["delivered"] for run in runs}
+
+    def _facts(self, spark: SparkSession, content: dict, runs: list[str], stored: DataFrame) -> dict[str, dict]:
+        """What each run's version says about it."""
+        counts = {r[RUN]: r["count"] for r in stored.groupBy(RUN).count().collect()}
+        return {run: {"delivered": counts.get(run, 0)} for run in runs}
+
+    def withdraw_runs(self, spark: SparkSession, runs: Sequence[str]) -> None:
+        """Take runs back out: the table reads as if they had never been applied.
+
+        One commit for all; runs that do not count change nothing.  A run that
+        has been folded into the base cannot be told from it any more.
         """
-        base, deltas = self._base_frame(spark), self._deltas_frame(spark)
-        keys = list(self.key)
-        if base is None and deltas is None:
+        now = self._now(spark)
+        gone = set(runs).intersection(self.applied_runs(spark))
+        if not gone:
+            return
+        left = [d | {"runs": [r for r in d["runs"] if r not in gone]} for d in now.content["deliveries"]]
+        versions.commit(spark, self.path, {"base": now.content["base"], "deliveries": [d for d in left if d["runs"]]}, now)
+
+    def _parts(self, spark: SparkSession, content: dict) -> tuple[DataFrame | None, DataFrame | None]:
+        """The base, and the delivered rows that count besides it."""
+        base = spark.read.parquet(f"{self.path}/{content['base']}") if content["base"] else None
+        parts = []
+        for d in content["deliveries"]:
+            rows = spark.read.parquet(f"{self.path}/{d['data']}")
+            parts.append(rows.where(F.col(RUN).isin(d["runs"])).drop(RUN))
+        return base, reduce(DataFrame.unionByName, parts) if parts else None
+
+    def _rows(self, spark: SparkSession, base: DataFrame | None, delivered: DataFrame | None) -> DataFrame:
+        raise NotImplementedError
+
+    def _state(self, spark: SparkSession, content: dict) -> DataFrame:
+        return self._rows(spark, *self._parts(spark, content))
+
+    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
+        """The table's rows, now or in an earlier version."""
+        now = self._now(spark, version)
+        if now is None:
             raise FileNotFoundError(f"no run has been applied to {self.path}")
-        if deltas is None:
-            return base
-        latest = latest_per_key(deltas, keys, self.order)
-        if base is None:
-            return latest
-        touched = latest.select(*keys)
-        # The touched keys are at most the delta rows, which Parquet counts
-        # from its footers; the keys themselves are counted (an aggregation)
-        # only when the delta rows exceed the limit.
-        if deltas.count() <= BROADCAST_KEYS_MAX or touched.count() <= BROADCAST_KEYS_MAX:
-            touched = F.broadcast(touched)
-        on = reduce(lambda a, b: a & b, [base[k].eqNullSafe(touched[k]) for k in keys])
-        kept = base.join(touched, on, "left_anti")
-        contested = base.join(touched, on, "left_semi")
-        resolved = latest_per_key(contested.unionByName(latest), keys, self.order)
-        return kept.unionByName(resolved)
+        if not now.content["base"] and not now.content["deliveries"]:  # every run was withdrawn
+            first = versions.read(spark, self.path, versions.numbers(spark, self.path)[0])
+            return self._state(spark, first.content).limit(0)
+        return self._state(spark, now.content)
 
     def compact(self, spark: SparkSession) -> int:
-        """Fold every applied run into a new base snapshot; return its row count.
-
-        The new base is complete before it replaces the old one, and the
-        folded deltas are removed only afterwards; a reader in between sees
-        versions twice, which resolves to the same current rows.
-        """
-        folded = self.applied_runs(spark)
-        if not folded:
+        """Fold all runs into a new base; return its row count, -1 if there was nothing to fold."""
+        now = self._now(spark)
+        if now is None or not now.content["deliveries"]:
             return -1
-        rows = files.write_parquet(spark, self.read(spark), self._base()).rows
-        for rid in folded:
-            fs.delete(spark, f"{self._runs()}/{RUN_KEY}={rid}")
+        data = versions.new_data(self.path)
+        rows = files.write_parquet(spark, self._state(spark, now.content), f"{self.path}/{data}").rows
+        versions.commit(spark, self.path, {"base": data, "deliveries": [], "rows": rows}, now)
         return rows
 
 
-def upsert_runs(
-    spark: SparkSession,
-    table: CurrentTable,
-    deliveries: Sequence[tuple[str, str]],
-    *,
-    compact_every: int | None = None,
-    concurrent_writes: int = 8,
-) -> list[tuple[str, int]]:
-    """Apply runs' Parquet deliveries ``(run id, path)`` to ``table`` in the order given.
-
-    With ``compact_every`` the deltas are folded into the base after every so
-    many runs, which bounds the number of folders a read must visit.  Each
-    run's delta is its own folder and the current rows depend only on the
-    versions' order column, not on when a delta was written, so the deltas
-    between two compactions are written up to ``concurrent_writes`` at a
-    time; the table after each compaction is the one applying the runs one
-    by one gives.  Returns ``(run id, rows delivered)`` per run.
+@dataclass(frozen=True)
+class CurrentTable(RunTable):
+    """The latest version of every key: the one with the greatest ``order`` over all runs.
+
+    Exact repeated rows are one version, and versions tied on ``order`` are told
+    apart as in :func:`latest_per_key`, or by the columns of ``ties`` first.
+    Each version of the table knows its row count and how many rows are its
+    run's, found from the keys that the run touched.
+    """
+
+    ties: tuple[str, ...] = ()
+
+    def _latest(self, df: DataFrame) -> DataFrame:
+        return latest_per_key(df, self.key, self.order, ties=self.ties)
+
+    def _rows(self, spark: SparkSession, base: DataFrame | None, delivered: DataFrame | None) -> DataFrame:
+        """The base with newer versions put in, and new keys added.
+
+        The base is read in full once, and its key columns once more to tell
+        new keys from known ones.  Latest delivered versions are broadcast up
+        to ``BROADCAST_KEYS_MAX`` of them, so the base is not shuffled.
+        """
+        if delivered is None:
+            return base
+        latest = self._latest(delivered)
+        if base is None:
+            return latest
+        few = delivered.count() <= BROADCAST_KEYS_MAX or latest.select(*self.key).count() <= BROADCAST_KEYS_MAX
+        small = F.broadcast if few else (lambda df: df)
+        new, known = _renamed(latest, "_new_"), base.select(*self.key)
+        columns = base.columns
+        rank = version_rank(base, self.key, self.order, self.ties)
+        newer = F.struct(*[F.col(f"`_new_{c}`").alias(c) for c in rank]) > F.struct(*[F.col(f"`{c}`") for c in rank])
+        matched = base.withColumn("_base", F.lit(True)).join(small(new.withColumn("_found", F.lit(True))), _same_key(base, new, self.key, "_new_"), "left")
+        use_new = F.col("_found").isNotNull() & newer
+        resolved = matched.select(*[F.when(use_new, F.col(f"`_new_{c}`")).otherwise(F.col(f"`{c}`")).alias(c) for c in columns])
+        touched = _renamed(known.join(small(new), _same_key(known, new, self.key, "_new_"), "left_semi"), "_old_")
+        added = latest.join(small(touched), _same_key(latest, touched, self.key, "_old_"), "left_anti")
+        return resolved.unionByName(added.select(*columns))
+
+    def _facts(self, spark: SparkSession, content: dict, runs: list[str], stored: DataFrame) -> dict[str, dict]:
+        delivered = {run: f["delivered"] for run, f in super()._facts(spark, content, runs, stored).items()}
+        before = [d | {"runs": [r for r in d["runs"] if r not in runs]} for d in content["deliveries"]]
+        earlier = {"base": content["base"], "deliveries": [d for d in before if d["runs"]]}
+        known = self._state(spark, earlier) if earlier["base"] or earlier["deliveries"] else None
+        if earlier["deliveries"] == content["deliveries"] and "rows" in content:
+            total = content["rows"]
+        else:  # a run is applied again, or others were withdrawn: count what is left
+            total = known.count() if known is not None else 0
+
+        rank = version_rank(stored.drop(RUN), self.key, self.order, self.ties)
+        version = F.struct(*[F.col(f"`{c}`") for c in rank])
+        place = F.create_map(*[F.lit(x) for i, run in enumerate(runs) for x in (run, i)])[F.col(RUN)]
+        best = stored.groupBy(*self.key, place.alias("_no")).agg(F.max(version).alias("_best"))
+        if known is not None:
+            keys = _renamed(stored.select(*self.key).distinct(), "_new_")
+            touched = known.join(keys, _same_key(known, keys, self.key, "_new_"), "left_semi")
+            best = best.unionByName(touched.select(*self.key, F.lit(-1).alias("_no"), version.alias("_best")))
+        # A key has one row for each run here, however often a run repeats it.
+        so_far = Window.partitionBy(*self.key).orderBy("_no").rowsBetween(Window.unboundedPreceding, -1)
+        seen = best.withColumn("_seen", F.max("_best").over(so_far)).where("_no >= 0")
+        new = F.col("_seen").isNull()
+        per_run = seen.groupBy("_no").agg(F.count_if(new).alias("new"), F.count_if(new | (F.col("_best") >= F.col("_seen"))).alias("own"))
+        found = {r["_no"]: r for r in per_run.collect()}
+        facts = {}
+        for i, run in enumerate(runs):
+            total += found[i]["new"] if i in found else 0
+            facts[run] = {"delivered": delivered[run], "rows": total, "run_rows": found[i]["own"] if i in found else 0}
+        return facts
+
+    def states(self, spark: SparkSession) -> list[tuple[str, int, int]]:
+        """``(run id, rows right after it, rows that are its own)`` for every run applied, in order."""
+        found = [versions.read(spark, self.path, n).content for n in versions.numbers(spark, self.path)]
+        return [(c["run"], c["rows"], c["run_rows"]) for c in found if "run" in c]
+
+
+@dataclass(frozen=True)
+class HistoryTable(RunTable):
+    """Every delivered version of every key, with the time span in which it held.
+
+    A version holds from its ``order`` time (``valid_from``) to the key's next
+    later one among all delivered versions (``valid_to``, null for the latest).
+    Versions that differ only in ``stamp``, the column that names the run, are
+    one, as the first run delivered it.  A late version splits the span it falls
+    into.  Spans are stored in the base and worked out anew only for the keys
+    that later runs touched.
     """
-    deliveries = list(deliveries)
-    if not deliveries:
-        return []
-    schema = spark.read.parquet(deliveries[0][1]).schema
-    step = compact_every or len(deliveries)
-
-    def apply(item: tuple[str, str]) -> tuple[str, int]:
-        rid, path = item
-        return rid, table.apply_run(spark, rid, spark.read.schema(schema).parquet(path))
-
-    applied: list[tuple[str, int]] = []
-    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
-        for start in range(0, len(deliveries), step):
-            applied.extend(pool.map(apply, deliveries[start:start + step]))
-            if compact_every and start + step <= len(deliveries):
-                table.compact(spark)
-    return applied
+
+    stamp: str = "load_date"
+
+    def _rows(self, spark: SparkSession, base: DataFrame | None, delivered: DataFrame | None) -> DataFrame:
+        if delivered is None:
+            return base
+        plain = delivered.withColumnRenamed(self.order, "valid_from")
+        kept = None
+        if base is not None:
+            touched = _renamed(plain.select(*self.key).distinct(), "_new_")
+            same = _same_key(base, touched, self.key, "_new_")
+            kept = base.join(touched, same, "left_anti")
+            plain = plain.unionByName(base.join(touched, same, "left_semi").select(*plain.columns))
+        distinct = [c for c in plain.columns if c != self.stamp]
+        found = plain.groupBy(*distinct).agg(F.min(self.stamp).alias(self.stamp))
+        # The next later time is the previous one in falling order; no key is gathered in one task.
+        falling = F.expr("-timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', valid_from)")
+        times = found.select(*self.key, "valid_from").distinct().withColumn("_falling", falling)
+        spans = _renamed(previous_within_key(spark, times, list(self.key), "_falling", ["valid_from"]).drop("_falling"), "_s_")
+        on = _same_key(found, spans, self.key, "_s_") & (found["valid_from"] == spans["_s_valid_from"])
+        columns = [*[c for c in distinct if c != "valid_from"], "valid_from", F.col("_s_prev_valid_from").alias("valid_to"), self.stamp]
+        rows = found.join(spans, on).select(*columns)
+        return rows if kept is None else kept.unionByName(rows)
 
 
 def daily_deliveries(

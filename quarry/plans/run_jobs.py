@@ -9,6 +9,7 @@ what was delivered, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from quarry.functions.runs import RunContext
 from quarry.operators.extract import extract_frame
 from quarry.plans import jobs
 from quarry.plans.backfill import backfill_daily
+from quarry.plans.history import CurrentTable, HistoryTable
 from quarry.session import new_work_dir
 from quarry.sinks import delivery, files, fs, manifest
 from quarry.sources.tables import FolderSource
@@ -117,17 +119,24 @@ def _daily_job(source_name: str, table: str, columns_query: str, date_column: st
     return JobSpec(src, (TableSpec(0, 1, table, columns_query, (), date_column),))
 
 
-def _upsert_daily_runs(
-    spark: SparkSession, data_dir: str, job: JobSpec, table: str, key: str, order: str, first: dt.date, last: dt.date,
-) -> DataFrame:
-    """Daily extracts of ``table`` for every run day, applied in run order to one current table."""
-    from quarry.plans.history import CurrentTable, upsert_runs
-
+def _apply_daily_runs(spark: SparkSession, data_dir: str, table, first: dt.date, last: dt.date, name: str, columns: str):
+    """Daily extracts of table ``name`` by its version time, for every run day, applied in run order to a stored table."""
     root = new_work_dir(spark, "upsert")
-    runs = backfill_daily(spark, job, table, first, last, FolderSource(data_dir), datadir=root)
-    current = CurrentTable(f"{root}/current/{table}", (key,), order)
-    upsert_runs(spark, current, [(r.run.run_id, r.outputs[0].path) for r in runs], compact_every=30)
-    return current.read(spark)
+    job = _daily_job(name, name, columns, f"DATE({table.order})")
+    runs = backfill_daily(spark, job, name, first, last, FolderSource(data_dir), datadir=root)
+    table = replace(table, path=f"{root}/stored/{name}")
+    table.apply_runs(spark, [(r.run.run_id, r.outputs[0].path) for r in runs])
+    return table
+
+
+def _ledger_runs(spark: SparkSession, data_dir: str, ties: tuple[str, ...] = ()) -> CurrentTable:
+    return _apply_daily_runs(
+        spark, data_dir, CurrentTable("", ("entry_id",), "loaded_at", ties), dt.date(2024, 1, 2), dt.date(2024, 5, 1),
+        "src_ledger", "entry_id, account_code, amount, booked_at, loaded_at",
+    )
+
+
+_ACCOUNT_RUNS = dt.date(2024, 1, 2), dt.date(2024, 4, 1), "src_accounts", "account_code, account_name, status, updated_at"
 
 
 def upsert_ledger_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,16 +146,31 @@ def upsert_ledger_current(spark: SparkSession, data_dir: str) -> DataFrame:
     entry keeps the delivered version with the latest ``loaded_at``, stamped
     with the run that delivered it.
     """
-    job = _daily_job("Ledger", "src_ledger", "entry_id, account_code, amount, booked_at, loaded_at", "DATE(loaded_at)")
-    return _upsert_daily_runs(spark, data_dir, job, "src_ledger", "entry_id", "loaded_at", dt.date(2024, 1, 2), dt.date(2024, 5, 1))
+    return _ledger_runs(spark, data_dir).read(spark)
+
+
+def upsert_ledger_runs_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored current ledger's state right after each daily run: its rows, and those that the run delivered."""
+    states = _ledger_runs(spark, data_dir).states(spark)
+    return spark.createDataFrame(states, "run_id string, row_count bigint, run_rows bigint")
+
+
+def withdraw_ledger_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored current ledger after the runs made on Mondays were taken back out."""
+    table = _ledger_runs(spark, data_dir, ties=("amount", "booked_at", "account_code"))
+    mondays = [r for r in table.applied_runs(spark) if dt.datetime.strptime(r[:8], "%Y%m%d").weekday() == 0]
+    table.withdraw_runs(spark, mondays)
+    return table.read(spark)
 
 
 def merge_run_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current accounts after daily runs 2024-01-02..2024-04-01 on ``DATE(updated_at)``, applied in run order."""
-    job = _daily_job("Accounts", "src_accounts", "account_code, account_name, status, updated_at", "DATE(updated_at)")
-    return _upsert_daily_runs(
-        spark, data_dir, job, "src_accounts", "account_code", "updated_at", dt.date(2024, 1, 2), dt.date(2024, 4, 1)
-    )
+    return _apply_daily_runs(spark, data_dir, CurrentTable("", ("account_code",), "updated_at"), *_ACCOUNT_RUNS).read(spark)
+
+
+def keep_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account version that the same runs delivered, with the time span in which it held."""
+    return _apply_daily_runs(spark, data_dir, HistoryTable("", ("account_code",), "updated_at"), *_ACCOUNT_RUNS).read(spark)
 
 
 _LATE_FIRST, _LATE_LAST = dt.date(2024, 1, 2), dt.date(2024, 4, 1)
@@ -531,6 +555,45 @@ SELECT account_code, account_name, status, updated_at, load_date FROM (
 WHERE rn = 1
 """
 
+# After each run: the keys delivered so far, and those that the run delivered.
+# A run's rows are loaded on one day, so they are later than all earlier runs'.
+UPSERT_LEDGER_RUNS_IN_ORDER_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2024-01-02', DATE '2024-05-01', INTERVAL 1 DAY) t(d)),
+delivered AS (
+  SELECT DISTINCT entry_id, CAST(loaded_at AS DATE) + 1 AS day FROM src_ledger
+  WHERE CAST(loaded_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-04-30'),
+first_seen AS (SELECT entry_id, min(day) AS day FROM delivered GROUP BY entry_id)
+SELECT strftime(day, '%Y%m%d') || '_023000' AS run_id,
+       (SELECT count(*) FROM first_seen f WHERE f.day <= days.day) AS row_count,
+       (SELECT count(*) FROM delivered d WHERE d.day = days.day) AS run_rows
+FROM days
+"""
+
+WITHDRAW_LEDGER_RUNS_SQL = """
+WITH delivered AS (
+  SELECT DISTINCT entry_id, account_code, amount, booked_at, loaded_at,
+         strftime(CAST(loaded_at AS DATE) + 1, '%Y-%m-%d') || 'T02:30:00.000000' AS load_date
+  FROM src_ledger
+  WHERE CAST(loaded_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-04-30' AND dayofweek(CAST(loaded_at AS DATE) + 1) <> 1
+)
+SELECT entry_id, account_code, amount, booked_at, loaded_at, load_date FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY entry_id
+    ORDER BY loaded_at DESC, amount DESC NULLS LAST, booked_at DESC NULLS LAST, account_code DESC NULLS LAST) AS rn
+  FROM delivered)
+WHERE rn = 1
+"""
+
+KEEP_ACCOUNT_HISTORY_SQL = """
+WITH delivered AS (
+  SELECT DISTINCT account_code, account_name, status, updated_at FROM src_accounts
+  WHERE CAST(updated_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31')
+SELECT account_code, account_name, status, updated_at AS valid_from,
+       (SELECT min(l.updated_at) FROM delivered l WHERE l.account_code = d.account_code AND l.updated_at > d.updated_at) AS valid_to,
+       strftime(CAST(updated_at AS DATE) + 1, '%Y-%m-%d') || 'T02:30:00.000000' AS load_date
+FROM delivered d
+"""
+
 SINK_PARQUET_SQL = f"SELECT *, {_STAMP} AS load_date FROM src_ledger"
 
 

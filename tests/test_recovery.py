@@ -5,7 +5,7 @@ import os
 import pytest
 
 from quarry.plans.history import CurrentTable
-from quarry.sinks import files, fs
+from quarry.sinks import files, fs, versions
 from quarry.streaming.incremental import read_incremental_output, start_incremental_extract
 
 
@@ -86,3 +86,37 @@ def test_stream_batches_without_times_and_leftover_staging(spark, out_dir):
     # What a write leaves that is killed before its rename.
     numbers(spark, 7).write.parquet(fs.staging_path(f"{out_dir}/out/batches", "batch_id=1"))
     assert sorted(r.k for r in read_incremental_output(spark, f"{out_dir}/out").collect()) == [1, 2]
+
+
+def test_readers_between_all_steps_of_a_writer(spark, out_dir, monkeypatch):
+    """A reader before every file-system step sees the old or the new rows, and disturbs nothing."""
+    table = CurrentTable(f"{out_dir}/t", ("k",), "version")
+    table.apply_run(spark, "a", numbers(spark, *range(10)))
+    seen, reading = [], [False]
+
+    def watched(step):
+        def run(*args):
+            if not reading[0]:
+                reading[0] = True
+                seen.append(table.read(spark).count())
+                reading[0] = False
+            return step(*args)
+
+        return run
+
+    for name in ("rename", "delete", "mkdirs", "write_small_text"):
+        monkeypatch.setattr(fs, name, watched(getattr(fs, name)))
+    table.apply_run(spark, "b", numbers(spark, *range(8, 15)))
+    table.compact(spark)
+    table.apply_run(spark, "c", numbers(spark, 15))
+    monkeypatch.undo()
+    assert len(seen) >= 9 and seen == sorted(seen) and set(seen) == {10, 15}
+    assert table.read(spark).count() == 16
+
+
+def test_a_second_writer_is_refused(spark, out_dir):
+    before = versions.commit(spark, f"{out_dir}/t", {"rows": 1}, None)
+    versions.commit(spark, f"{out_dir}/t", {"rows": 2}, before)
+    with pytest.raises(versions.ConcurrentChange):
+        versions.commit(spark, f"{out_dir}/t", {"rows": 3}, before)
+    assert versions.current(spark, f"{out_dir}/t").content == {"rows": 2}
