@@ -150,7 +150,7 @@ def backfill_days(
         else:
             rows = files.write_parquet(spark, empty, path).rows
         name = run.output_name(source.source_name, entry.table_name)
-        manifest.record_output(spark, folder, name, rows)
+        manifest.record_output(spark, folder, name, rows, path)
         summary = manifest.render_summary(spark, folder, run.summary_name(source.source_name))
         return RunResult(run, folder, summary, (OutputRecord(name, path, rows),))
 

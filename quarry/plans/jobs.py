@@ -182,7 +182,7 @@ def extract_entries(
         except Exception as e:
             failure = failure or e
     for o in outputs:
-        manifest.record_output(spark, folder, o.filename, o.row_count)
+        manifest.record_output(spark, folder, o.filename, o.row_count, o.path)
     summary = manifest.render_summary(spark, folder, run.summary_name(source.source_name))
     if failure is not None:
         raise failure

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import previous_within_key
+from quarry.sinks.manifest import DeliveryBlocked
 
 # A well-formed line: a name with no '|' or white space, one '|', ASCII digits.
 # '\z' is the true end of the text (Java's '$' also matches before a final LF).
@@ -160,10 +161,6 @@ def reconcile(lines: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-class DeliveryBlocked(RuntimeError):
-    """A run whose manifest and shards disagree must not be delivered."""
-
-
 def deliverable_runs(reconciliation: DataFrame) -> DataFrame:
     """Run folders whose every reconciled output has status ``match``: ``run_folder, outputs``."""
     return reconciliation.groupBy("run_folder").agg(

@@ -70,6 +70,6 @@ def extract_sharded(
     output = write_shards(
         spark, df, folder, run.output_name(source.source_name, entry.table_name), max_rows_per_shard=max_rows_per_shard
     )
-    manifest.record_output(spark, folder, output.filename, output.row_count)
+    manifest.record_output(spark, folder, output.filename, output.row_count, output.path)
     summary = manifest.render_summary(spark, folder, run.summary_name(source.source_name))
     return RunResult(run, folder, summary, (output,))

@@ -10,6 +10,9 @@
   its own task, streaming member files from storage, into a staging folder.
   Once all are closed they replace the run's earlier volumes as one set.
   Tasks return the member index.
+
+Both deliveries first hold the run against the records made when its outputs
+were written, and refuse it if a file is missing or a count was changed.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from quarry.sinks import files, fs
+from quarry.sinks import files, fs, manifest
 
 # Volumes are cut at about this many bytes of member data.
 DEFAULT_VOLUME_BYTES = 256 * 1024 * 1024
@@ -60,6 +63,7 @@ def deliver_compressed(
     raw = f"{datadir}/raw/{folder_name}"
     if not fs.exists(spark, raw):
         raise FileNotFoundError(raw)
+    manifest.assert_intact(spark, raw)
     out = f"{datadir}/outbound/{folder_name}"
     fs.mkdirs(spark, out)
     for name, fmt, sep in outputs:
@@ -127,6 +131,7 @@ def archive_run(
     raw = f"{datadir}/raw/{folder_name}"
     if not fs.exists(spark, raw):
         raise FileNotFoundError(raw)
+    manifest.assert_intact(spark, raw)
     out = f"{datadir}/outbound"
     fs.mkdirs(spark, out)
     volumes = []

@@ -63,6 +63,22 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def move_file(spark: SparkSession, src: str, dst: str, *, replace: bool = True) -> None:
+    """Move a file into place in one step; readers see the earlier ``dst`` or the new one.
+
+    Without ``replace`` an existing ``dst`` stays and the move fails.
+    """
+    h = _session_handles(spark)
+    contexts = spark._jvm.org.apache.hadoop.fs.FileContext
+    kinds = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(kinds, 1)
+    options[0] = kinds.OVERWRITE if replace else kinds.NONE
+    target = _path(spark, dst)
+    contexts.getFileContext(_fs(spark, dst).makeQualified(target).toUri(), h["conf"]).rename(
+        _fs(spark, src).makeQualified(_path(spark, src)), _fs(spark, dst).makeQualified(target), options
+    )
+
+
 def delete(spark: SparkSession, p: str) -> None:
     _fs(spark, p).delete(_path(spark, p), True)
 
@@ -146,13 +162,11 @@ def publish_single_part(spark: SparkSession, staged_dir: str, final_file: str) -
     parts = [n for n in list_names(spark, staged_dir) if not n.startswith(("_", "."))]
     if len(parts) != 1:
         raise OSError(f"expected one part in {staged_dir}, found {parts}")
-    if exists(spark, final_file):
-        delete(spark, final_file)
-    rename(spark, f"{staged_dir}/{parts[0]}", final_file)
+    move_file(spark, f"{staged_dir}/{parts[0]}", final_file)
     delete(spark, staged_dir)
 
 
-def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+def write_small_text(spark: SparkSession, path: str, text: str, *, replace: bool = True) -> None:
     """Write a small metadata file (a manifest line, a summary) atomically.
 
     The text goes to a hidden temporary name first and is renamed into place,
@@ -166,9 +180,7 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fsys.exists(_path(spark, path)):
-        fsys.delete(_path(spark, path), False)
-    rename(spark, tmp, path)
+    move_file(spark, tmp, path, replace=replace)
 
 
 def read_small_text(spark: SparkSession, path: str) -> str:

@@ -18,6 +18,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from quarry.sinks import fs
@@ -67,11 +68,13 @@ def new_data(table: str) -> str:
 def commit(spark: SparkSession, table: str, content: dict, after: Version | None) -> Version:
     """Make ``content`` the table, if ``after`` still is; the data that it names must be complete."""
     number = after.number + 1 if after else 1
-    path = _file(table, number)
-    if fs.exists(spark, path):
-        raise ConcurrentChange(f"{table} has a version {number} already")
     fs.mkdirs(spark, f"{table}/{VERSIONS}")
-    fs.write_small_text(spark, path, json.dumps(content))
+    try:
+        fs.write_small_text(spark, _file(table, number), json.dumps(content), replace=False)
+    except Py4JJavaError as e:
+        if "FileAlreadyExists" in str(e.java_exception):
+            raise ConcurrentChange(f"{table} has a version {number} already") from e
+        raise
     return Version(number, content)
 
 

@@ -7,10 +7,11 @@ rows:
 * :func:`start_incremental_extract`: every micro-batch is extracted like a
   run: the select list is applied, the batch is stamped with its run
   timestamp (the latest arrival time in the batch, or that of the
-  delivery if no row has one) and written to its own
-  folder ``batch_id=<n>``, published by rename.  A batch that is repeated
-  after a failure has the same id and the same rows, and replaces its own
-  folder, so each row is delivered once.  Each batch records a manifest line.
+  delivery if no row has one) and written to a data folder of its own, which
+  the output's next version names (see :mod:`quarry.sinks.versions`).  A batch
+  that is repeated after a failure has the same id and the same rows, and takes
+  the place of its first delivery, so each row is delivered once and readers
+  never see half a batch.  The summary file has a line for each batch.
 * :func:`start_daily_slices`: rows go to the slice of their booking day,
   one folder per day, whenever they arrive; a late row joins its day's
   folder.  The file sink's commit log makes each row appear once.
@@ -27,9 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.runs import RunContext
 from quarry.operators.extract import project_select_list, stamp_load_date
-from quarry.sinks import files, fs, manifest
-
-BATCHES = "batches"
+from quarry.sinks import files, fs, versions
 
 
 def _batch_writer(columns_query: str, alias: str, time_column: str, output_root: str, output_prefix: str):
@@ -44,9 +43,14 @@ def _batch_writer(columns_query: str, alias: str, time_column: str, output_root:
                 latest = dt.datetime.now(dt.timezone.utc)
             run = RunContext.of(latest.strftime("%Y-%m-%dT%H:%M:%S.%f"))
             out = stamp_load_date(project_select_list(spark, batch, columns_query, alias=alias), run.rundate)
-            res = files.write_parquet(spark, out, f"{output_root}/{BATCHES}/batch_id={batch_id}")
-            manifest.record_output(spark, output_root, f"{output_prefix}_{run.run_id}_B{batch_id:06d}", res.rows)
-            manifest.render_summary(spark, output_root, f"SUMMARY_{output_prefix}.txt")
+            data = versions.new_data(output_root)
+            res = files.write_parquet(spark, out, f"{output_root}/{data}")
+            now = versions.current(spark, output_root)
+            done = [b for b in now.content["batches"] if b["batch"] != batch_id] if now else []
+            done.append({"batch": batch_id, "data": data, "name": f"{output_prefix}_{run.run_id}_B{batch_id:06d}", "rows": res.rows})
+            versions.commit(spark, output_root, {"batches": done}, now)
+            lines = "".join(f"{b['name']}|{b['rows']}\n" for b in done)
+            fs.write_small_text(spark, f"{output_root}/SUMMARY_{output_prefix}.txt", lines)
         finally:
             batch.unpersist()
 
@@ -73,9 +77,11 @@ def start_incremental_extract(
 
 
 def read_incremental_output(spark: SparkSession, output_root: str) -> DataFrame:
-    """Everything the continuous extract delivered, without the batch column."""
-    fs.restore(spark, f"{output_root}/{BATCHES}")
-    return spark.read.parquet(f"{output_root}/{BATCHES}").drop("batch_id")
+    """Everything the continuous extract has delivered by now."""
+    now = versions.current(spark, output_root)
+    if now is None:
+        raise FileNotFoundError(f"no batch has been delivered to {output_root}")
+    return spark.read.parquet(*[f"{output_root}/{b['data']}" for b in now.content["batches"]])
 
 
 def start_daily_slices(

@@ -15,24 +15,32 @@ def numbers(spark, *values):
 
 @pytest.fixture()
 def stop_at(monkeypatch):
-    """Make the n-th rename of a call die, as a killed program would: nothing is put back."""
+    """Make the n-th move of a call die, as a killed program would: nothing is put back."""
 
     class Killed(BaseException):
         pass
 
-    rename = fs.rename
+    moves = {"rename": fs.rename, "move_file": fs.move_file}
 
     def arm(n):
         left = [n]
 
-        def dying(spark, src, dst):
-            left[0] -= 1
-            if left[0] == 0:
-                raise Killed
-            rename(spark, src, dst)
+        def dying(move):
+            def run(*args, **options):
+                left[0] -= 1
+                if left[0] == 0:
+                    raise Killed
+                move(*args, **options)
 
-        monkeypatch.setattr(fs, "rename", dying)
-        return Killed, lambda: monkeypatch.setattr(fs, "rename", rename)
+            return run
+
+        def heal():
+            for name, move in moves.items():
+                monkeypatch.setattr(fs, name, move)
+
+        for name, move in moves.items():
+            monkeypatch.setattr(fs, name, dying(move))
+        return Killed, heal
 
     return arm
 
@@ -84,7 +92,7 @@ def test_stream_batches_without_times_and_leftover_staging(spark, out_dir):
         stream, "k", f"{out_dir}/out", f"{out_dir}/ckpt", table_alias="t", time_column="at", output_prefix="T"
     ).awaitTermination()
     # What a write leaves that is killed before its rename.
-    numbers(spark, 7).write.parquet(fs.staging_path(f"{out_dir}/out/batches", "batch_id=1"))
+    numbers(spark, 7).write.parquet(f"{out_dir}/out/{versions.new_data(out_dir)}")
     assert sorted(r.k for r in read_incremental_output(spark, f"{out_dir}/out").collect()) == [1, 2]
 
 
@@ -95,16 +103,16 @@ def test_readers_between_all_steps_of_a_writer(spark, out_dir, monkeypatch):
     seen, reading = [], [False]
 
     def watched(step):
-        def run(*args):
+        def run(*args, **options):
             if not reading[0]:
                 reading[0] = True
                 seen.append(table.read(spark).count())
                 reading[0] = False
-            return step(*args)
+            return step(*args, **options)
 
         return run
 
-    for name in ("rename", "delete", "mkdirs", "write_small_text"):
+    for name in ("rename", "move_file", "delete", "mkdirs", "write_small_text"):
         monkeypatch.setattr(fs, name, watched(getattr(fs, name)))
     table.apply_run(spark, "b", numbers(spark, *range(8, 15)))
     table.compact(spark)
