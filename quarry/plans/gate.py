@@ -10,7 +10,11 @@ reconciles them with :func:`quarry.plans.manifests.reconcile`, and packages
 the run with :func:`quarry.sinks.delivery.archive_run` only when every
 output has status ``match``.
 
-The gate is meant for runs of the distributed engine, whose outputs are
+:func:`package_finished` does the same for many finished runs of any kind, by
+the records made when their outputs were written; a damaged run never holds
+back another.
+
+The shard gate is meant for runs of the distributed engine, whose outputs are
 named shards ``<OUT>-NNNNN-of-MMMMM.parquet`` (so a missing shard shows).
 Outputs with no such shards (text files, typed Parquet part files) cannot be
 checked this way; a run of them is not packaged.
@@ -18,6 +22,7 @@ checked this way; a run of them is not packaged.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +30,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.manifests import DeliveryBlocked, assert_deliverable, reconcile
 from quarry.session import work_root
-from quarry.sinks import delivery, fs
+from quarry.sinks import delivery, fs, manifest
 
 PARQUET = ".parquet"
 
@@ -125,3 +130,28 @@ def package_if_reconciled(
     except DeliveryBlocked as e:
         return GateResult(rec, None, str(e))
     return GateResult(rec, delivery.archive_run(spark, datadir, folder_name, **archive_options), None)
+
+
+@dataclass(frozen=True)
+class FinishedRun:
+    """A run that was asked to leave: the state of its outputs, and its package unless it was refused."""
+
+    datadir: str
+    folder_name: str
+    outputs: list[manifest.OutputState]
+    archive: delivery.Archive | None
+
+
+def package_finished(spark: SparkSession, runs: list[tuple[str, str]], *, concurrent_runs: int = 4) -> list[FinishedRun]:
+    """Package each run ``(datadir, folder name)`` whose outputs are all as they were written."""
+
+    def package(run: tuple[str, str]) -> FinishedRun:
+        datadir, folder = run
+        outputs = manifest.check_run(spark, f"{datadir}/raw/{folder}")
+        try:
+            return FinishedRun(datadir, folder, outputs, delivery.archive_run(spark, datadir, folder))
+        except DeliveryBlocked:
+            return FinishedRun(datadir, folder, outputs, None)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_runs)) as pool:
+        return list(pool.map(package, runs))

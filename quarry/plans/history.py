@@ -151,11 +151,13 @@ class RunTable:
         stored = spark.read.parquet(f"{self.path}/{data}")
         content = now.content if now else {"base": None, "deliveries": []}
         facts = self._facts(spark, content, runs, stored)
+        states = []
         for i, run in enumerate(runs):
             kept = [d | {"runs": [r for r in d["runs"] if r != run]} for d in content["deliveries"] if d["data"] != data]
             added = {"data": data, "runs": runs[: i + 1]}
             content = {"base": content["base"], "deliveries": [d for d in kept if d["runs"]] + [added], "run": run} | facts[run]
-            now = versions.commit(spark, self.path, content, now)
+            states.append(content)
+        versions.commit_all(spark, self.path, states, now)
         return {run: facts[run]["delivered"] for run in runs}
 
     def _facts(self, spark: SparkSession, content: dict, runs: list[str], stored: DataFrame) -> dict[str, dict]:

@@ -134,9 +134,11 @@ def extract_entries(
     order_key: str | Sequence[str] | None = None,
     max_records_per_file: int | None = DEFAULT_MAX_RECORDS_PER_FILE,
     concurrent_writes: int = 4,
+    checked: bool = False,
 ) -> RunResult:
     """Extract ``entries`` of ``job`` for ``rundate``; the shared core of every job.
 
+    ``checked`` entries have passed the checks of :func:`check_entries` before.
     A source on the distributed engine gets named all-string shards, any other
     typed Parquet or text.
     """
@@ -144,7 +146,8 @@ def extract_entries(
 
     entries = list(entries)
     run = RunContext.of(rundate)
-    check_entries(spark, job, tables_source, entries)
+    if not checked:
+        check_entries(spark, job, tables_source, entries)
     source = job.source
     root = datadir or source.datadir
     if not root:

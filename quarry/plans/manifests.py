@@ -54,8 +54,8 @@ def current_manifest(lines: DataFrame) -> DataFrame:
     )
 
 
-def manifest_count_history(lines: DataFrame) -> DataFrame:
-    """Each output's count per run, with the previous run's count and the change."""
+def counts_by_run(lines: DataFrame) -> DataFrame:
+    """``source, base, run_id, row_count``: each output's count in each of its runs."""
     cur = current_manifest(lines)
     folder = F.regexp_extract("summary_path", MANIFEST_PATH_PATTERN, 1)
     c = cur.withColumn("_folder", folder).where(F.col("summary_path").rlike(MANIFEST_PATH_PATTERN))
@@ -66,7 +66,12 @@ def manifest_count_history(lines: DataFrame) -> DataFrame:
     suffix = F.concat(F.lit("_"), F.col("run_id"))
     c = c.where(F.col("filename").endswith(suffix))
     c = c.withColumn("base", F.expr("substring(filename, 1, length(filename) - length(run_id) - 1)"))
-    per_run = c.groupBy("source", "base", "run_id").agg(F.max("row_count").alias("row_count"))
+    return c.groupBy("source", "base", "run_id").agg(F.max("row_count").alias("row_count"))
+
+
+def manifest_count_history(lines: DataFrame) -> DataFrame:
+    """Each output's count per run, with the previous run's count and the change."""
+    per_run = counts_by_run(lines)
     # The previous run of an output, without sending an output's runs to one task.
     with_prev = previous_within_key(lines.sparkSession, per_run, ["source", "base"], "run_id", ["run_id", "row_count"])
     return with_prev.select(
@@ -75,6 +80,27 @@ def manifest_count_history(lines: DataFrame) -> DataFrame:
     )
 
 
+def undelivered_days(lines: DataFrame) -> DataFrame:
+    """The stretches of days on which a known output is missing from all summary files.
+
+    An output is expected from its own first run day to the last run day of
+    any output of its source.  Each run day looks back to the one before it, so
+    a long history is split over tasks (see ``previous_within_key``); what is
+    left after an output's last run day comes from one small aggregate.
+    """
+    digits = F.col("run_id")
+    day = F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2)).try_cast("date")
+    key = ["source", "base"]
+    days = counts_by_run(lines).select(*key, day.alias("day")).where("day IS NOT NULL").distinct()
+    steps = previous_within_key(lines.sparkSession, days, key, "day", ["day"])
+    inner = steps.select(*key, F.date_add("prev_day", 1).alias("first_day"), F.date_sub("day", 1).alias("last_day"))
+    last = days.groupBy(*key).agg(F.max("day").alias("day"))
+    newest = last.groupBy("source").agg(F.max("day").alias("newest"))
+    tail = last.join(newest, "source").select(*key, F.date_add("day", 1).alias("first_day"), F.col("newest").alias("last_day"))
+    gaps = inner.unionByName(tail).where(F.col("first_day") <= F.col("last_day"))
+    return gaps.select("*", (F.datediff("last_day", "first_day") + 1).cast("bigint").alias("days"))
+
+
 def _second_segment(path: str):
     return F.split(F.col(path), "/").getItem(1)
 

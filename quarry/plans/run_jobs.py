@@ -362,8 +362,12 @@ def package_reconciled_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliver_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spec 106's accounts entry as comma-separated text, delivered gzip-compressed to outbound/."""
+    """Spec 106's accounts entry in full as comma-separated text, delivered gzip-compressed to outbound/.
+
+    The job sets mode, format and separator itself, whatever the specification has.
+    """
     job = _job(spark, data_dir, 106)
+    job = replace(job, source=replace(job.source, extract_type="full", output_format="txt", separator=","))
     root = new_work_dir(spark, "deliver")
     res = jobs.extract_table(spark, job, "src_accounts", RUN, FolderSource(data_dir), datadir=root)
     folder = res.run.folder_name(job.source.source_name)
@@ -372,6 +376,17 @@ def deliver_compressed(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_text(spark, f"{out}/{res.outputs[0].filename}.txt", sep=job.source.separator)
 
 
+def deliver_all_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly run of 2024-01-16 over every specification: what became of each table entry."""
+    from quarry.plans.nightly import deliver_all
+
+    specs, entries = (spark.read.parquet(f"{data_dir}/{t}_specs.parquet") for t in ("source", "table"))
+    done = deliver_all(
+        spark, specs, entries, "2024-01-16T02:30:00.000000", FolderSource(data_dir), datadir=new_work_dir(spark, "nightly"),
+    )
+    return done.drop("reason")
+
+
 def archive_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spec 101's ledger run packed into tar.gz volumes, unpacked, and its output read back."""
     job = _job(spark, data_dir, 101)

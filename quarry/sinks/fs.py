@@ -25,7 +25,7 @@ def _session_handles(spark: SparkSession) -> dict:
     key = id(spark.sparkContext._jsc)
     h = _handles.get(key)
     if h is None:
-        h = {"Path": spark._jvm.org.apache.hadoop.fs.Path, "conf": spark._jsc.hadoopConfiguration(), "fs": {}}
+        h = {"Path": spark._jvm.org.apache.hadoop.fs.Path, "conf": spark._jsc.hadoopConfiguration(), "fs": {}, "moves": {}}
         _handles.clear()
         _handles[key] = h
     return h
@@ -69,14 +69,17 @@ def move_file(spark: SparkSession, src: str, dst: str, *, replace: bool = True)
     Without ``replace`` an existing ``dst`` stays and the move fails.
     """
     h = _session_handles(spark)
-    contexts = spark._jvm.org.apache.hadoop.fs.FileContext
-    kinds = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
-    options = spark.sparkContext._gateway.new_array(kinds, 1)
-    options[0] = kinds.OVERWRITE if replace else kinds.NONE
-    target = _path(spark, dst)
-    contexts.getFileContext(_fs(spark, dst).makeQualified(target).toUri(), h["conf"]).rename(
-        _fs(spark, src).makeQualified(_path(spark, src)), _fs(spark, dst).makeQualified(target), options
-    )
+    root = _root_of(dst)
+    if root not in h["moves"]:
+        kinds = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = []
+        for kind in (kinds.NONE, kinds.OVERWRITE):
+            options.append(spark.sparkContext._gateway.new_array(kinds, 1))
+            options[-1][0] = kind
+        uri = _fs(spark, dst).makeQualified(_path(spark, dst)).toUri()
+        h["moves"][root] = spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(uri, h["conf"]), *options
+    context, keep, overwrite = h["moves"][root]
+    context.rename(_path(spark, src), _path(spark, dst), overwrite if replace else keep)
 
 
 def delete(spark: SparkSession, p: str) -> None:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -25,6 +26,8 @@ from quarry.sinks import fs
 
 VERSIONS = "_versions"
 DATA = "data"
+# Version files written at the same time.
+METADATA_THREADS = 16
 _VERSION_FILE = re.compile(r"(\d{12})\.json")
 
 
@@ -67,15 +70,33 @@ def new_data(table: str) -> str:
 
 def commit(spark: SparkSession, table: str, content: dict, after: Version | None) -> Version:
     """Make ``content`` the table, if ``after`` still is; the data that it names must be complete."""
-    number = after.number + 1 if after else 1
-    fs.mkdirs(spark, f"{table}/{VERSIONS}")
-    try:
-        fs.write_small_text(spark, _file(table, number), json.dumps(content), replace=False)
-    except Py4JJavaError as e:
-        if "FileAlreadyExists" in str(e.java_exception):
-            raise ConcurrentChange(f"{table} has a version {number} already") from e
-        raise
-    return Version(number, content)
+    return commit_all(spark, table, [content], after)
+
+
+def commit_all(spark: SparkSession, table: str, contents: list[dict], after: Version | None) -> Version:
+    """Add states that follow one another, whose data is complete; the last one becomes the table.
+
+    The others are written side by side and come first.  A reader in between
+    sees one of them, and never an earlier one afterwards.
+    """
+    first = after.number + 1 if after else 1
+    if not after:
+        fs.mkdirs(spark, f"{table}/{VERSIONS}")
+
+    def write(i: int) -> None:
+        try:
+            fs.write_small_text(spark, _file(table, first + i), json.dumps(contents[i]), replace=False)
+        except Py4JJavaError as e:
+            if "FileAlreadyExists" in str(e.java_exception):
+                raise ConcurrentChange(f"{table} has a version {first + i} already") from e
+            raise
+
+    last = len(contents) - 1
+    if last:
+        with ThreadPoolExecutor(max_workers=METADATA_THREADS) as pool:
+            list(pool.map(write, range(last)))
+    write(last)
+    return Version(first + last, contents[last])
 
 
 def unused(spark: SparkSession, table: str, counts: set[str]) -> list[str]:

@@ -157,6 +157,20 @@ def load_job_spec(source_specs: DataFrame, table_specs: DataFrame, spec_id: int)
     return JobSpec(source, tuple(_table_from_row(r) for r in entries))
 
 
+def load_job_specs(source_specs: DataFrame, table_specs: DataFrame) -> list[JobSpec]:
+    """Every specification that has a table entry, by id.
+
+    Specifications are configuration, a few entries each, so they are brought
+    to the driver; copies of an entry collapse into one.  Entries whose source
+    is unknown belong to none.
+    """
+    entries: dict[int, list[TableSpec]] = {}
+    for r in table_specs.dropDuplicates(["spec_id", "position"]).orderBy("spec_id", "position").collect():
+        entries.setdefault(r["spec_id"], []).append(_table_from_row(r))
+    sources = {r["spec_id"]: _source_from_row(r) for r in source_specs.collect()}
+    return [JobSpec(sources[i], tuple(found)) for i, found in entries.items() if i in sources]
+
+
 def check_source(source: SourceSpec) -> None:
     """Raise before any job starts when a source-level setting is invalid."""
     problems = source.problems()
