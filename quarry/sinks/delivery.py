@@ -121,6 +121,17 @@ def _write_volume(target: str, members: list[tuple[str, str, int]]) -> None:
 
 def archive_run(
     spark: SparkSession, datadir: str, folder_name: str, *, volume_bytes: int = DEFAULT_VOLUME_BYTES
+) -> Archive:
+    """Pack a finished run with :func:`archive_folder`, if all of its outputs are as they were written."""
+    raw = f"{datadir}/raw/{folder_name}"
+    if not fs.exists(spark, raw):
+        raise FileNotFoundError(raw)
+    manifest.assert_intact(spark, raw)
+    return archive_folder(spark, datadir, folder_name, volume_bytes=volume_bytes)
+
+
+def archive_folder(
+    spark: SparkSession, datadir: str, folder_name: str, *, volume_bytes: int = DEFAULT_VOLUME_BYTES
 ) -> Archive:
     """Pack ``raw/<folder>`` into ``outbound/<folder>-NNNNN-of-MMMMM.tar.gz`` volumes.
 
@@ -131,7 +142,6 @@ def archive_run(
     raw = f"{datadir}/raw/{folder_name}"
     if not fs.exists(spark, raw):
         raise FileNotFoundError(raw)
-    manifest.assert_intact(spark, raw)
     out = f"{datadir}/outbound"
     fs.mkdirs(spark, out)
     volumes = []

@@ -68,11 +68,11 @@ def test_archive_volumes_take_a_task_each_and_replace_the_earlier_set(spark, out
             f.write(str(i) * 1000)
     before = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("archive", "archive")
-    first = delivery.archive_run(spark, out_dir, "R_1", volume_bytes=1000)
+    first = delivery.archive_folder(spark, out_dir, "R_1", volume_bytes=1000)
     stages = [before.getStageInfo(s) for j in before.getJobIdsForGroup("archive") for s in before.getJobInfo(j).stageIds]
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(first.volumes) == 9 and max(s.numTasks for s in stages if s) == 9
-    again = delivery.archive_run(spark, out_dir, "R_1", volume_bytes=5000)
+    again = delivery.archive_folder(spark, out_dir, "R_1", volume_bytes=5000)
     there = sorted(n for n in os.listdir(f"{out_dir}/outbound") if n.endswith(".tar.gz"))
     assert there == sorted(os.path.basename(v) for v in again.volumes) and len(there) == 2
 
