@@ -646,3 +646,38 @@ UNION ALL
 SELECT 'CRM_SRC_ACCOUNTS_20240215_023000', account_code, updated_at, '2024-02-15T02:30:00.000000'
 FROM src_accounts WHERE CAST(updated_at AS DATE) >= DATE '2024-02-14'
 """
+
+
+# Account statements: running columns that the entry's select list names.
+STATEMENT_MAPPING = {
+    "source": {"name": "Statements", "project": "wh", "dataset": "mart", "extract_type": "full"},
+    "tables": [
+        {
+            "name": "src_ledger",
+            "columns_query": "entry_id, account_code, booked_at, amount, balance, week_total, week_max",
+            "running": {
+                "key": "account_code", "order": "booked_at", "days": 7,
+                "totals": {"balance": ("sum", "amount")},
+                "recent": {"week_total": ("sum", "amount"), "week_max": ("max", "amount")},
+            },
+        }
+    ],
+}
+
+
+def extract_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger as account statements: each entry with its account's balance, and the last seven days' total and largest amount."""
+    spec = job_from_mapping(STATEMENT_MAPPING)
+    res = jobs.extract_run(spark, spec, RUN, FolderSource(data_dir), datadir=new_work_dir(spark, "statements"))
+    return spark.read.parquet(res.outputs[0].path)
+
+
+EXTRACT_RUNNING_BALANCE_SQL = """
+SELECT entry_id, account_code, booked_at, amount, sum(amount) OVER upto AS balance,
+       CASE WHEN booked_at IS NULL THEN sum(amount) OVER upto ELSE sum(amount) OVER week END AS week_total,
+       CASE WHEN booked_at IS NULL THEN max(amount) OVER upto ELSE max(amount) OVER week END AS week_max,
+       '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger
+WINDOW upto AS (PARTITION BY account_code ORDER BY booked_at NULLS FIRST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       week AS (PARTITION BY account_code, booked_at IS NULL ORDER BY booked_at RANGE BETWEEN INTERVAL 168 HOURS PRECEDING AND CURRENT ROW)
+"""

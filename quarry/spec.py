@@ -93,9 +93,25 @@ class SourceSpec:
         return out
 
 
+@dataclass(frozen=True)
+class RunningColumns:
+    """Columns computed along time within a key, for a select list to name.
+
+    ``totals`` and ``recent`` map a new column's name to ``(function, column)``,
+    the function being ``sum``, ``count``, ``min`` or ``max``.  Totals cover the
+    key's rows up to each row's time, recent ones those of the last ``days``.
+    """
+
+    key: str
+    order: str
+    totals: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    recent: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    days: int = 7
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """One table entry: source table, select list, header and date expression."""
+    """One table entry: source table, select list, header, date expression and running columns."""
 
     spec_id: int
     position: int
@@ -103,6 +119,7 @@ class TableSpec:
     columns_query: str
     header: tuple[str, ...] = field(default_factory=tuple)
     date_column: str | None = None
+    running: RunningColumns | None = None
 
 
 @dataclass(frozen=True)
@@ -191,7 +208,8 @@ def job_from_mapping(spec: Mapping, spec_id: int = 0) -> JobSpec:
     ``extract_type``, ``date_type`` and ``extract_date``; ``output`` with
     ``format``, ``separator``, ``engine``, ``datadir``, ``bucket`` and
     ``destination``; ``tables``, a list of entries with ``name``,
-    ``columns_query``, ``header`` and ``date_column``.
+    ``columns_query``, ``header``, ``date_column`` and ``running``, the settings
+    of :class:`RunningColumns`.
     """
     unknown = set(spec) - {"environment", "source", "output", "tables"}
     if unknown or not {"source", "tables"} <= set(spec):
@@ -205,7 +223,10 @@ def job_from_mapping(spec: Mapping, spec_id: int = 0) -> JobSpec:
     if strange:
         raise SpecError(f"unknown settings: {sorted(strange)}")
     tables = tuple(
-        TableSpec(spec_id, i, t["name"], t["columns_query"], tuple(t.get("header") or ()), t.get("date_column"))
+        TableSpec(
+            spec_id, i, t["name"], t["columns_query"], tuple(t.get("header") or ()), t.get("date_column"),
+            RunningColumns(**t["running"]) if t.get("running") else None,
+        )
         for i, t in enumerate(spec["tables"], 1)
     )
     return JobSpec(SourceSpec(spec_id=spec_id, **settings), tables)
