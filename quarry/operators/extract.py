@@ -8,8 +8,8 @@ For a table entry and a run, the rows kept are
     [LIMIT 100]                                        -- dev environment only
 
 The predicate is evaluated on the source columns, so it may use columns the
-select list drops or renames.  An entry may also define running columns, computed
-over the rows kept, which its select list names like any other.  Everything is one
+select list drops or renames.  An entry may also define running columns over the
+rows kept, or columns of another table's versions, which its select list names like any other.  Everything is one
 lazy plan: Catalyst pushes
 the predicate and the column choice into the scan, and the whole extract runs
 as a single stage with no shuffle (a capped extract adds one bounded top-k).
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.render import as_text
-from quarry.operators.running import with_running
+from quarry.operators.running import with_added_columns
 from quarry.spec import HEADER_MISMATCH, STAMP_COLLISION, SourceSpec, SpecError, TableSpec
 
 STAMP = "load_date"
@@ -123,9 +123,7 @@ def extract_frame(
     ``run`` is a :class:`~quarry.functions.runs.RunContext`.  ``schema_mode``
     defaults to the source's engine: ``string`` conforms to the header.
     """
-    kept = filter_rows(src, source, table, run.cutoff)
-    if table.running:
-        kept = with_running(kept, table.running)
+    kept = with_added_columns(spark, filter_rows(src, source, table, run.cutoff), table)
     projected = project_select_list(spark, kept, table.columns_query, alias=table.table_name)
     stamped = stamp_load_date(projected, run.rundate)
     if source.dev:

@@ -17,16 +17,19 @@ Rows of one key and moment share their values, as with a ``RANGE`` frame.  Nulls
 among the values are skipped.  Rows without a time come before all others: later
 totals include them, recent values do not, and their own values cover just them.
 Rows without a key are one key.  Nothing runs until the result is used.
+
+The version of a key that held at a row's time is such a total too: the greatest
+of all versions up to then, compared by when they began.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.spec import RunningColumns, SpecError
+from quarry.spec import RunningColumns, SpecError, TableSpec, VersionColumns
 
 _HOUR = 3_600_000_000
 _DAY = 24 * _HOUR
@@ -66,8 +69,8 @@ def with_running(df: DataFrame, spec: RunningColumns) -> DataFrame:
 
     of_moment = [f(F.col(column)).alias(p) for f, (_, _, column, _), p in zip(take, asked, parts)]
     moments = df.groupBy(F.col(spec.key).alias("key"), F.col(spec.order).alias("time")).agg(*of_moment)
-    kinds = dict(moments.dtypes)
-    moments = moments.withColumn("at", _micros(F.col("time"), kinds["time"])).withColumn("within", F.pmod("at", F.lit(_HOUR)))
+    kinds = {f.name: f.dataType for f in moments.schema}
+    moments = moments.withColumn("at", _micros(F.col("time"), kinds["time"].simpleString())).withColumn("within", F.pmod("at", F.lit(_HOUR)))
     moments = moments.withColumn("hour", F.expr(f"(at - within) div {_HOUR}")).drop("at")
 
     hours = moments.groupBy("key", "hour").agg(*(f(p).alias(p) for f, p in zip(merge, parts)))
@@ -100,3 +103,26 @@ def with_running(df: DataFrame, spec: RunningColumns) -> DataFrame:
     same = F.col(f"r.`{spec.key}`").eqNullSafe(F.col("f.key")) & F.col(f"r.`{spec.order}`").eqNullSafe(F.col("f.time"))
     added = [F.col(f"f.{p}").alias(name) for p, (name, *_) in zip(parts, asked)]
     return df.alias("r").join(found.alias("f"), same).select("r.*", *added)
+
+
+def with_versions(df: DataFrame, versions: DataFrame, spec: VersionColumns) -> DataFrame:
+    """``df`` with the values of the version that held at each row's time; null where none did."""
+    clash = {c.lower() for c in df.columns} & {name.lower() for name in spec.values}
+    if clash:
+        raise SpecError(f"version columns: names taken {sorted(clash)}")
+    compared = [F.col(spec.since), *map(F.col, spec.values.values())]
+    version = F.struct(*(c.alias(f"c{i}") for i, c in enumerate(compared)))
+    known = versions.where(F.col(spec.since).isNotNull()).select(spec.key, F.col(spec.since).alias(spec.order), version.alias("_version"))
+    both = df.withColumn("_is_row", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    held = with_running(both, RunningColumns(spec.key, spec.order, totals={"_held": ("max", "_version")}))
+    values = [F.col(f"_held.c{i}").alias(name) for i, name in enumerate(spec.values, 1)]
+    return held.where("_is_row").select(*(F.col(f"`{c}`") for c in df.columns), *values)
+
+
+def with_added_columns(spark: SparkSession, df: DataFrame, entry: TableSpec) -> DataFrame:
+    """``df`` with the columns that an entry defines for its select list; other tables are views by their names."""
+    if entry.running:
+        df = with_running(df, entry.running)
+    if entry.versions:
+        df = with_versions(df, spark.table(entry.versions.table), entry.versions)
+    return df

@@ -681,3 +681,37 @@ FROM src_ledger
 WINDOW upto AS (PARTITION BY account_code ORDER BY booked_at NULLS FIRST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
        week AS (PARTITION BY account_code, booked_at IS NULL ORDER BY booked_at RANGE BETWEEN INTERVAL 168 HOURS PRECEDING AND CURRENT ROW)
 """
+
+
+# Each ledger entry with the account's name and status as they were when it was booked.
+LEDGER_WITH_ACCOUNTS_MAPPING = {
+    "source": {"name": "Accounts", "project": "wh", "dataset": "mart", "extract_type": "full"},
+    "tables": [
+        {
+            "name": "src_ledger",
+            "columns_query": "entry_id, account_code, amount, booked_at, account_name, status, valid_from",
+            "versions": {
+                "table": "src_accounts", "key": "account_code", "order": "booked_at", "since": "updated_at",
+                "values": {"account_name": "account_name", "status": "status", "valid_from": "updated_at"},
+            },
+        }
+    ],
+}
+
+
+def extract_ledger_with_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger with the account version that held at each entry's booking time."""
+    spec = job_from_mapping(LEDGER_WITH_ACCOUNTS_MAPPING)
+    res = jobs.extract_run(spark, spec, RUN, FolderSource(data_dir), datadir=new_work_dir(spark, "ledger-accounts"))
+    return spark.read.parquet(res.outputs[0].path)
+
+
+EXTRACT_LEDGER_WITH_ACCOUNTS_SQL = """
+WITH versions AS (
+  SELECT account_code, account_name, status, updated_at FROM src_accounts WHERE updated_at IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY account_code, updated_at ORDER BY account_name DESC NULLS LAST, status DESC NULLS LAST) = 1)
+SELECT l.entry_id, l.account_code, l.amount, l.booked_at, v.account_name, v.status, v.updated_at AS valid_from,
+       '2024-02-15T02:30:00.000000' AS load_date
+FROM src_ledger l ASOF LEFT JOIN versions v ON l.account_code = v.account_code AND l.booked_at >= v.updated_at
+"""

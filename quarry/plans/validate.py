@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from quarry.operators.running import with_running
+from quarry.operators.running import with_added_columns
 from quarry.spec import (
     BAD_DATE_COLUMN, BAD_DATE_TYPE, BAD_ENGINE, BAD_EXTRACT_TYPE, BAD_FORMAT, BAD_SELECT_LIST, BAD_SEPARATOR,
     DATE_TYPES, DUPLICATE_ENTRY, ENGINES, EXTRACT_TYPES, HEADER_MISMATCH, OUTPUT_FORMATS, STAMP_COLLISION,
@@ -69,7 +69,7 @@ def entry_problems(spark: SparkSession, tables_source, source: SourceSpec, entri
         view = f"quarry_schema_{uuid.uuid4().hex}"
         columns = tables_source.table(spark, entry.table_name).limit(0)
         try:
-            (with_running(columns, entry.running) if entry.running else columns).createOrReplaceTempView(view)
+            with_added_columns(spark, columns, entry).createOrReplaceTempView(view)
         except (*_ANALYSIS_ERRORS, SpecError):
             return sorted({*problems, BAD_SELECT_LIST})
         try:

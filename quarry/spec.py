@@ -109,9 +109,25 @@ class RunningColumns:
     days: int = 7
 
 
+@dataclass(frozen=True)
+class VersionColumns:
+    """Columns of the version that held at each row's time, from a table that keeps several for a key.
+
+    ``table`` has the same ``key`` column, and ``since`` tells when a version began.
+    ``values`` maps new names to its columns; of versions that began together the
+    one with the greatest values holds, compared in this order, nulls lowest.
+    """
+
+    table: str
+    key: str
+    order: str
+    since: str
+    values: Mapping[str, str]
+
+
 @dataclass(frozen=True)
 class TableSpec:
-    """One table entry: source table, select list, header, date expression and running columns."""
+    """One table entry: source table, select list, header, date expression and columns to add for the list."""
 
     spec_id: int
     position: int
@@ -120,6 +136,7 @@ class TableSpec:
     header: tuple[str, ...] = field(default_factory=tuple)
     date_column: str | None = None
     running: RunningColumns | None = None
+    versions: VersionColumns | None = None
 
 
 @dataclass(frozen=True)
@@ -208,8 +225,8 @@ def job_from_mapping(spec: Mapping, spec_id: int = 0) -> JobSpec:
     ``extract_type``, ``date_type`` and ``extract_date``; ``output`` with
     ``format``, ``separator``, ``engine``, ``datadir``, ``bucket`` and
     ``destination``; ``tables``, a list of entries with ``name``,
-    ``columns_query``, ``header``, ``date_column`` and ``running``, the settings
-    of :class:`RunningColumns`.
+    ``columns_query``, ``header``, ``date_column``, and ``running`` and ``versions``,
+    the settings of :class:`RunningColumns` and :class:`VersionColumns`.
     """
     unknown = set(spec) - {"environment", "source", "output", "tables"}
     if unknown or not {"source", "tables"} <= set(spec):
@@ -226,6 +243,7 @@ def job_from_mapping(spec: Mapping, spec_id: int = 0) -> JobSpec:
         TableSpec(
             spec_id, i, t["name"], t["columns_query"], tuple(t.get("header") or ()), t.get("date_column"),
             RunningColumns(**t["running"]) if t.get("running") else None,
+            VersionColumns(**t["versions"]) if t.get("versions") else None,
         )
         for i, t in enumerate(spec["tables"], 1)
     )

@@ -10,10 +10,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.running import with_running
+from quarry.operators.running import with_running, with_versions
 from quarry.plans import jobs
 from quarry.sources.tables import FolderSource
-from quarry.spec import BAD_SELECT_LIST, RunningColumns, SpecError, job_from_mapping
+from quarry.spec import BAD_SELECT_LIST, RunningColumns, SpecError, VersionColumns, job_from_mapping
 
 SPEC = RunningColumns(
     "k", "at", days=2,
@@ -95,3 +95,25 @@ def test_entries_with_running_columns_are_checked_first(spark, sf0001, out_dir):
         assert BAD_SELECT_LIST in e.value.problems
     (output,) = run(totals={"so_far": ("count", "*")}).outputs
     assert output.row_count == spark.read.parquet(f"{sf0001}/src_ledger.parquet").count()
+
+
+def test_the_version_that_held(spark):
+    """Ties, nulls, keys without versions and repeated rows, against a search of every version."""
+    rng = random.Random(8)
+    time = lambda: None if rng.random() < 0.1 else dt.datetime(2024, 1, 1) + dt.timedelta(hours=rng.randrange(400))
+    code = lambda: rng.choice(["hot", "hot", "a", "A", None])
+    rows = [(code(), time(), i // 2) for i in range(300)] + [("unknown", dt.datetime(2024, 2, 1), 0)]
+    versions = [(code(), time(), rng.choice(["x", "y", "é", None]), rng.randrange(3)) for _ in range(80)]
+    spec = VersionColumns("versions", "k", "at", "since", {"name": "name", "level": "level", "valid_from": "since"})
+    low = lambda v: (v[1], v[2] is not None, v[2] or "", v[3])
+    want = Counter()
+    for k, at, n in rows:
+        held = [v for v in versions if v[0] == k and None not in (v[1], at) and v[1] <= at]
+        _, since, name, level = max(held, key=low) if held else (None,) * 4
+        want[(k, at, n, name, level, since)] += 1
+    df = spark.createDataFrame(rows, "k string, at timestamp_ntz, n int").repartition(3)
+    known = spark.createDataFrame(versions + versions[:9], "k string, since timestamp_ntz, name string, level int")
+    assert Counter(tuple(r) for r in with_versions(df, known, spec).collect()) == want
+    assert {r["name"] for r in with_versions(df, known.limit(0), spec).collect()} == {None}
+    with pytest.raises(SpecError):
+        with_versions(df.withColumnRenamed("n", "name"), known, spec)
