@@ -42,3 +42,13 @@ def test_fewer_than_k_and_none(spark):
     vectors = spark.createDataFrame([(0, [1.0], ""), (1, [2.0], "")], SCHEMA)
     assert [tuple(r) for r in topk.top_k(vectors, F.col("vec_id") % 20 == 0).collect()] == [(0, 1, 1, 64 * 128)]
     assert topk.top_k(vectors.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_scores_up_to_the_ends_of_a_long(spark):
+    """Products that doubles would round, or a long can't hold."""
+    big = [2.0**30 + 1024 * i for i in range(5)] + [-(2.0**31), 2.0**60, 3.0]
+    rows = [(i, [x, 1.0], "") for i, x in enumerate(big)]
+    got = topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string"), F.col("vec_id") < 8, k=9, scale=1.0)
+    scores = {(r.query_id, r.vec_id): r.score for r in got.collect()}
+    hold = lambda x: max(-(1 << 63), min((1 << 63) - 1, x))
+    assert scores == {(i, j): hold(int(a) * int(b) + 1) for i, a in enumerate(big) for j, b in enumerate(big) if i != j}
