@@ -1,16 +1,22 @@
 """Language-model scores of whole texts by logistic mixing of bit predictors.
 
-Texts are coded word by word with :mod:`quarry.llm.bit_mixing`, which learns from
-the training documents only.  A word's probability depends on the word and on
-the kind of text, so each distinct word is scored once for the whole corpus:
+A word's probability has two factors.  How likely its class is after the words
+before it comes from :mod:`quarry.llm.word_context`; how likely its letters are
+among those of its class from :mod:`quarry.llm.bit_mixing`, which spells it.  Both
+learn from the training documents only.  Spelling depends on the word and the kind
+of text alone, so each distinct word is spelled once for the whole corpus:
 
 1. Tasks cut their input into blocks and write each text as places in its
-   block's own word list, and the list with its training counts.
-2. The lists are summed to the corpus's vocabulary, from which the predictors'
-   counts, then the mixing weights are learned.  These have a fixed size.  A word
-   keeps its places, one for each block that holds it.
-3. The vocabulary is scored, the scores return to those places, and every text
-   adds up its own.
+   block's own word list, and the list with its training counts.  They learn which
+   classes follow which words from all of their training texts.
+2. The lists are summed to the corpus's vocabulary, from which the spelling
+   predictors' counts, then their mixing weights are learned.  These have a fixed
+   size.  A word keeps its places, one for each block that holds it.
+3. The vocabulary is spelled, the scores return to those places, and every text
+   adds up its own, word after word.
+
+The share that a class has of all spellings is that of the most frequent words,
+which are added up, and an equal part of what they leave, since classes are hashes.
 
 The kind is a column such as the language, hashed to eight kinds; a score holds
 the probability of the text's kind as well, so it is that of the text with it.
@@ -23,6 +29,7 @@ empty table gives no rows; extra columns are ignored.
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -35,17 +42,66 @@ from pyspark.sql import functions as F
 
 from quarry.llm import bit_mixing
 from quarry.llm.bit_mixing import Model
+from quarry.llm.word_context import CLASSES, KINDS, ContextModel, code_of
 from quarry.llm.words import lower_ascii, words
 from quarry.session import new_work_dir
 
-KINDS = 8
 #: Closes a text; no word holds white space.
 _END = "\n"
-_BLOCKS = "block long, kind int, doc_id long, held_out boolean, ids binary, word string, place int, seen long"
+_BLOCKS = "block long, kind int, doc_id long, held_out boolean, ids binary, word string, place int, seen long, part int, learned binary"
+#: The most frequent words, whose spellings are added up by class.
+_FREQUENT = 1 << 14
+#: Words scored at a time.
+_TOKENS = 1 << 19
 _SLICE = 1 << 16
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+def _sequence(codes: np.ndarray, texts: list[np.ndarray], kinds: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes of all texts' words, one after another, their kinds, and which of them begin a text."""
+    sizes = np.array([*map(len, texts)])
+    first = np.zeros(sizes.sum(), bool)
+    first[np.cumsum(sizes) - sizes] = True
+    return codes[np.concatenate(texts)], np.repeat(np.array(kinds, np.int64), sizes), first
+
+
+def _packed(part: np.ndarray) -> bytes:
+    return zlib.compress(part.astype(np.float64).tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed))
+
+
+def _add_models(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of models, added up as they come."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, packed in zip(batch.column("part").to_pylist(), batch.column("learned")):
+            total[part] = total.get(part, 0) + _unpacked(packed.as_py())
+    for part, added in total.items():
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "block": pa.array([0], pa.int64()), "learned": [_packed(added)]})
+
+
+def learned_context(blocks: DataFrame) -> ContextModel:
+    """The sum of what the tasks learned; models are added in two steps, so none meets them all."""
+    kinds = "part int, block long, learned binary"
+    rows = blocks.where("learned is not null").select("part", "block", "learned")
+    some = rows.repartition("part", F.xxhash64("block") % 64).mapInArrow(_add_models, kinds)
+    added = some.repartition("part").mapInArrow(_add_models, kinds).collect()
+    return ContextModel.of({r["part"]: _unpacked(r["learned"]) for r in added})
+
+
+def _class_shares(model: Model, frequent: list[str]) -> np.ndarray:
+    """By kind and class, the log10 share of all spellings."""
+    shares = np.zeros((KINDS, CLASSES))
+    own = np.array([code_of(w) % CLASSES for w in frequent], np.int64)
+    for kind in range(KINDS if frequent else 0):
+        spelled = 10 ** bit_mixing.log10_probability(model, frequent, np.full(len(frequent), kind))
+        shares[kind] = np.bincount(own, spelled, CLASSES)
+    return np.log10(shares + np.maximum(1 - shares.sum(axis=1, keepdims=True), 1e-3) / CLASSES)
+
+
 def _blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
     """Rows ``(doc_id, held_out, kind, text)`` as blocks: documents have ``ids``, word lists have ``word``."""
 
@@ -54,7 +110,9 @@ def _blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
         schema = pa.schema(
             [("block", pa.int64()), ("kind", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("ids", pa.binary())]
             + [("word", pa.string()), ("place", pa.int32()), ("seen", pa.int64())]
+            + [("part", pa.int32()), ("learned", pa.binary())]
         )
+        context = ContextModel()
 
         def fresh() -> tuple:
             number = itertools.count()
@@ -65,6 +123,11 @@ def _blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
             train = [np.frombuffer(r[3], np.int32) for r in rows if not r[1]]
             seen = np.bincount(np.concatenate(train), minlength=size) if train else np.zeros(size, np.int64)
             empty = lambda n: {c: pa.nulls(n, schema.field(c).type) for c in schema.names} | {"block": pa.array([block] * n, pa.int64())}
+            if train:
+                codes = np.zeros(size, np.int64)
+                for places in lists:
+                    codes[np.fromiter(places.values(), np.int64, len(places))] = [*map(code_of, places)]
+                context.learn(*_sequence(codes, train, [r[2] for r in rows if not r[1]]))
             if rows:
                 doc_id, held_out, kind, ids = zip(*rows)
                 own = {"doc_id": doc_id, "held_out": held_out, "kind": kind, "ids": ids}
@@ -87,6 +150,11 @@ def _blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
                     yield from flush()
                     (lists, number, rows), tokens, block = fresh(), 0, block + 1
         yield from flush()
+        if context.learned:
+            parts = context.parts()
+            own = {"part": pa.array(range(len(parts)), pa.int32()), "learned": [_packed(p) for p in parts]}
+            others = {c: pa.nulls(len(parts), schema.field(c).type) for c in schema.names if c not in own}
+            yield pa.RecordBatch.from_pydict(others | own | {"block": pa.array([block] * len(parts), pa.int64())}, schema=schema)
 
     return docs.mapInArrow(run, _BLOCKS)
 
@@ -167,7 +235,10 @@ def score(
     ends = known.where(F.col("word") == _END).drop("places").first()
     texts = np.array([(ends[str(k)] or 0) if ends else 0 for k in range(KINDS)])
     of_kind = np.log10((texts + 1) / (texts.sum() + KINDS))
+    frequent = [r["word"] for r in known.where("c > 0").orderBy(F.desc("c"), "word").select("word").limit(_FREQUENT).collect()]
+    shares = _class_shares(model, frequent)
     sent = spark.sparkContext.broadcast(model)
+    follows = spark.sparkContext.broadcast(learned_context(spark.read.parquet(blocks)))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -176,17 +247,31 @@ def score(
             kind, block, place = places.flatten().flatten()
             pairs, at = np.unique(word * KINDS + kind.to_numpy(), return_inverse=True)
             scores = bit_mixing.log10_probability(sent.value, [found[p // KINDS] for p in pairs.tolist()], pairs % KINDS)
-            columns = [block, place, pa.array(b.column("c").to_numpy()[word]), pa.array(scores[at], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "place", "c", "score"])
+            codes = np.array([*map(code_of, found)], np.int64)
+            scores -= shares[pairs % KINDS, codes[pairs // KINDS] % CLASSES]
+            columns = [block, place, pa.array(b.column("c").to_numpy()[word]), pa.array(scores[at], pa.float64()), pa.array(codes[word])]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "place", "c", "score", "code"])
 
-    returned = known.select("word", "c", "places").mapInArrow(judge, "block long, place int, c long, score double")
+    returned = known.select("word", "c", "places").mapInArrow(judge, "block long, place int, c long, score double, code long")
 
     def add_up(texts_of: pa.Table, words_of: pa.Table) -> pa.Table:
         place, c = words_of.column("place").to_numpy(), words_of.column("c").to_numpy()
         counts, scores = np.zeros(len(place), np.int64), np.zeros(len(place))
         counts[place], scores[place] = c, words_of.column("score").to_numpy()
+        codes = np.zeros(len(place), np.int64)
+        codes[place] = words_of.column("code").to_numpy()
         base = np.log10((counts + 1) / (total + distinct + 1))
         ids = [np.frombuffer(i, np.int32) for i in texts_of.column("ids").to_pylist()]
+        kinds = texts_of.column("kind").to_pylist()
+        ends, total_scores = np.cumsum([0, *map(len, ids)]), []
+        at = 0
+        while at < len(ids):  # texts of about as many words at a time
+            stop = max(at + 1, int(np.searchsorted(ends, ends[at] + _TOKENS, side="right")) - 1)
+            some = ids[at:stop]
+            after = follows.value.log10_probability(*_sequence(codes, some, kinds[at:stop]))
+            total_scores.append(np.add.reduceat(after + scores[np.concatenate(some)], ends[at:stop] - ends[at]))
+            at = stop
+        total_scores = np.concatenate([np.zeros(0), *total_scores]) + of_kind[np.array(kinds, np.int64)]
         return pa.table(
             {
                 "doc_id": texts_of.column("doc_id"),
@@ -195,7 +280,7 @@ def score(
                 "n_known": pa.array([int((counts[i] > 0).sum()) for i in ids], pa.int64()),
                 "train_tokens": pa.array([total] * len(ids), pa.int64()),
                 "base_score": pa.array([float(base[i].sum()) for i in ids], pa.float64()),
-                "score": pa.array([float(scores[i].sum() + of_kind[k]) for i, k in zip(ids, texts_of.column("kind").to_pylist())], pa.float64()),
+                "score": pa.array(total_scores, pa.float64()),
             }
         )
 
