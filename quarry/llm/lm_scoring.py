@@ -51,6 +51,8 @@ _END = "\n"
 _BLOCKS = "block long, kind int, doc_id long, held_out boolean, ids binary, word string, place int, seen long, part int, learned binary"
 #: The most frequent words, whose spellings are added up by class.
 _FREQUENT = 1 << 14
+#: What a block gets back for each of its words.
+_RETURNED = np.dtype([("place", "<i4"), ("code", "<u4"), ("c", "<i8"), ("score", "<f8")])
 #: Words scored at a time.
 _TOKENS = 1 << 19
 _SLICE = 1 << 16
@@ -249,17 +251,21 @@ def score(
             scores = bit_mixing.log10_probability(sent.value, [found[p // KINDS] for p in pairs.tolist()], pairs % KINDS)
             codes = np.array([*map(code_of, found)], np.int64)
             scores -= shares[pairs % KINDS, codes[pairs // KINDS] % CLASSES]
-            columns = [block, place, pa.array(b.column("c").to_numpy()[word]), pa.array(scores[at], pa.float64()), pa.array(codes[word])]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "place", "c", "score", "code"])
+            back = np.zeros(len(word), _RETURNED)
+            back["place"], back["code"] = place.to_numpy(), codes[word]
+            back["c"], back["score"] = b.column("c").to_numpy()[word], scores[at]
+            # One row for each block, not for each of its words.
+            order = np.argsort(block.to_numpy(), kind="stable")
+            own, starts = np.unique(block.to_numpy()[order], return_index=True)
+            parts = [p.tobytes() for p in np.split(back[order], starts[1:])] if len(own) else []
+            yield pa.RecordBatch.from_pydict({"block": pa.array(own, pa.int64()), "words": pa.array(parts, pa.binary())})
 
-    returned = known.select("word", "c", "places").mapInArrow(judge, "block long, place int, c long, score double, code long")
+    returned = known.select("word", "c", "places").mapInArrow(judge, "block long, words binary")
 
     def add_up(texts_of: pa.Table, words_of: pa.Table) -> pa.Table:
-        place, c = words_of.column("place").to_numpy(), words_of.column("c").to_numpy()
-        counts, scores = np.zeros(len(place), np.int64), np.zeros(len(place))
-        counts[place], scores[place] = c, words_of.column("score").to_numpy()
-        codes = np.zeros(len(place), np.int64)
-        codes[place] = words_of.column("code").to_numpy()
+        back = np.frombuffer(b"".join(words_of.column("words").to_pylist()), _RETURNED)
+        back = back[np.argsort(back["place"])]
+        counts, scores, codes = back["c"], back["score"], back["code"].astype(np.int64)
         base = np.log10((counts + 1) / (total + distinct + 1))
         ids = [np.frombuffer(i, np.int32) for i in texts_of.column("ids").to_pylist()]
         kinds = texts_of.column("kind").to_pylist()
