@@ -200,6 +200,7 @@ def train(vocabulary: DataFrame, parts: int) -> Model:
         yield pa.RecordBatch.from_pydict({"n": [total], "weights": [(own.weights * total).tobytes()], "hits": [(hits * total / max(1, len(found))).tobytes()]})
 
     parts_learned = share.mapInArrow(learn, "n double, weights binary, hits binary").collect()
+    sent.destroy()  # its copies would stay on every executor's disk
     total = sum(r["n"] for r in parts_learned)
     if total:
         model.weights = sum(np.frombuffer(r["weights"]) for r in parts_learned).reshape(model.weights.shape) / total
@@ -240,7 +241,7 @@ def score(
     frequent = [r["word"] for r in known.where("c > 0").orderBy(F.desc("c"), "word").select("word").limit(_FREQUENT).collect()]
     shares = _class_shares(model, frequent)
     sent = spark.sparkContext.broadcast(model)
-    follows = spark.sparkContext.broadcast(learned_context(spark.read.parquet(blocks)))
+    follows = spark.sparkContext.broadcast([*map(_packed, learned_context(spark.read.parquet(blocks)).parts())])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -269,12 +270,13 @@ def score(
         base = np.log10((counts + 1) / (total + distinct + 1))
         ids = [np.frombuffer(i, np.int32) for i in texts_of.column("ids").to_pylist()]
         kinds = texts_of.column("kind").to_pylist()
+        context = ContextModel.of(dict(enumerate(map(_unpacked, follows.value))))
         ends, total_scores = np.cumsum([0, *map(len, ids)]), []
         at = 0
         while at < len(ids):  # texts of about as many words at a time
             stop = max(at + 1, int(np.searchsorted(ends, ends[at] + _TOKENS, side="right")) - 1)
             some = ids[at:stop]
-            after = follows.value.log10_probability(*_sequence(codes, some, kinds[at:stop]))
+            after = context.log10_probability(*_sequence(codes, some, kinds[at:stop]))
             total_scores.append(np.add.reduceat(after + scores[np.concatenate(some)], ends[at:stop] - ends[at]))
             at = stop
         total_scores = np.concatenate([np.zeros(0), *total_scores]) + of_kind[np.array(kinds, np.int64)]
