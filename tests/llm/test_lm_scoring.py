@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import bit_mixing, lm_scoring
-from quarry.llm.word_context import CLASSES, ContextModel
+from quarry.llm.word_context import CLASSES, ContextModel, code_of
 
 
 def test_probabilities_sum_to_one():
@@ -27,6 +27,26 @@ def test_probabilities_sum_to_one():
     assert 0 < (10 ** bit_mixing.log10_probability(model, single, np.zeros(129, np.int64))).sum() <= 1
 
 
+def test_weights_are_learned_from_every_word():
+    words, seen = [f"w{i}" for i in range(20_000)], np.arange(20_000) % 7 + 1
+    seen[5] = 10**6
+    hits = bit_mixing.learn(bit_mixing.Model(), words, np.zeros(len(words), np.int64), seen)
+    assert hits[0].sum() == pytest.approx(8 * sum((len(w) + 1) * int(n) for w, n in zip(words, seen)))
+
+
+def test_class_shares_add_up_every_training_word(spark):
+    words, kinds = [f"w{i}" for i in range(20_000)], np.zeros(20_000, np.int64)
+    model = bit_mixing.Model()
+    bit_mixing.count(model, words, kinds, kinds + 1)
+    known = spark.createDataFrame([(w, 1) for w in words], "word string, c long")
+    known = known.select("*", F.col("c").alias("0"), *(F.lit(None).cast("long").alias(str(k)) for k in range(1, 8)))
+    sent = spark.sparkContext.broadcast(model)
+    got = 10 ** lm_scoring.class_shares(known, sent, 10**9)
+    spelled = np.bincount([code_of(w) % CLASSES for w in words], 10 ** bit_mixing.log10_probability(model, words, kinds), CLASSES)
+    assert got[0] == pytest.approx(spelled + max(1 - spelled.sum(), 1e-3) / CLASSES)
+    assert got[1] == pytest.approx(np.full(CLASSES, 1 / CLASSES))
+
+
 @pytest.mark.parametrize("block_tokens", [3000, 8_000_000])
 def test_scores(spark, block_tokens):
     rng = random.Random(9)
