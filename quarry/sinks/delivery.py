@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from quarry.session import new_work_dir
 from quarry.sinks import files, fs, manifest
 
 # Volumes are cut at about this many bytes of member data.
@@ -45,11 +46,18 @@ INDEX_SCHEMA = StructType(
 def compact(spark: SparkSession, src: str, dst: str, n_files: int = 1) -> files.WriteResult:
     """Rewrite the Parquet output at ``src`` as ``n_files`` files at ``dst``.
 
-    Rows are spread round-robin, so each file gets its share; only the
-    requested file count limits parallelism.
+    Rows are spread round-robin over several files, so each gets its share.  A
+    single file is written by one task: the shards are first packed side by side
+    into a few files, which it reads as compressed columns, not as shuffled rows.
     """
     df = spark.read.parquet(src)
-    return files.write_parquet(spark, df.repartition(n_files), dst, max_records_per_file=None)
+    if n_files > 1:
+        return files.write_parquet(spark, df.repartition(n_files), dst)
+    packed = new_work_dir(spark, "packed")
+    df.write.option("compression", "zstd").parquet(packed)
+    done = files.write_parquet(spark, spark.read.schema(df.schema).parquet(packed).coalesce(1), dst)
+    fs.delete(spark, packed)
+    return done
 
 
 def deliver_compressed(
