@@ -34,25 +34,22 @@ from quarry.sinks import files, fs, versions
 def _batch_writer(columns_query: str, alias: str, time_column: str, output_root: str, output_prefix: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            latest, rows = batch.agg(F.max(time_column), F.count("*")).collect()[0]
-            if not rows:
-                return
-            if latest is None:  # no row of the batch has a time: it is stamped with that of its delivery
-                latest = dt.datetime.now(dt.timezone.utc)
-            run = RunContext.of(latest.strftime("%Y-%m-%dT%H:%M:%S.%f"))
-            out = stamp_load_date(project_select_list(spark, batch, columns_query, alias=alias), run.rundate)
-            data = versions.new_data(output_root)
-            res = files.write_parquet(spark, out, f"{output_root}/{data}")
-            now = versions.current(spark, output_root)
-            done = [b for b in now.content["batches"] if b["batch"] != batch_id] if now else []
-            done.append({"batch": batch_id, "data": data, "name": f"{output_prefix}_{run.run_id}_B{batch_id:06d}", "rows": res.rows})
-            versions.commit(spark, output_root, {"batches": done}, now)
-            lines = "".join(f"{b['name']}|{b['rows']}\n" for b in done)
-            fs.write_small_text(spark, f"{output_root}/SUMMARY_{output_prefix}.txt", lines)
-        finally:
-            batch.unpersist()
+        # Read twice, for its stamp and for its rows: keeping all columns of a batch costs far more.
+        latest, rows = batch.agg(F.max(time_column), F.count("*")).collect()[0]
+        if not rows:
+            return
+        if latest is None:  # no row of the batch has a time: it is stamped with that of its delivery
+            latest = dt.datetime.now(dt.timezone.utc)
+        run = RunContext.of(latest.strftime("%Y-%m-%dT%H:%M:%S.%f"))
+        out = stamp_load_date(project_select_list(spark, batch, columns_query, alias=alias), run.rundate)
+        data = versions.new_data(output_root)
+        res = files.write_parquet(spark, out, f"{output_root}/{data}")
+        now = versions.current(spark, output_root)
+        done = [b for b in now.content["batches"] if b["batch"] != batch_id] if now else []
+        done.append({"batch": batch_id, "data": data, "name": f"{output_prefix}_{run.run_id}_B{batch_id:06d}", "rows": res.rows})
+        versions.commit(spark, output_root, {"batches": done}, now)
+        lines = "".join(f"{b['name']}|{b['rows']}\n" for b in done)
+        fs.write_small_text(spark, f"{output_root}/SUMMARY_{output_prefix}.txt", lines)
 
     return write_batch
 
